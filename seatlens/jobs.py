@@ -1,17 +1,25 @@
 """Batch entry points: each job reads the raw exports in a folder and returns one result.
 
-Every job takes ``(spark, data_dir)`` and optional Settings, binds the nine
-raw Parquet exports found in ``data_dir`` and returns a lazy DataFrame; the
-caller decides whether to show, write or collect it.
+Every job takes ``(spark, data_dir)`` plus optional Settings, binds the nine
+raw Parquet exports found in ``data_dir`` (``<table>.parquet`` each) and
+returns a lazy DataFrame; the caller decides whether to show, write or
+collect it. Jobs that write files put them under the session's shared
+checkpoint folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
 
+import os
+import tempfile
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from seatlens.operators import activity, enrich, metrics, quality, recommendations, reports, spend, staging
 from seatlens.plans.model import SeatModel
-from seatlens.session import use_utc
+from seatlens.session import checkpoint_root, use_utc
 from seatlens.settings import Settings
+from seatlens.sources.csv import export_tables_csv as _export_tables_csv
 from seatlens.sources.raw import load_raw_tables
 
 
@@ -20,6 +28,406 @@ def model_for(spark: SparkSession, data_dir: str, settings: Settings | None = No
     return SeatModel(load_raw_tables(spark, data_dir), settings)
 
 
-def reclaim_candidates(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+def work_root(spark: SparkSession) -> str:
+    """The shared folder for files a job writes: the session's checkpoint folder.
+
+    Only a local-mode session without one gets a fresh private folder (and
+    that folder becomes its checkpoint folder); a cluster must name one.
+    """
+    root = checkpoint_root(spark)
+    if root:
+        return root
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a shared folder before running jobs that write files")
+    root = tempfile.mkdtemp(prefix="seatlens-")
+    spark.sparkContext.setCheckpointDir(root)
+    spark.conf.set("spark.checkpoint.dir", root)
+    return root
+
+
+def fresh_folder(spark: SparkSession, purpose: str) -> str:
+    return os.path.join(work_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+# --- staging ------------------------------------------------------------------
+
+def stage_orgs(spark, data_dir, settings=None):
+    return model_for(spark, data_dir, settings).orgs
+
+
+def stage_users(spark, data_dir, settings=None):
+    return model_for(spark, data_dir, settings).users
+
+
+def stage_groups(spark, data_dir, settings=None):
+    return model_for(spark, data_dir, settings).groups
+
+
+def stage_apps(spark, data_dir, settings=None):
+    return model_for(spark, data_dir, settings).apps
+
+
+def stage_assignments(spark, data_dir, settings=None):
+    return model_for(spark, data_dir, settings).assignments
+
+
+def stage_logins(spark, data_dir, settings=None):
+    return model_for(spark, data_dir, settings).logins
+
+
+def stage_usage(spark, data_dir, settings=None):
+    return model_for(spark, data_dir, settings).usage
+
+
+def stage_contracts(spark, data_dir, settings=None):
+    return model_for(spark, data_dir, settings).contracts
+
+
+def stage_invoices(spark, data_dir, settings=None):
+    return model_for(spark, data_dir, settings).invoices
+
+
+# --- seats and activity --------------------------------------------------------
+
+def seat_assignments(spark, data_dir, settings=None):
+    """One seat per (org, app, user) with first and last grant times."""
+    return model_for(spark, data_dir, settings).seat_assignments
+
+
+def user_app_activity(spark, data_dir, settings=None):
+    """Per (org, app, user) with any event: last activity, counts, status as of the run."""
+    return model_for(spark, data_dir, settings).user_app_activity
+
+
+def app_monthly_activity(spark, data_dir, settings=None):
+    """Per app and month: distinct active users, sign-ins, usage events and minutes."""
+    return model_for(spark, data_dir, settings).app_monthly_activity
+
+
+def daily_active_users(spark, data_dir, settings=None):
+    """Per app and UTC day: distinct active users and distinct events."""
+    m = model_for(spark, data_dir, settings)
+    return activity.daily_active_users(m.logins, m.usage)
+
+
+def monthly_active_users_approx(spark, data_dir, settings=None):
+    """Per app and month: sketch estimate of distinct active users."""
+    m = model_for(spark, data_dir, settings)
+    return activity.monthly_active_users_approx(m.logins, m.usage)
+
+
+def unassigned_app_activity(spark, data_dir, settings=None):
+    """Activity on apps the user holds no seat for."""
+    m = model_for(spark, data_dir, settings)
+    return activity.unassigned_app_activity(m.user_app_activity, m.seat_assignments)
+
+
+def utilization_monthly_history(spark, data_dir, settings=None):
+    """Seat utilization at the start of each of the last six months."""
+    m = model_for(spark, data_dir, settings)
+    return activity.utilization_monthly_history(m.assignments, m.logins, m.usage, m.settings)
+
+
+# --- spend ---------------------------------------------------------------------
+
+def monthly_spend(spark, data_dir, settings=None):
+    return model_for(spark, data_dir, settings).monthly_spend
+
+
+def trailing_spend(spark, data_dir, settings=None):
+    """Spend over the trailing twelve-month window ending at the as-of month."""
+    m = model_for(spark, data_dir, settings)
+    return spend.trailing_spend(m.invoices, m.settings)
+
+
+def latest_contracts(spark, data_dir, settings=None):
+    return model_for(spark, data_dir, settings).latest_contracts
+
+
+def spend_month_over_month(spark, data_dir, settings=None):
+    return spend.spend_month_over_month(model_for(spark, data_dir, settings).monthly_spend)
+
+
+def invoice_price_mismatch(spark, data_dir, settings=None):
+    m = model_for(spark, data_dir, settings)
+    return spend.invoice_price_mismatch(m.invoices, m.contracts)
+
+
+def billing_schedule(spark, data_dir, settings=None):
+    """Twelve monthly invoices per current contract, billing at least the commitment."""
+    m = model_for(spark, data_dir, settings)
+    return spend.billing_schedule(m.contracts, m.seat_assignments, m.settings)
+
+
+# --- metrics and marts ----------------------------------------------------------
+
+def app_metrics(spark, data_dir, settings=None):
+    return model_for(spark, data_dir, settings).app_metrics
+
+
+def cohort_benchmarks(spark, data_dir, settings=None):
+    return model_for(spark, data_dir, settings).cohort_benchmarks
+
+
+def cohort_benchmarks_approx(spark, data_dir, settings=None):
+    m = model_for(spark, data_dir, settings)
+    return metrics.cohort_benchmarks_approx(m.app_metrics, m.orgs)
+
+
+def app_overview(spark, data_dir, settings=None):
+    return model_for(spark, data_dir, settings).app_overview
+
+
+def reclaim_candidates(spark, data_dir, settings=None):
     """Seats with no activity in the window, with the user, app and one seat's price."""
     return model_for(spark, data_dir, settings).reclaim_candidates
+
+
+def spend_vs_usage(spark, data_dir, settings=None):
+    return model_for(spark, data_dir, settings).spend_vs_usage
+
+
+def cohort_rank_of_app(spark, data_dir, settings=None):
+    return metrics.cohort_rank_of_app(model_for(spark, data_dir, settings).app_overview)
+
+
+# --- recommendations ---------------------------------------------------------------
+
+def latest_month_snapshot(spark, data_dir, settings=None):
+    trend = model_for(spark, data_dir, settings).spend_vs_usage
+    return recommendations.latest_month_snapshot(trend).select("org_id", "app_id", "month", "total_amount", "active_users")
+
+
+def prior_months_baseline(spark, data_dir, settings=None):
+    m = model_for(spark, data_dir, settings)
+    return recommendations.prior_months_baseline(m.spend_vs_usage, m.settings.baseline_months)
+
+
+def recommend_reclaim(spark, data_dir, settings=None):
+    return recommendations.recommend_reclaim(model_for(spark, data_dir, settings).reclaim_candidates)
+
+
+def recommend_right_size(spark, data_dir, settings=None):
+    return recommendations.recommend_right_size(model_for(spark, data_dir, settings).app_overview)
+
+
+def recommend_spend_spike(spark, data_dir, settings=None):
+    m = model_for(spark, data_dir, settings)
+    return recommendations.recommend_spend_spike(m.spend_vs_usage, m.settings)
+
+
+def recommend_consolidation(spark, data_dir, settings=None):
+    return recommendations.recommend_consolidation(model_for(spark, data_dir, settings).app_overview)
+
+
+def all_recommendations(spark, data_dir, settings=None):
+    """The recommendations mart: every rule's rows with a creation stamp."""
+    return model_for(spark, data_dir, settings).recommendations
+
+
+# --- reports ---------------------------------------------------------------------
+
+def overview_extract(spark, data_dir, settings=None):
+    return reports.overview_extract(model_for(spark, data_dir, settings).app_overview)
+
+
+def spend_trend_extract(spark, data_dir, settings=None):
+    return reports.spend_trend_extract(model_for(spark, data_dir, settings).spend_vs_usage)
+
+
+def overview_report(spark, data_dir, settings=None):
+    return reports.overview_report(model_for(spark, data_dir, settings).app_overview)
+
+
+def utilization_vs_peers(spark, data_dir, settings=None):
+    return reports.utilization_vs_peers(model_for(spark, data_dir, settings).app_overview)
+
+
+def utilization_vs_cost(spark, data_dir, settings=None):
+    return reports.utilization_vs_cost(model_for(spark, data_dir, settings).app_overview)
+
+
+def filter_portfolio_crm(spark, data_dir, settings=None):
+    """The overview filtered to category CRM (org and app name unset)."""
+    return reports.filter_portfolio(model_for(spark, data_dir, settings).app_overview, category="CRM")
+
+
+def portfolio_kpis(spark, data_dir, settings=None):
+    return reports.portfolio_kpis(model_for(spark, data_dir, settings).app_overview)
+
+
+def utilization_histogram(spark, data_dir, settings=None):
+    m = model_for(spark, data_dir, settings)
+    return reports.utilization_histogram(m.app_overview, m.settings.histogram_bins)
+
+
+def filter_options(spark, data_dir, settings=None):
+    return reports.filter_options(model_for(spark, data_dir, settings).app_overview)
+
+
+def top_rightsizing(spark, data_dir, settings=None):
+    return reports.top_rightsizing(model_for(spark, data_dir, settings).app_overview)
+
+
+def preview_users(spark, data_dir, settings=None):
+    """The first twenty directory accounts by user_id."""
+    return reports.preview_rows(model_for(spark, data_dir, settings).users, "user_id")
+
+
+def org_peer_comparison(spark, data_dir, settings=None):
+    return reports.org_peer_comparison(model_for(spark, data_dir, settings).app_overview)
+
+
+def paid_apps_without_seats(spark, data_dir, settings=None):
+    m = model_for(spark, data_dir, settings)
+    return reports.paid_apps_without_seats(m.trailing_spend, m.monthly_spend, m.assignments, m.apps)
+
+
+def commitment_overage(spark, data_dir, settings=None):
+    return reports.commitment_overage(model_for(spark, data_dir, settings).app_metrics)
+
+
+def reclaim_savings_by_org(spark, data_dir, settings=None):
+    return reports.reclaim_savings_by_org(model_for(spark, data_dir, settings).reclaim_candidates)
+
+
+def savings_by_recommendation_type(spark, data_dir, settings=None):
+    return reports.savings_by_recommendation_type(model_for(spark, data_dir, settings).recommendations)
+
+
+def idle_seats_by_department(spark, data_dir, settings=None):
+    return reports.idle_seats_by_department(model_for(spark, data_dir, settings).reclaim_candidates)
+
+
+def deprovisioned_user_seats(spark, data_dir, settings=None):
+    m = model_for(spark, data_dir, settings)
+    return reports.deprovisioned_user_seats(m.seats, m.users, m.latest_contracts)
+
+
+def renewal_watchlist(spark, data_dir, settings=None):
+    m = model_for(spark, data_dir, settings)
+    return reports.renewal_watchlist(m.latest_contracts, m.app_metrics, m.settings)
+
+
+def vendor_spend_summary(spark, data_dir, settings=None):
+    m = model_for(spark, data_dir, settings)
+    return reports.vendor_spend_summary(m.app_metrics, m.apps)
+
+
+# --- enrichment ---------------------------------------------------------------------
+
+def department_groups(spark, data_dir, settings=None):
+    return enrich.department_groups(model_for(spark, data_dir, settings).orgs)
+
+
+def derive_user_emails(spark, data_dir, settings=None):
+    m = model_for(spark, data_dir, settings)
+    return enrich.derive_user_emails(m.users, m.orgs)
+
+
+def assign_size_band(spark, data_dir, settings=None):
+    return enrich.assign_size_band(model_for(spark, data_dir, settings).orgs)
+
+
+def contract_terms(spark, data_dir, settings=None):
+    """Draft terms starting on the as-of date."""
+    m = model_for(spark, data_dir, settings)
+    return enrich.contract_terms(m.assignments, m.apps, m.orgs, m.settings.as_of_date)
+
+
+# --- data quality ----------------------------------------------------------------------
+
+def _raw(spark, data_dir):
+    use_utc(spark)
+    return dict(load_raw_tables(spark, data_dir).items())
+
+
+def check_not_null(spark, data_dir, settings=None):
+    return quality.raw_not_null_report(_raw(spark, data_dir))
+
+
+def check_unique(spark, data_dir, settings=None):
+    return quality.raw_unique_report(_raw(spark, data_dir))
+
+
+def check_relationship(spark, data_dir, settings=None):
+    return quality.raw_relationship_report(_raw(spark, data_dir))
+
+
+def check_accepted_values(spark, data_dir, settings=None):
+    m = model_for(spark, data_dir, settings)
+    return quality.account_status_report(m.users, m.settings)
+
+
+def check_unique_combination(spark, data_dir, settings=None):
+    return quality.repeated_seat_grants(model_for(spark, data_dir, settings).assignments)
+
+
+def check_expression(spark, data_dir, settings=None):
+    return quality.monthly_utilization_out_of_range(model_for(spark, data_dir, settings).spend_vs_usage)
+
+
+def profile_raw_tables(spark, data_dir, settings=None):
+    return quality.profile_tables(_raw(spark, data_dir))
+
+
+def source_freshness(spark, data_dir, settings=None):
+    return quality.source_freshness(_raw(spark, data_dir), settings or Settings())
+
+
+def quality_report(spark, data_dir, settings=None):
+    """All declared checks over staged, intermediate and mart relations."""
+    m = model_for(spark, data_dir, settings)
+    relations = {**m.staged(), **m.intermediates(), **m.marts()}
+    return quality.quality_report(relations)
+
+
+# --- files ----------------------------------------------------------------------------
+
+def export_tables_csv(spark, data_dir, settings=None, out_dir: str | None = None):
+    """Write the nine raw tables as CSV folders (under the work folder unless given)."""
+    target = out_dir or fresh_folder(spark, "csv-export")
+    return _export_tables_csv(spark, dict(load_raw_tables(spark, data_dir).items()), target)
+
+
+# --- whole-model builds and the dashboard --------------------------------------------
+
+def build_seat_marts(spark, data_dir, settings=None, warehouse_dir: str | None = None):
+    """Write staged, intermediate and mart tables plus check results; (mart, row_count) per mart."""
+    from seatlens.plans.build import build_seat_marts as build
+
+    use_utc(spark)
+    target = warehouse_dir or fresh_folder(spark, "warehouse")
+    return build(spark, load_raw_tables(spark, data_dir), target, settings)
+
+
+def refresh_dashboard(
+    spark, data_dir, settings=None, org_name: str | None = None, app_name: str | None = None,
+    category: str | None = None,
+):
+    """The dashboard's headline panel for a filter selection: KPIs, apps shown and top app.
+
+    One aggregation over the filtered overview; ``seatlens.plans.build.refresh_dashboard``
+    returns every panel.
+    """
+    from pyspark.sql import functions as F
+
+    from seatlens.operators import reports as rep
+
+    m = model_for(spark, data_dir, settings)
+    view = rep.filter_portfolio(rep.overview_extract(m.app_overview), org_name, app_name, category)
+    opp = F.col("rightsizing_opportunity")
+    ranking = F.when(opp.isNotNull(), F.struct((-opp).alias("o"), F.col("org_id"), F.col("app_id")))
+    return view.agg(
+        F.coalesce(F.sum("total_spend_12m"), F.lit(0.0)).alias("total_spend"),
+        F.avg("utilization_rate").alias("mean_utilization"),
+        F.coalesce(F.sum("inactive_seats"), F.lit(0)).cast("long").alias("total_inactive_seats"),
+        F.coalesce(F.sum(opp), F.lit(0.0)).alias("total_opportunity"),
+        F.count(F.lit(1)).alias("apps_shown"),
+        F.min_by("app_id", ranking).alias("top_app_id"),
+    ).select(
+        F.lit(org_name).cast("string").alias("org_name_filter"),
+        F.lit(app_name).cast("string").alias("app_name_filter"),
+        F.lit(category).cast("string").alias("category_filter"),
+        "*",
+    )

@@ -20,11 +20,36 @@ from seatlens.sources.raw import RawTables
 
 
 class SeatModel:
-    def __init__(self, raw: RawTables, settings: Settings | None = None):
+    def __init__(self, raw: RawTables | None, settings: Settings | None = None):
         self.raw = raw
         self.settings = settings or Settings()
         self._persisted: list[DataFrame] = []
 
+    _STAGED_ATTRS = {
+        "stg_orgs": "orgs", "stg_users": "users", "stg_groups": "groups", "stg_apps": "apps",
+        "stg_assignments": "assignments", "stg_logins": "logins", "stg_usage": "usage",
+        "stg_contracts": "contracts", "stg_invoices": "invoices",
+    }
+    _INTERMEDIATE_ATTRS = {
+        "int_app_assignments": "seat_assignments", "int_user_app_activity": "user_app_activity",
+        "int_app_monthly_activity": "app_monthly_activity", "int_app_contracts_latest": "latest_contracts",
+        "int_app_spend_monthly": "monthly_spend", "int_app_spend_12m": "trailing_spend",
+        "int_app_metrics": "app_metrics",
+    }
+
+    @classmethod
+    def from_staged(
+        cls, staged: dict[str, DataFrame], settings: Settings | None = None,
+        intermediates: dict[str, DataFrame] | None = None,
+    ) -> "SeatModel":
+        """A model over already staged (and optionally intermediate) tables, e.g. written ones."""
+        model = cls(None, settings)
+        for name, attr in cls._STAGED_ATTRS.items():
+            model.__dict__[attr] = staged[name]
+        for name, df in (intermediates or {}).items():
+            model.__dict__[cls._INTERMEDIATE_ATTRS[name]] = df
+        return model
+
     # staging -------------------------------------------------------------
     @cached_property
     def orgs(self) -> DataFrame:
