@@ -59,13 +59,18 @@ def size_band(employee_count: Column | str) -> Column:
 
 
 def money_text(col: Column) -> Column:
-    """`$` + whole dollars with thousands separators (halves to even); NULL shows $0."""
-    return F.concat(F.lit("$"), F.format_number(F.coalesce(col.cast("double"), F.lit(0.0)), 0))
+    """`$` + whole dollars with thousands separators (halves to even); NULL shows $0.
+
+    Amounts are first rounded to 6 decimals so that summation noise (4150.500000000001
+    for a true 4150.50) does not decide which way a half rounds.
+    """
+    amount = F.bround(F.coalesce(col.cast("double"), F.lit(0.0)), 6)
+    return F.concat(F.lit("$"), F.format_number(F.bround(amount, 0), 0))
 
 
 def percent_text(ratio: Column) -> Column:
     """Ratio as a percentage with one decimal (halves to even); NULL stays NULL."""
-    rounded = F.bround(ratio * F.lit(100.0), 1)
+    rounded = F.bround(F.bround(ratio * F.lit(100.0), 9), 1)
     return F.when(ratio.isNull(), F.lit(None).cast("string")).otherwise(
         F.concat(F.format_string("%.1f", rounded), F.lit("%"))
     )

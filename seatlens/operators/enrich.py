@@ -124,3 +124,14 @@ SELECT a.org_id, a.app_id, a.app_key, s.seats,
        12 AS term_months, 'monthly' AS billing_frequency, 'USD' AS currency
 FROM dir_apps a JOIN orgs o ON o.org_id = a.org_id JOIN seats s ON s.org_id = a.org_id AND s.app_id = a.app_id
 """
+
+DERIVE_USER_EMAILS_SQL = """
+SELECT u.org_id, u.user_id,
+       lower(u.first_name || '.' || u.last_name || '@'
+             || coalesce(nullif(left(regexp_replace(lower(o.org_name), '[^a-z0-9]', '', 'g'), 15), ''), 'org')
+             || '.com') AS derived_email,
+       coalesce(lower(u.first_name || '.' || u.last_name || '@'
+             || coalesce(nullif(left(regexp_replace(lower(o.org_name), '[^a-z0-9]', '', 'g'), 15), ''), 'org')
+             || '.com') = u.email, false) AS matches_stored
+FROM dir_users u JOIN orgs o ON o.org_id = u.org_id
+"""

@@ -448,3 +448,20 @@ def quality_report(relations: dict[str, DataFrame], checks: tuple[Check, ...] =
     return _union(parts).withColumn(
         "status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail"))
     )
+
+
+def _profile_sql() -> str:
+    from seatlens.sources.raw import RAW_SCHEMAS
+
+    parts = []
+    for table, schema in RAW_SCHEMAS.items():
+        for col in schema.fieldNames():
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{col}' AS column_name, count(*) AS row_count, "
+                f"count(*) FILTER (WHERE {col} IS NULL) AS null_count, count(DISTINCT {col}) AS distinct_count "
+                f"FROM {table}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+PROFILE_RAW_TABLES_SQL = _profile_sql()

@@ -435,3 +435,37 @@ FROM m JOIN dir_apps a ON a.org_id = m.org_id AND a.app_id = m.app_id
 GROUP BY a.vendor, m.spend_currency
 """,
 )
+
+
+def _money_sql(col: str) -> str:
+    return f"'$' || format('{{:,.0f}}', round_even(round(coalesce({col}, 0.0), 6), 0))"
+
+
+def _percent_sql(col: str) -> str:
+    return f"format('{{:.1f}}', round_even(round({col} * 100.0, 9), 1)) || '%'"
+
+
+OVERVIEW_REPORT_SQL = oracle.with_ctes(
+    {"o": APP_OVERVIEW_SQL},
+    f"""
+SELECT org_id, app_id, org_name, app_name, category, assigned_seats, active_seats, inactive_seats,
+       {_percent_sql('utilization_rate')} AS utilization_text,
+       {_money_sql('total_spend_12m')} AS spend_text,
+       {_money_sql('cost_per_active_seat')} AS cost_text,
+       over_licensed_flag
+FROM o
+""",
+)
+
+TOP_RIGHTSIZING_SQL = oracle.with_ctes(
+    {"o": APP_OVERVIEW_SQL},
+    f"""
+SELECT CAST(row_number() OVER (ORDER BY rightsizing_opportunity DESC, org_id, app_id) AS INTEGER) AS rank,
+       org_id, app_id, org_name, app_name, category, inactive_seats, utilization_rate, rightsizing_opportunity,
+       {_percent_sql('utilization_rate')} AS utilization_text,
+       {_money_sql('rightsizing_opportunity')} AS opportunity_text
+FROM o WHERE rightsizing_opportunity IS NOT NULL
+ORDER BY rightsizing_opportunity DESC, org_id, app_id
+LIMIT 10
+""",
+)

@@ -223,3 +223,22 @@ def billing_schedule(
             "currency",
         )
     )
+
+
+BILLING_SCHEDULE_SQL = oracle.with_ctes(
+    {
+        "c": LATEST_CONTRACTS_SQL,
+        "seats": """
+SELECT org_id, app_id, count(DISTINCT user_id) AS assigned FROM app_assignments GROUP BY org_id, app_id""",
+    },
+    f"""
+SELECT c.org_id, c.contract_id, c.app_id,
+       CAST(date_trunc('month', {oracle.AS_OF_DATE}) - to_months(k) AS DATE) AS invoice_date,
+       CAST(greatest(c.min_seats, floor(coalesce(s.assigned, 0) * 1.0)) AS BIGINT) AS seats_billed,
+       round(CAST(greatest(c.min_seats, floor(coalesce(s.assigned, 0) * 1.0)) AS BIGINT) * c.price_per_seat, 2)
+           AS total_amount,
+       c.currency
+FROM c LEFT JOIN seats s ON s.org_id = c.org_id AND s.app_id = c.app_id
+CROSS JOIN range(0, 12) AS r(k)
+""",
+)

@@ -126,3 +126,31 @@ STAGERS = {
     "saas_contracts": ("stg_contracts", stage_contracts),
     "saas_invoices": ("stg_invoices", stage_invoices),
 }
+
+
+STAGE_ORGS_SQL = "SELECT org_id, org_name, industry, employee_count, employee_band, region, created_at FROM orgs"
+STAGE_USERS_SQL = (
+    "SELECT org_id, user_id, first_name, last_name, email, department, title, status, is_admin, "
+    "created_at, last_login_at FROM dir_users"
+)
+STAGE_GROUPS_SQL = "SELECT org_id, group_id, group_name, department FROM dir_groups"
+STAGE_APPS_SQL = (
+    "SELECT org_id, app_id, app_key, app_name, category, vendor, enabled_at, base_price, "
+    "core AS is_core, core_app AS is_core_app, target_departments FROM dir_apps"
+)
+STAGE_ASSIGNMENTS_SQL = "SELECT org_id, assignment_id, user_id, app_id, assigned_at, assigned_by FROM app_assignments"
+STAGE_LOGINS_SQL = (
+    "SELECT org_id, login_id, user_id, app_id, login_ts AS login_at, device, ip_address FROM login_events"
+)
+STAGE_USAGE_SQL = (
+    "SELECT org_id, usage_id, user_id, app_id, activity_ts AS activity_at, activity_type, duration_minutes "
+    "FROM usage_events"
+)
+STAGE_CONTRACTS_SQL = (
+    "SELECT org_id, contract_id, app_id, app_key, start_date, end_date, term_months, price_per_seat, "
+    "min_seats, billing_frequency, currency FROM saas_contracts"
+)
+STAGE_INVOICES_SQL = (
+    "SELECT org_id, invoice_id, contract_id, app_id, invoice_date, seats_billed, total_amount, currency "
+    "FROM saas_invoices"
+)

@@ -96,3 +96,24 @@ def refresh_dashboard(
         report=reports.overview_report(full),
         spend_trend=spend_trend,
     )
+
+
+def _mart_counts_sql() -> str:
+    from seatlens.operators.metrics import (
+        APP_OVERVIEW_SQL, COHORT_BENCHMARKS_SQL, RECLAIM_CANDIDATES_SQL, SPEND_VS_USAGE_SQL,
+    )
+    from seatlens.operators.recommendations import RECOMMENDATIONS_SQL
+
+    marts = {
+        "mart_app_overview": APP_OVERVIEW_SQL,
+        "mart_user_reclaim_candidates": RECLAIM_CANDIDATES_SQL,
+        "mart_spend_vs_usage": SPEND_VS_USAGE_SQL,
+        "mart_recommendations": RECOMMENDATIONS_SQL,
+        "mart_benchmarks": COHORT_BENCHMARKS_SQL,
+    }
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS mart, (SELECT count(*) FROM ({sql})) AS row_count" for name, sql in marts.items()
+    )
+
+
+MART_ROW_COUNTS_SQL = _mart_counts_sql()

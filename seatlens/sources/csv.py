@@ -128,3 +128,9 @@ def ingest_directory(
         writer.saveAsTable(f"{namespace}.`{stem}`")
         rows.append((stem, spark.table(f"{namespace}.`{stem}`").count()))
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+# Rows written per raw table: every row, repeated rows included.
+RAW_TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows_written FROM {name}" for name in RAW_SCHEMAS
+)
