@@ -8,7 +8,7 @@ combination of those bounded domains, so it is broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatlens.functions import safe_divide
@@ -105,22 +105,56 @@ def cohort_benchmarks(metrics: DataFrame, orgs: DataFrame) -> DataFrame:
     return _spread_quartiles(stats)
 
 
+# Resolution of the quantile grid read from each sketch: order statistics are
+# exact up to this many values per cohort and within 1/GRID in rank above it.
+QUANTILE_GRID = 1000
+
+
+def _interpolated_quantile(grid: Column, n: Column, q: float) -> Column:
+    """Continuous quantile q from a grid of sketch quantiles at i / QUANTILE_GRID.
+
+    Grid point i holds the value at sorted index ceil(i x n / GRID) - 1, so the
+    value at index k is read at i = floor(k x GRID / n) + 1; the two values
+    around position q x (n - 1) are interpolated linearly.
+    """
+    pos = F.lit(q) * (n - 1)
+    lo = F.floor(pos)
+    hi = F.least(lo + 1, n - 1)
+
+    def at(k: Column) -> Column:
+        idx = F.least(F.floor(k * QUANTILE_GRID / n) + 1, F.lit(QUANTILE_GRID)).cast("int")
+        return F.element_at(grid, idx + 1)
+
+    value = at(lo) + (pos - lo) * (at(hi) - at(lo))
+    return F.when(n > 0, value.cast("double"))
+
+
 def cohort_benchmarks_approx(metrics: DataFrame, orgs: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Cohort quartiles from a bounded-memory sketch: rank error at most 1/accuracy.
+    """Cohort quartiles from bounded-memory sketches instead of exact value maps.
 
-    Counts stay exact. Use where cohorts are too large for exact quartiles.
+    Each cohort keeps a quantile sketch whose size depends on ``accuracy``, not
+    on the cohort's size; quartiles interpolate sketch quantiles read on a fine
+    grid, so they stay within 0.01 in rank of the exact ones. Counts stay exact.
     """
+    grid = [i / QUANTILE_GRID for i in range(QUANTILE_GRID + 1)]
     stats = (
         _with_cohort(metrics.where(F.col("utilization_rate").isNotNull()), orgs)
         .groupBy(*COHORT)
         .agg(
             F.count(F.lit(1)).alias("app_count"),
             F.count_distinct("org_id").alias("org_count"),
-            F.percentile_approx("utilization_rate", QUARTILES, accuracy).alias("_u"),
-            F.percentile_approx("cost_per_active_seat", QUARTILES, accuracy).alias("_c"),
+            F.count("utilization_rate").alias("_nu"),
+            F.percentile_approx("utilization_rate", grid, accuracy).alias("_gu"),
+            F.count("cost_per_active_seat").alias("_nc"),
+            F.percentile_approx("cost_per_active_seat", grid, accuracy).alias("_gc"),
         )
     )
-    return _spread_quartiles(stats)
+    return stats.select(
+        *COHORT, "app_count", "org_count",
+        *[_interpolated_quantile(F.col("_gu"), F.col("_nu"), q).alias(f"utilization_p{int(q * 100)}") for q in QUARTILES],
+        *[_interpolated_quantile(F.col("_gc"), F.col("_nc"), q).alias(f"cost_per_active_seat_p{int(q * 100)}")
+          for q in QUARTILES],
+    )
 
 
 def _spread_quartiles(stats: DataFrame) -> DataFrame:
