@@ -23,9 +23,17 @@ from seatlens.sources.csv import export_tables_csv as _export_tables_csv
 from seatlens.sources.raw import load_raw_tables
 
 
-def model_for(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> SeatModel:
+def model_for(
+    spark: SparkSession, data_dir: str, settings: Settings | None = None, materialize: bool = False
+) -> SeatModel:
+    """The model over the exports in data_dir.
+
+    ``materialize`` writes the relations several outputs share to a fresh
+    folder under the work root first (for jobs that read them more than once).
+    """
     use_utc(spark)
-    return SeatModel(load_raw_tables(spark, data_dir), settings)
+    work_dir = fresh_folder(spark, "model") if materialize else None
+    return SeatModel(load_raw_tables(spark, data_dir), settings, work_dir)
 
 
 def work_root(spark: SparkSession) -> str:
@@ -222,7 +230,7 @@ def recommend_consolidation(spark, data_dir, settings=None):
 
 def all_recommendations(spark, data_dir, settings=None):
     """The recommendations mart: every rule's rows with a creation stamp."""
-    return model_for(spark, data_dir, settings).recommendations
+    return model_for(spark, data_dir, settings, materialize=True).recommendations
 
 
 # --- reports ---------------------------------------------------------------------
@@ -292,7 +300,9 @@ def reclaim_savings_by_org(spark, data_dir, settings=None):
 
 
 def savings_by_recommendation_type(spark, data_dir, settings=None):
-    return reports.savings_by_recommendation_type(model_for(spark, data_dir, settings).recommendations)
+    return reports.savings_by_recommendation_type(
+        model_for(spark, data_dir, settings, materialize=True).recommendations
+    )
 
 
 def idle_seats_by_department(spark, data_dir, settings=None):
@@ -376,9 +386,15 @@ def source_freshness(spark, data_dir, settings=None):
 
 
 def quality_report(spark, data_dir, settings=None):
-    """All declared checks over staged, intermediate and mart relations."""
-    m = model_for(spark, data_dir, settings)
-    relations = {**m.staged(), **m.intermediates(), **m.marts()}
+    """All declared checks over staged, intermediate and mart relations.
+
+    Intermediate and mart relations are written once under the work root,
+    so each is computed once however many checks read it.
+    """
+    from seatlens.plans.build import materialize_layers
+
+    m = model_for(spark, data_dir, settings, materialize=True)
+    relations = {**m.staged(), **materialize_layers(m, m.work_dir)}
     return quality.quality_report(relations)
 
 

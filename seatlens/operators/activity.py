@@ -54,10 +54,12 @@ def events(logins: DataFrame, usage: DataFrame) -> DataFrame:
 def distinct_events(logins: DataFrame, usage: DataFrame) -> DataFrame:
     """Tagged events with repeated deliveries of an id removed.
 
-    Rows sharing an event id are exact copies, so any survivor will do. The
-    shuffle is keyed on the id, which spreads evenly whatever the tenant skew.
+    Rows sharing an event id are exact copies, so a distinct over the few
+    projected columns removes them with a keys-only hash aggregation (map-side
+    partial, then a shuffle keyed on the whole row, which spreads evenly
+    whatever the tenant skew).
     """
-    return events(logins, usage).dropDuplicates(["kind", "event_id"])
+    return events(logins, usage).distinct()
 
 
 def is_active(last_activity_at: Column, settings: Settings) -> Column:

@@ -19,7 +19,7 @@ OA = ["org_id", "app_id"]
 
 def distinct_invoices(invoices: DataFrame) -> DataFrame:
     """Invoices with repeated deliveries of an invoice_id removed (they are exact copies)."""
-    return invoices.dropDuplicates(["invoice_id"])
+    return invoices.distinct()
 
 
 def monthly_spend(invoices: DataFrame) -> DataFrame:
@@ -154,7 +154,7 @@ def invoice_price_mismatch(invoices: DataFrame, contracts: DataFrame, tolerance:
     """
     terms = contracts.select(
         "contract_id", F.lit(True).alias("_known"), "price_per_seat", "billing_frequency"
-    ).dropDuplicates(["contract_id"])
+    ).distinct()
     expected = (
         F.col("seats_billed").cast("double") * F.col("price_per_seat")
         * F.when(F.col("billing_frequency") == "annual", F.lit(12.0)).otherwise(F.lit(1.0))

@@ -62,6 +62,16 @@ def build_seat_marts(
     return out
 
 
+def materialize_layers(model: SeatModel, folder: str) -> dict[str, DataFrame]:
+    """Write the intermediate and mart relations of a model under folder and read them back."""
+    spark = model.orgs.sparkSession
+    out = {}
+    for layer, relations in (("intermediate", model.intermediates()), ("marts", model.marts())):
+        for name, df in relations.items():
+            out[name] = _write_and_reload(spark, df, os.path.join(folder, layer, name), name)
+    return out
+
+
 @dataclass(frozen=True)
 class Dashboard:
     """Every panel of the portfolio dashboard for one filter selection."""

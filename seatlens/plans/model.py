@@ -9,6 +9,7 @@ several marts read.
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -20,11 +21,30 @@ from seatlens.sources.raw import RawTables
 
 
 class SeatModel:
-    def __init__(self, raw: RawTables | None, settings: Settings | None = None):
+    """All relations of one run.
+
+    With ``work_dir`` (a folder in shared storage), the relations that
+    several marts read (per-seat activity, app metrics, cohort benchmarks,
+    the overview and the spend trend) are written there once as Parquet and
+    read back: later stages then scan a short table instead of re-deriving it,
+    plans stay small, and a lost executor re-runs only the current stage.
+    """
+
+    SHARED = ("seats", "app_metrics", "cohort_benchmarks", "app_overview", "spend_vs_usage")
+
+    def __init__(self, raw: RawTables | None, settings: Settings | None = None, work_dir: str | None = None):
         self.raw = raw
         self.settings = settings or Settings()
+        self.work_dir = work_dir
         self._persisted: list[DataFrame] = []
 
+    def _shared(self, name: str, df: DataFrame) -> DataFrame:
+        if self.work_dir is None:
+            return df
+        path = os.path.join(self.work_dir, name)
+        df.write.mode("overwrite").parquet(path)
+        return df.sparkSession.read.parquet(path)
+
     _STAGED_ATTRS = {
         "stg_orgs": "orgs", "stg_users": "users", "stg_groups": "groups", "stg_apps": "apps",
         "stg_assignments": "assignments", "stg_logins": "logins", "stg_usage": "usage",
@@ -107,7 +127,7 @@ class SeatModel:
     @cached_property
     def seats(self) -> DataFrame:
         """Seats with is_active and inactivity_days as of the run."""
-        return activity.seats_with_activity(self.seat_activity, self.settings)
+        return self._shared("seats", activity.seats_with_activity(self.seat_activity, self.settings))
 
     @cached_property
     def user_app_activity(self) -> DataFrame:
@@ -131,16 +151,18 @@ class SeatModel:
 
     @cached_property
     def app_metrics(self) -> DataFrame:
-        return metrics.app_metrics(self.seats, self.latest_contracts, self.trailing_spend)
+        return self._shared("app_metrics", metrics.app_metrics(self.seats, self.latest_contracts, self.trailing_spend))
 
     # marts -----------------------------------------------------------------
     @cached_property
     def cohort_benchmarks(self) -> DataFrame:
-        return metrics.cohort_benchmarks(self.app_metrics, self.orgs)
+        return self._shared("cohort_benchmarks", metrics.cohort_benchmarks(self.app_metrics, self.orgs))
 
     @cached_property
     def app_overview(self) -> DataFrame:
-        return metrics.app_overview(self.app_metrics, self.apps, self.orgs, self.cohort_benchmarks)
+        return self._shared(
+            "app_overview", metrics.app_overview(self.app_metrics, self.apps, self.orgs, self.cohort_benchmarks)
+        )
 
     @cached_property
     def reclaim_candidates(self) -> DataFrame:
@@ -148,10 +170,10 @@ class SeatModel:
 
     @cached_property
     def spend_vs_usage(self) -> DataFrame:
-        return metrics.spend_vs_usage(
+        return self._shared("spend_vs_usage", metrics.spend_vs_usage(
             self.monthly_spend, self.app_monthly_activity, self.app_metrics, self.apps,
             self.orgs, self.cohort_benchmarks,
-        )
+        ))
 
     @cached_property
     def recommendations(self) -> DataFrame:

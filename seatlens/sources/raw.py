@@ -90,14 +90,42 @@ def table_path(location: str, name: str, fmt: str = "parquet") -> str:
 
 
 def load_raw_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """One raw export stored as ``{location}/{name}.parquet``, columns in file order."""
-    df = spark.read.parquet(table_path(location, name))
-    return df.select(*RAW_SCHEMAS[name].fieldNames())
+    """One raw export stored as ``{location}/{name}.parquet``, columns in file order.
 
+    The known schema is passed to the reader, so binding a table costs no
+    footer reads on the driver; the scan still reads only the columns and row
+    groups a query needs.
+    """
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(location, name))
 
-def load_raw_tables(spark: SparkSession, location: str) -> RawTables:
-    """Bind the nine raw exports under ``location`` (lazy: nothing is read yet)."""
-    return RawTables(**{name: load_raw_table(spark, location, name) for name in RAW_TABLES})
+
+class LazyRawTables:
+    """The nine raw exports under one folder, each bound on first use."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
+        self._location = location
+        self._bound: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in RAW_SCHEMAS:
+            raise KeyError(name)
+        if name not in self._bound:
+            self._bound[name] = load_raw_table(self._spark, self._location, name)
+        return self._bound[name]
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in RAW_SCHEMAS:
+            raise AttributeError(name)
+        return self[name]
+
+    def items(self):
+        return [(name, self[name]) for name in RAW_TABLES]
+
+
+def load_raw_tables(spark: SparkSession, location: str) -> LazyRawTables:
+    """Bind the nine raw exports under ``location``; each is bound when first used."""
+    return LazyRawTables(spark, location)
 
 
 def from_catalog(spark: SparkSession, namespace: str = "raw") -> RawTables:

@@ -8,8 +8,8 @@ overwrite). A batch replayed after a stop therefore rewrites exactly what it
 wrote before, and reads of earlier data filter on ``batch_id < current``,
 so the final tables do not depend on where the job stopped.
 
-Repeated deliveries of an event id are exact copies and share the event
-day, so de-duplication across batches only needs the event-day partitions a
+Repeated deliveries of an event id are exact copies (so a row-level
+distinct removes them within a batch) and share the event day, so de-duplication across batches only needs the event-day partitions a
 batch touches. The set of touched days is the one small value collected per
 batch (it is bounded by the calendar).
 """
@@ -96,7 +96,7 @@ class DeduplicatingAppend:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.dropDuplicates([self.log.id_col]).withColumn(DAY, day_of(F.col(self.log.ts_col)))
+        rows = batch.distinct().withColumn(DAY, day_of(F.col(self.log.ts_col)))
         rows = rows.persist()
         try:
             days = _touched_days(rows)
@@ -154,7 +154,7 @@ class DailyActiveUsersSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.dropDuplicates(["kind", "event_id"]).withColumn(DAY, day_of(F.col("ts")))
+        rows = batch.distinct().withColumn(DAY, day_of(F.col("ts")))
         rows = rows.select("kind", "event_id", *OAU, DAY).persist()
         try:
             days = _touched_days(rows)
@@ -231,7 +231,7 @@ class ActivityMerge:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.dropDuplicates(["kind", "event_id"]).withColumn(DAY, day_of(F.col("ts"))).persist()
+        rows = batch.distinct().withColumn(DAY, day_of(F.col("ts"))).persist()
         try:
             days = _touched_days(rows)
             earlier = _earlier(spark, self.events_dir, batch_id, days)
