@@ -324,6 +324,17 @@ def vendor_spend_summary(spark, data_dir, settings=None):
     return reports.vendor_spend_summary(m.app_metrics, m.apps)
 
 
+def category_spend_summary(spark, data_dir, settings=None):
+    """Per tenant and category: apps, spend, seats, utilization and idle cost."""
+    return reports.category_spend_summary(model_for(spark, data_dir, settings).app_overview)
+
+
+def billed_vs_assigned_seats(spark, data_dir, settings=None):
+    """Per invoiced app-month: seats billed against seats granted by then."""
+    m = model_for(spark, data_dir, settings)
+    return reports.billed_vs_assigned_seats(m.monthly_spend, m.seat_assignments)
+
+
 # --- enrichment ---------------------------------------------------------------------
 
 def department_groups(spark, data_dir, settings=None):

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatlens.functions import money_text, percent_text, safe_divide
+from seatlens.functions import money_text, month_of, percent_text, safe_divide
 from seatlens.operators import oracle
 from seatlens.operators.activity import SEAT_ASSIGNMENTS_SQL, USER_APP_ACTIVITY_SQL
 from seatlens.operators.metrics import (
@@ -469,3 +469,73 @@ ORDER BY rightsizing_opportunity DESC, org_id, app_id
 LIMIT 10
 """,
 )
+
+
+def category_spend_summary(overview: DataFrame) -> DataFrame:
+    """Per tenant and app category: apps, trailing spend, seats, utilization and idle cost.
+
+    The consolidation view: where one category holds several paid apps, its
+    totals show what a single tool would replace. NULL category is its own group.
+    """
+    return overview.groupBy("org_id", "category").agg(
+        F.count(F.lit(1)).alias("apps"),
+        F.sum("total_spend_12m").alias("total_spend_12m"),
+        F.sum("assigned_seats").cast("long").alias("assigned_seats"),
+        F.sum("active_seats").cast("long").alias("active_seats"),
+        safe_divide(F.sum("active_seats"), F.sum("assigned_seats")).alias("utilization"),
+        F.count_if(F.col("over_licensed_flag")).alias("over_licensed_apps"),
+        F.coalesce(F.sum("rightsizing_opportunity"), F.lit(0.0)).alias("total_opportunity"),
+    )
+
+
+CATEGORY_SPEND_SUMMARY_SQL = oracle.with_ctes(
+    {"o": APP_OVERVIEW_SQL},
+    """
+SELECT org_id, category, count(*) AS apps, sum(total_spend_12m) AS total_spend_12m,
+       CAST(sum(assigned_seats) AS BIGINT) AS assigned_seats, CAST(sum(active_seats) AS BIGINT) AS active_seats,
+       sum(active_seats) / nullif(sum(assigned_seats), 0) AS utilization,
+       count(*) FILTER (WHERE over_licensed_flag) AS over_licensed_apps,
+       coalesce(sum(rightsizing_opportunity), 0.0) AS total_opportunity
+FROM o GROUP BY org_id, category
+""",
+)
+
+
+def billed_vs_assigned_seats(monthly: DataFrame, seats: DataFrame) -> DataFrame:
+    """Per invoiced app-month: seats billed against seats assigned by the end of that month.
+
+    A seat counts in a month when it was first granted before the next month
+    starts. excess_billed_seats > 0 means the vendor billed more seats than
+    were ever handed out, a reconciliation lead independent of activity.
+    Grants per month and invoice months are stacked and a running sum per app
+    (ordered by month, grants first) gives the seats at each invoice month.
+    """
+    grants = (
+        seats.select(*OA, month_of(F.col("first_assigned_at")).alias("month"))
+        .groupBy(*OA, "month").agg(F.count(F.lit(1)).alias("_granted"))
+        .select(*OA, "month", F.lit(0).alias("_order"), "_granted", F.lit(None).cast("long").alias("seats_billed"))
+    )
+    invoiced = monthly.select(
+        *OA, "month", F.lit(1).alias("_order"), F.lit(0).cast("long").alias("_granted"), "seats_billed"
+    )
+    running = Window.partitionBy(*OA).orderBy("month", "_order").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        grants.unionByName(invoiced)
+        .withColumn("assigned_seats", F.sum("_granted").over(running).cast("long"))
+        .where(F.col("_order") == 1)
+        .select(*OA, "month", "seats_billed", "assigned_seats",
+                (F.col("seats_billed") - F.col("assigned_seats")).alias("excess_billed_seats"))
+    )
+
+
+BILLED_VS_ASSIGNED_SEATS_SQL = oracle.with_ctes(
+    {"monthly": MONTHLY_SPEND_SQL, "seats": SEAT_ASSIGNMENTS_SQL},
+    f"""
+SELECT m.org_id, m.app_id, m.month, m.seats_billed,
+       CAST((SELECT count(*) FROM seats s WHERE s.org_id = m.org_id AND s.app_id = m.app_id
+              AND {oracle.utc_month('s.first_assigned_at')} <= m.month) AS BIGINT) AS assigned_seats,
+       m.seats_billed - CAST((SELECT count(*) FROM seats s WHERE s.org_id = m.org_id AND s.app_id = m.app_id
+              AND {oracle.utc_month('s.first_assigned_at')} <= m.month) AS BIGINT) AS excess_billed_seats
+FROM monthly m
+""",
+)

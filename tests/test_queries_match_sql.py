@@ -57,6 +57,8 @@ PAIRS = [
     (jobs.commitment_overage, reports.COMMITMENT_OVERAGE_SQL),
     (jobs.renewal_watchlist, reports.RENEWAL_WATCHLIST_SQL),
     (jobs.vendor_spend_summary, reports.VENDOR_SPEND_SUMMARY_SQL),
+    (jobs.category_spend_summary, reports.CATEGORY_SPEND_SUMMARY_SQL),
+    (jobs.billed_vs_assigned_seats, reports.BILLED_VS_ASSIGNED_SEATS_SQL),
     (jobs.check_not_null, quality.CHECK_NOT_NULL_SQL),
     (jobs.check_unique, quality.CHECK_UNIQUE_SQL),
     (jobs.check_relationship, quality.CHECK_RELATIONSHIP_SQL),
