@@ -33,7 +33,7 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return None
-        return round(value, 6)
+        return float(value)
     if isinstance(value, pd.Timestamp):
         if value is pd.NaT:
             return None
@@ -58,14 +58,23 @@ def spark_rows(df) -> list[tuple]:
     return [tuple(_norm(v) for v in row) for row in df.collect()]
 
 
+def _sort_key(row):
+    return tuple((x is None, str(round(x, 3)) if isinstance(x, float) else str(x)) for x in row)
+
+
+def _same(a, e) -> bool:
+    if isinstance(a, float) and isinstance(e, float):
+        return math.isclose(a, e, rel_tol=1e-9, abs_tol=1e-9)
+    return a == e
+
+
 def assert_same_rows(spark_df, sql: str, location: str) -> int:
-    """Compare as multisets, with doubles rounded to 6 places. Returns the row count."""
+    """Compare as multisets; doubles agree to a relative 1e-9. Returns the row count."""
     expected = rows_of(duckdb_frame(sql, location), spark_df.columns)
     actual = spark_rows(spark_df)
-    key = lambda r: tuple((x is None, str(x)) for x in r)
-    actual_sorted = sorted(actual, key=key)
-    expected_sorted = sorted(expected, key=key)
+    actual_sorted = sorted(actual, key=_sort_key)
+    expected_sorted = sorted(expected, key=_sort_key)
     assert len(actual_sorted) == len(expected_sorted), f"{len(actual_sorted)} rows vs {len(expected_sorted)} expected"
     for a, e in zip(actual_sorted, expected_sorted):
-        assert a == e, f"row differs:\n spark  {a}\n duckdb {e}"
+        assert len(a) == len(e) and all(_same(x, y) for x, y in zip(a, e)), f"row differs:\n spark  {a}\n duckdb {e}"
     return len(actual_sorted)
