@@ -402,10 +402,11 @@ def quality_report(spark, data_dir, settings=None):
     Intermediate and mart relations are written once under the work root,
     so each is computed once however many checks read it.
     """
-    from seatlens.plans.build import materialize_layers
+    from seatlens.plans.build import write_layers
 
-    m = model_for(spark, data_dir, settings, materialize=True)
-    relations = {**m.staged(), **materialize_layers(m, m.work_dir)}
+    use_utc(spark)
+    folder = fresh_folder(spark, "checked-model")
+    relations = write_layers(spark, load_raw_tables(spark, data_dir), folder, settings, include_staged=False)
     return quality.quality_report(relations)
 
 

@@ -9,6 +9,7 @@ tables are registered as views so every model is queryable by name.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,42 @@ def _write_and_reload(spark: SparkSession, df: DataFrame, path: str, name: str)
     return reloaded
 
 
+def _write_all(spark: SparkSession, relations: dict[str, DataFrame], folder: str, threads: int) -> dict[str, DataFrame]:
+    """Write independent relations as concurrent Spark jobs; return them re-read."""
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        futures = {
+            name: pool.submit(_write_and_reload, spark, df, os.path.join(folder, name), name)
+            for name, df in relations.items()
+        }
+        return {name: future.result() for name, future in futures.items()}
+
+
+def write_layers(
+    spark: SparkSession, raw: RawTables, folder: str, settings: Settings | None = None,
+    include_staged: bool = True, threads: int = 1,
+) -> dict[str, DataFrame]:
+    """Write staged (optional), intermediate and mart tables under folder; return them re-read.
+
+    Each layer is built from the written layer below it, so every mart comes
+    from one consistent read of the inputs and each relation is computed once.
+    Relations within a layer do not read each other, so with ``threads`` > 1
+    a layer's writes run as concurrent jobs (useful when single writes leave
+    the cluster idle). Every relation is also registered as a view.
+    """
+    settings = settings or Settings()
+    staged = SeatModel(raw, settings).staged()
+    if include_staged:
+        staged = _write_all(spark, staged, os.path.join(folder, "staging"), threads)
+    else:
+        for name, df in staged.items():
+            df.createOrReplaceTempView(name)
+    model = SeatModel.from_staged(staged, settings)
+    intermediates = _write_all(spark, model.intermediates(), os.path.join(folder, "intermediate"), threads)
+    model = SeatModel.from_staged(staged, settings, intermediates)
+    marts = _write_all(spark, model.marts(), os.path.join(folder, "marts"), threads)
+    return {**staged, **intermediates, **marts}
+
+
 def build_seat_marts(
     spark: SparkSession, raw: RawTables, warehouse_dir: str, settings: Settings | None = None
 ) -> DataFrame:
@@ -34,44 +71,21 @@ def build_seat_marts(
 
     Layers: ``staging/<stg_*>``, ``intermediate/<int_*>``, ``marts/<mart_*>``,
     and ``checks/quality_report`` with one row per declared check. Each
-    table is replaced on rebuild.
+    table is replaced on rebuild and registered as a view under its name.
     """
-    settings = settings or Settings()
-    staged_model = SeatModel(raw, settings)
-    staged = {
-        name: _write_and_reload(spark, df, os.path.join(warehouse_dir, "staging", name), name)
-        for name, df in staged_model.staged().items()
-    }
-    model = SeatModel.from_staged(staged, settings)
-    intermediates = {
-        name: _write_and_reload(spark, df, os.path.join(warehouse_dir, "intermediate", name), name)
-        for name, df in model.intermediates().items()
-    }
-    model = SeatModel.from_staged(staged, settings, intermediates)
-    marts = {
-        name: _write_and_reload(spark, df, os.path.join(warehouse_dir, "marts", name), name)
-        for name, df in model.marts().items()
-    }
-    checks = quality.quality_report({**staged, **intermediates, **marts})
+    relations = write_layers(spark, raw, warehouse_dir, settings, include_staged=True)
+    checks = quality.quality_report(relations)
     _write_and_reload(spark, checks, os.path.join(warehouse_dir, "checks", "quality_report"), "quality_report")
-    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("mart"), "row_count")
-              for name, df in marts.items()]
+    counts = [
+        relations[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("mart"), "row_count")
+        for name in SeatModel.MARTS
+    ]
     out = counts[0]
     for part in counts[1:]:
         out = out.unionByName(part)
     return out
 
 
-def materialize_layers(model: SeatModel, folder: str) -> dict[str, DataFrame]:
-    """Write the intermediate and mart relations of a model under folder and read them back."""
-    spark = model.orgs.sparkSession
-    out = {}
-    for layer, relations in (("intermediate", model.intermediates()), ("marts", model.marts())):
-        for name, df in relations.items():
-            out[name] = _write_and_reload(spark, df, os.path.join(folder, layer, name), name)
-    return out
-
-
 @dataclass(frozen=True)
 class Dashboard:
     """Every panel of the portfolio dashboard for one filter selection."""

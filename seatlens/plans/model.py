@@ -31,6 +31,10 @@ class SeatModel:
     """
 
     SHARED = ("seats", "app_metrics", "cohort_benchmarks", "app_overview", "spend_vs_usage")
+    MARTS = (
+        "mart_app_overview", "mart_user_reclaim_candidates", "mart_spend_vs_usage",
+        "mart_recommendations", "mart_benchmarks",
+    )
 
     def __init__(self, raw: RawTables | None, settings: Settings | None = None, work_dir: str | None = None):
         self.raw = raw
@@ -147,7 +151,8 @@ class SeatModel:
 
     @cached_property
     def trailing_spend(self) -> DataFrame:
-        return spend.trailing_from_monthly(self.monthly_spend, self.settings)
+        # Filtered on invoice_date, so the scan skips invoices before the window.
+        return spend.trailing_spend(self.invoices, self.settings)
 
     @cached_property
     def app_metrics(self) -> DataFrame:
@@ -201,6 +206,19 @@ class SeatModel:
             "mart_benchmarks": self.cohort_benchmarks,
         }
 
+    def publish_views(self) -> list[str]:
+        """Register every staged, intermediate and mart relation as a temporary view.
+
+        Nothing is computed; ``spark.sql("select * from mart_app_overview")``
+        then plans the relation like any other query.
+        """
+        names = []
+        for relations in (self.staged(), self.intermediates(), self.marts()):
+            for name, df in relations.items():
+                df.createOrReplaceTempView(name)
+                names.append(name)
+        return names
+
     def persist_shared(self, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> "SeatModel":
         """Materialize the relations several marts read (seats, metrics, benchmarks).
 

@@ -1,6 +1,7 @@
 """Laws that hold for any input, checked on the odd tables."""
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,9 +46,16 @@ def test_longer_window_never_lowers_utilization(spark, model):
 def test_repartitioning_inputs_changes_nothing(spark):
     raw = load_raw_tables(spark, data_dir("odd"))
     shuffled = RawTables(**{name: df.repartition(7) for name, df in raw.items()})
-    a = SeatModel(raw).app_overview
-    b = SeatModel(shuffled).app_overview
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    a = sorted(SeatModel(raw).app_overview.collect(), key=lambda r: (r["org_id"], r["app_id"]))
+    b = sorted(SeatModel(shuffled).app_overview.collect(), key=lambda r: (r["org_id"], r["app_id"]))
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        for u, v in zip(x, y):
+            # Double sums depend on summation order; everything else must be equal.
+            if isinstance(u, float) and isinstance(v, float):
+                assert math.isclose(u, v, rel_tol=1e-9, abs_tol=1e-9)
+            else:
+                assert u == v
 
 
 def test_histogram_counts_every_app(model):
@@ -78,3 +86,9 @@ def test_snapshots_are_month_starts():
         dt.date(2025, 11, 1), dt.date(2025, 12, 1), dt.date(2026, 1, 1),
         dt.date(2026, 2, 1), dt.date(2026, 3, 1), dt.date(2026, 4, 1),
     ]
+
+
+def test_published_views_query_by_name(spark, model):
+    names = model.publish_views()
+    assert len(names) == 21
+    assert spark.sql("SELECT count(*) FROM mart_app_overview").first()[0] == model.app_overview.count()
