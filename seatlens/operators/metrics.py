@@ -3,7 +3,9 @@
 Seats are aggregated to (org, app) before contracts and spend are joined,
 so those joins happen on the small per-app side. Peer cohorts are
 (industry, employee band, region); the cohort table has at most one row per
-combination of those bounded domains, so it is broadcast.
+org, so no broadcast is forced: adaptive execution broadcasts it (and the
+per-app tables) when run-time sizes are small and otherwise keeps a
+shuffle join, splitting skewed partitions.
 """
 
 from __future__ import annotations
@@ -190,12 +192,12 @@ def app_overview(metrics: DataFrame, apps: DataFrame, orgs: DataFrame, benchmark
     rightsizing_opportunity: idle seats x monthly seat price (NULL without a price).
     A NULL cohort field never matches a benchmark row.
     """
-    cohort = F.broadcast(benchmarks.select(
+    cohort = benchmarks.select(
         *COHORT,
         F.col("utilization_p25").alias("cohort_utilization_p25"),
         F.col("utilization_p50").alias("cohort_utilization_p50"),
         F.col("utilization_p75").alias("cohort_utilization_p75"),
-    ))
+    )
     named = (
         metrics.join(apps.select(*OA, "app_key", "app_name", "category", "vendor"), OA, "left")
         .join(orgs.select("org_id", "org_name", *COHORT), "org_id", "left")
@@ -282,7 +284,7 @@ def spend_vs_usage(
     exceed 1; it is not clamped. Any division by zero or NULL gives NULL.
     """
     activity = monthly_activity.select(*OA, "month", "active_users", "login_events", "usage_events", "usage_minutes")
-    cohort = F.broadcast(benchmarks.select(*COHORT, F.col("utilization_p50").alias("cohort_utilization_p50")))
+    cohort = benchmarks.select(*COHORT, F.col("utilization_p50").alias("cohort_utilization_p50"))
     util = safe_divide(F.col("active_users"), F.col("assigned_seats"))
     zero = F.lit(0).cast("long")
     return (
