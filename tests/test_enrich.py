@@ -20,6 +20,7 @@ def test_size_band_boundaries(spark):
 
 
 def test_slug_rules(spark):
+    # Made-up organisation names.
     names = ["Acme, Inc.", "  Über Data 42 ", "!!!", "A very long organisation name indeed", "ÅÄÖ"]
     df = spark.createDataFrame([(n,) for n in names], "n string")
     got = [r[0] for r in df.select(slug(F.col("n"))).collect()]

@@ -146,3 +146,23 @@ def test_seat_granted_twice_is_one_seat(model):
     assert len(seats) == 1
     assert seats[0]["first_assigned_at"] < seats[0]["last_assigned_at"]
     assert activity.seat_assignments(model.assignments).count() == 24
+
+
+def test_dashboard_panels_for_one_category(model):
+    from seatlens.plans.build import refresh_dashboard
+
+    board = refresh_dashboard(model.app_overview, model.spend_vs_usage, category="Design")
+    (kpi,) = board.kpis.collect()
+    assert kpi["total_spend"] == pytest.approx(580.0)
+    assert kpi["mean_utilization"] == pytest.approx(0.125)
+    assert kpi["total_inactive_seats"] == 7
+    assert kpi["total_opportunity"] == pytest.approx(100.0)
+    top = board.top_rightsizing.collect()
+    assert [(r["rank"], r["app_id"], r["opportunity_text"]) for r in top] == [(1, "a2", "$60"), (2, "a1", "$40")]
+    assert {r["bin"]: r["app_count"] for r in board.utilization_histogram.collect()} == {0: 1, 5: 1}
+    report = {r["app_id"]: r for r in board.report.collect()}
+    assert report["a1"]["utilization_text"] == "0.0%" and report["a2"]["spend_text"] == "$180"
+    assert report["a1"]["cost_text"] == "$0"
+    assert board.spend_trend.count() == 6
+    assert board.utilization_vs_peers.count() == 2
+    assert board.utilization_vs_cost.count() == 1
