@@ -206,28 +206,43 @@ def read_daily_active_users(spark: SparkSession, work_dir: str) -> DataFrame:
 
 # --- per-seat activity kept current by merging batches -----------------------------
 
+BUCKET = "bucket"
+
+
+def _bucket_of(columns: list[str], buckets: int):
+    return F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int")
+
+
+def _latest_versions(table: DataFrame, below: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+    """The newest version of each bucket (optionally of some buckets, written before a batch)."""
+    if below is not None:
+        table = table.where(F.col(BATCH) < below)
+    if buckets is not None:
+        table = table.where(F.col(BUCKET).isin(buckets))
+    versions = (
+        table.select(BUCKET, BATCH).distinct()
+        .groupBy(BUCKET).agg(F.max(BATCH).alias("_newest"))
+        .select(F.col(BUCKET).alias("_bucket"), "_newest")
+    )
+    newest = (F.col(BUCKET) == F.col("_bucket")) & (F.col(BATCH) == F.col("_newest"))
+    return table.join(versions, newest, "left_semi")
+
+
 class ActivityMerge:
     """foreachBatch sink: upsert per-(org, app, user) activity with the batch's new events.
 
-    New events are those whose id no earlier batch stored. Their per-key
-    totals merge into the previous version of the activity table (later
-    times win, counts add) and the result is written as this batch's
-    version, so a replayed batch recomputes the same version.
+    New events are those whose id no earlier batch stored. The activity table
+    is split into hash buckets of (org, app, user); a batch reads the newest
+    version of only the buckets its events touch, merges its per-key totals
+    (later times win, counts add) and writes those buckets again as versions
+    tagged with its batch id. A replayed batch reads the same earlier
+    versions and rewrites the same partitions, so its result does not change.
     """
 
-    def __init__(self, events_dir: str, activity_dir: str):
+    def __init__(self, events_dir: str, activity_dir: str, buckets: int = 64):
         self.events_dir = events_dir
         self.activity_dir = activity_dir
-
-    def _previous(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        table = _read_if_present(spark, self.activity_dir)
-        if table is None:
-            return None
-        versions = table.where(F.col(BATCH) < batch_id)
-        latest = versions.agg(F.max(BATCH)).first()[0]
-        if latest is None:
-            return None
-        return versions.where(F.col(BATCH) == latest).drop(BATCH)
+        self.buckets = buckets
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -247,31 +262,39 @@ class ActivityMerge:
                 F.count_if(is_login).alias("d_logins"),
                 F.count_if(is_usage).alias("d_uses"),
                 F.coalesce(F.sum(F.when(is_usage, F.col("minutes"))), F.lit(0)).cast("long").alias("d_minutes"),
-            )
-            previous = self._previous(spark, batch_id)
-            if previous is None:
-                merged = delta.select(
-                    *OAU, F.col("d_login").alias("last_login_at"), F.col("d_usage").alias("last_usage_at"),
-                    F.col("d_logins").alias("login_events"), F.col("d_uses").alias("usage_events"),
-                    F.col("d_minutes").alias("usage_minutes"),
-                )
-            else:
+            ).withColumn(BUCKET, _bucket_of(OAU, self.buckets)).persist()
+            try:
+                touched = [r[0] for r in delta.select(BUCKET).distinct().collect()]
+                if not touched:
+                    return
+                state = _read_if_present(spark, self.activity_dir)
                 zero = F.lit(0).cast("long")
-                merged = previous.join(delta, OAU, "full").select(
-                    *OAU,
-                    F.greatest("last_login_at", "d_login").alias("last_login_at"),
-                    F.greatest("last_usage_at", "d_usage").alias("last_usage_at"),
-                    (F.coalesce("login_events", zero) + F.coalesce("d_logins", zero)).alias("login_events"),
-                    (F.coalesce("usage_events", zero) + F.coalesce("d_uses", zero)).alias("usage_events"),
-                    (F.coalesce("usage_minutes", zero) + F.coalesce("d_minutes", zero)).alias("usage_minutes"),
+                if state is None:
+                    merged = delta.select(
+                        *OAU, F.col("d_login").alias("last_login_at"), F.col("d_usage").alias("last_usage_at"),
+                        F.col("d_logins").alias("login_events"), F.col("d_uses").alias("usage_events"),
+                        F.col("d_minutes").alias("usage_minutes"), BUCKET,
+                    )
+                else:
+                    previous = _latest_versions(state, below=batch_id, buckets=touched).drop(BATCH)
+                    merged = previous.join(delta, [*OAU, BUCKET], "full").select(
+                        *OAU,
+                        F.greatest("last_login_at", "d_login").alias("last_login_at"),
+                        F.greatest("last_usage_at", "d_usage").alias("last_usage_at"),
+                        (F.coalesce("login_events", zero) + F.coalesce("d_logins", zero)).alias("login_events"),
+                        (F.coalesce("usage_events", zero) + F.coalesce("d_uses", zero)).alias("usage_events"),
+                        (F.coalesce("usage_minutes", zero) + F.coalesce("d_minutes", zero)).alias("usage_minutes"),
+                        BUCKET,
+                    )
+                (
+                    merged.withColumn(BATCH, F.lit(batch_id).cast("long"))
+                    .write.mode("overwrite")
+                    .option("partitionOverwriteMode", "dynamic")
+                    .partitionBy(BUCKET, BATCH)
+                    .parquet(self.activity_dir)
                 )
-            (
-                merged.withColumn(BATCH, F.lit(batch_id).cast("long"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(BATCH)
-                .parquet(self.activity_dir)
-            )
+            finally:
+                delta.unpersist()
         finally:
             rows.unpersist()
 
@@ -296,10 +319,8 @@ def merge_activity_stream(
 
 
 def read_merged_activity(spark: SparkSession, work_dir: str, users: DataFrame, settings: Settings) -> DataFrame:
-    """The latest activity version with directory attributes and status as of the run."""
-    versions = spark.read.parquet(os.path.join(work_dir, "activity"))
-    latest = versions.agg(F.max(BATCH)).first()[0]
-    current = versions.where(F.col(BATCH) == latest).drop(BATCH)
+    """The newest version of every bucket, with directory attributes and status as of the run."""
+    current = _latest_versions(spark.read.parquet(os.path.join(work_dir, "activity"))).drop(BATCH, BUCKET)
     directory = users.select(
         "org_id", "user_id", "status", "department", F.col("last_login_at").alias("user_last_login_at")
     )

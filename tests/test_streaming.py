@@ -105,3 +105,24 @@ def test_merged_activity_equals_batch(spark, dirs):
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, batch.select(*merged.columns).collect()))
     u1 = merged.where((F.col("user_id") == "u1") & (F.col("app_id") == "a1")).first()
     assert u1["login_events"] == 3 and u1["usage_minutes"] == 30
+
+
+def test_replayed_merge_batch_does_not_double_count(spark, dirs):
+    use_utc(spark)
+    settings = Settings(as_of=dt.datetime(2026, 4, 1, tzinfo=UTC))
+    users = spark.createDataFrame([], RAW_SCHEMAS["dir_users"])
+    sink = streaming.ActivityMerge(os.path.join(dirs["work"], "events"), os.path.join(dirs["work"], "activity"), buckets=4)
+    batches = []
+    for i in range(3):
+        logins = spark.createDataFrame(LOGIN_FILES[i], RAW_SCHEMAS["login_events"])
+        usage = spark.createDataFrame(USAGE_FILES[i], RAW_SCHEMAS["usage_events"])
+        batches.append(streaming._tagged_events(logins, usage))
+    sink(batches[0], 0)
+    sink(batches[1], 1)
+    sink(batches[1], 1)
+    sink(batches[2], 2)
+    sink(batches[2], 2)
+    merged = streaming.read_merged_activity(spark, dirs["work"], users, settings)
+    u1 = merged.where((F.col("user_id") == "u1") & (F.col("app_id") == "a1")).first()
+    assert u1["login_events"] == 3 and u1["usage_events"] == 1 and u1["usage_minutes"] == 30
+    assert merged.count() == 5
