@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatlens.operators import quality, reports
+from seatlens.operators import quality, recommendations, reports
 from seatlens.plans.model import SeatModel
 from seatlens.settings import Settings
 from seatlens.sources.raw import RawTables
@@ -60,7 +60,14 @@ def write_layers(
     model = SeatModel.from_staged(staged, settings)
     intermediates = _write_all(spark, model.intermediates(), os.path.join(folder, "intermediate"), threads)
     model = SeatModel.from_staged(staged, settings, intermediates)
-    marts = _write_all(spark, model.marts(), os.path.join(folder, "marts"), threads)
+    marts_dir = os.path.join(folder, "marts")
+    first = {name: df for name, df in model.marts().items() if name != "mart_recommendations"}
+    marts = _write_all(spark, first, marts_dir, threads)
+    # The recommendations read the candidate, overview and trend marts just written.
+    recs = recommendations.recommendations(
+        marts["mart_user_reclaim_candidates"], marts["mart_app_overview"], marts["mart_spend_vs_usage"], settings
+    )
+    marts.update(_write_all(spark, {"mart_recommendations": recs}, marts_dir, 1))
     return {**staged, **intermediates, **marts}
 
 
