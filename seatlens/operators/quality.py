@@ -229,6 +229,21 @@ def profile_table(df: DataFrame, table_name: str) -> DataFrame:
     )
 
 
+def table_summary(df: DataFrame, table_name: str, key: str, date_col: str | None = None) -> DataFrame:
+    """One row per table: rows, distinct and NULL keys, and the range of a date or time column.
+
+    A single aggregation; the distinct key count is exact.
+    """
+    date = F.col(date_col) if date_col else F.lit(None).cast("timestamp")
+    return df.agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_distinct(F.col(key)).alias("distinct_keys"),
+        F.count_if(F.col(key).isNull()).alias("null_keys"),
+        F.min(date).cast("timestamp").alias("first_at"),
+        F.max(date).cast("timestamp").alias("last_at"),
+    ).select(F.lit(table_name).alias("table_name"), F.lit(key).alias("key_column"), "*")
+
+
 def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
     return _union([profile_table(df, name) for name, df in tables.items()])
 

@@ -92,3 +92,15 @@ def test_published_views_query_by_name(spark, model):
     names = model.publish_views()
     assert len(names) == 21
     assert spark.sql("SELECT count(*) FROM mart_app_overview").first()[0] == model.app_overview.count()
+
+
+def test_table_summary_against_brute_force(spark, model):
+    from seatlens.operators.quality import table_summary
+
+    logins = model.raw.login_events
+    (row,) = table_summary(logins, "login_events", "login_id", "login_ts").collect()
+    rows = logins.select("login_id", "login_ts").collect()
+    assert row["row_count"] == len(rows)
+    assert row["distinct_keys"] == len({r[0] for r in rows if r[0] is not None})
+    assert row["null_keys"] == sum(r[0] is None for r in rows)
+    assert row["first_at"] == min(r[1] for r in rows) and row["last_at"] == max(r[1] for r in rows)
