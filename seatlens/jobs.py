@@ -392,6 +392,11 @@ def profile_raw_tables(spark, data_dir, settings=None):
     return quality.profile_tables(_raw(spark, data_dir))
 
 
+def raw_table_summary(spark, data_dir, settings=None):
+    """Per raw table: rows, distinct and NULL ids, first and last time of its freshness column."""
+    return quality.raw_table_summary(_raw(spark, data_dir))
+
+
 def source_freshness(spark, data_dir, settings=None):
     return quality.source_freshness(_raw(spark, data_dir), settings or Settings())
 

@@ -244,6 +244,12 @@ def table_summary(df: DataFrame, table_name: str, key: str, date_col: str | None
     ).select(F.lit(table_name).alias("table_name"), F.lit(key).alias("key_column"), "*")
 
 
+def raw_table_summary(tables: dict[str, DataFrame]) -> DataFrame:
+    """table_summary of each raw export: its id column and its freshness time column."""
+    times = {rule.source: rule.column for rule in FRESHNESS_RULES}
+    return _union([table_summary(tables[t], t, key, times.get(t)) for t, key in RAW_IDS.items()])
+
+
 def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
     return _union([profile_table(df, name) for name, df in tables.items()])
 
@@ -291,6 +297,20 @@ def source_freshness(tables: dict[str, DataFrame], settings: Settings) -> DataFr
     )
 
 
+def _raw_table_summary_sql() -> str:
+    times = {rule.source: rule.column for rule in FRESHNESS_RULES}
+    parts = []
+    for table, key in RAW_IDS.items():
+        col = times.get(table)
+        time_expr = f"CAST({col} AS TIMESTAMPTZ)" if col else "CAST(NULL AS TIMESTAMPTZ)"
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{key}' AS key_column, count(*) AS row_count, "
+            f"count(DISTINCT {key}) AS distinct_keys, count(*) FILTER (WHERE {key} IS NULL) AS null_keys, "
+            f"min({time_expr}) AS first_at, max({time_expr}) AS last_at FROM {table}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
 SOURCE_FRESHNESS_SQL = "\nUNION ALL\n".join(
     f"""SELECT source, column_name, newest, age_hours, warn_after_days, error_after_days,
   CASE WHEN newest IS NULL THEN 'error' WHEN age_hours > error_after_days * 24 THEN 'error'
@@ -480,3 +500,6 @@ def _profile_sql() -> str:
 
 
 PROFILE_RAW_TABLES_SQL = _profile_sql()
+
+
+RAW_TABLE_SUMMARY_SQL = _raw_table_summary_sql()

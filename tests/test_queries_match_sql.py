@@ -67,6 +67,7 @@ PAIRS = [
     (jobs.check_expression, quality.CHECK_EXPRESSION_SQL),
     (jobs.profile_raw_tables, quality.PROFILE_RAW_TABLES_SQL),
     (jobs.source_freshness, quality.SOURCE_FRESHNESS_SQL),
+    (jobs.raw_table_summary, quality.RAW_TABLE_SUMMARY_SQL),
     (jobs.assign_size_band, enrich.ASSIGN_SIZE_BAND_SQL),
     (jobs.department_groups, enrich.DEPARTMENT_GROUPS_SQL),
     (jobs.contract_terms, enrich.CONTRACT_TERMS_SQL),
