@@ -54,44 +54,54 @@ def work_root(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, uniquely named folder path under the work root (created by whoever writes to it)."""
     return os.path.join(work_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
 # --- staging ------------------------------------------------------------------
 
 def stage_orgs(spark, data_dir, settings=None):
+    """Tenants with fixed column types."""
     return model_for(spark, data_dir, settings).orgs
 
 
 def stage_users(spark, data_dir, settings=None):
+    """Directory accounts with fixed types (is_admin boolean)."""
     return model_for(spark, data_dir, settings).users
 
 
 def stage_groups(spark, data_dir, settings=None):
+    """Directory groups."""
     return model_for(spark, data_dir, settings).groups
 
 
 def stage_apps(spark, data_dir, settings=None):
+    """App instances with is_core / is_core_app flags and list text last."""
     return model_for(spark, data_dir, settings).apps
 
 
 def stage_assignments(spark, data_dir, settings=None):
+    """Seat grants, every row kept."""
     return model_for(spark, data_dir, settings).assignments
 
 
 def stage_logins(spark, data_dir, settings=None):
+    """Sign-in log with login_at; every row kept."""
     return model_for(spark, data_dir, settings).logins
 
 
 def stage_usage(spark, data_dir, settings=None):
+    """Usage log with activity_at; every row kept."""
     return model_for(spark, data_dir, settings).usage
 
 
 def stage_contracts(spark, data_dir, settings=None):
+    """Contract versions with dates, integer terms and a double price."""
     return model_for(spark, data_dir, settings).contracts
 
 
 def stage_invoices(spark, data_dir, settings=None):
+    """Vendor invoices with a date, integer seats and a double amount."""
     return model_for(spark, data_dir, settings).invoices
 
 
@@ -139,6 +149,7 @@ def utilization_monthly_history(spark, data_dir, settings=None):
 # --- spend ---------------------------------------------------------------------
 
 def monthly_spend(spark, data_dir, settings=None):
+    """Per app and invoice month: summed amount and seats, greatest currency."""
     return model_for(spark, data_dir, settings).monthly_spend
 
 
@@ -149,14 +160,17 @@ def trailing_spend(spark, data_dir, settings=None):
 
 
 def latest_contracts(spark, data_dir, settings=None):
+    """The current contract version of each app."""
     return model_for(spark, data_dir, settings).latest_contracts
 
 
 def spend_month_over_month(spark, data_dir, settings=None):
+    """Each app-month's spend against the calendar month before."""
     return spend.spend_month_over_month(model_for(spark, data_dir, settings).monthly_spend)
 
 
 def invoice_price_mismatch(spark, data_dir, settings=None):
+    """Invoices whose amount differs from seats x contract price, or with no known contract."""
     m = model_for(spark, data_dir, settings)
     return spend.invoice_price_mismatch(m.invoices, m.contracts)
 
@@ -170,19 +184,23 @@ def billing_schedule(spark, data_dir, settings=None):
 # --- metrics and marts ----------------------------------------------------------
 
 def app_metrics(spark, data_dir, settings=None):
+    """Per app with seats: seat counts, utilization, price, trailing spend, cost per active seat."""
     return model_for(spark, data_dir, settings).app_metrics
 
 
 def cohort_benchmarks(spark, data_dir, settings=None):
+    """Exact utilization and cost quartiles per peer cohort."""
     return model_for(spark, data_dir, settings).cohort_benchmarks
 
 
 def cohort_benchmarks_approx(spark, data_dir, settings=None):
+    """Cohort quartiles from bounded-memory sketches (rank error at most 0.01)."""
     m = model_for(spark, data_dir, settings)
     return metrics.cohort_benchmarks_approx(m.app_metrics, m.orgs)
 
 
 def app_overview(spark, data_dir, settings=None):
+    """The app overview mart: metrics, names, cohort quartiles, over-licensed flag, opportunity."""
     return model_for(spark, data_dir, settings).app_overview
 
 
@@ -192,39 +210,47 @@ def reclaim_candidates(spark, data_dir, settings=None):
 
 
 def spend_vs_usage(spark, data_dir, settings=None):
+    """The monthly spend-versus-usage trend per invoiced app."""
     return model_for(spark, data_dir, settings).spend_vs_usage
 
 
 def cohort_rank_of_app(spark, data_dir, settings=None):
+    """Percentile rank of each app's utilization within its cohort."""
     return metrics.cohort_rank_of_app(model_for(spark, data_dir, settings).app_overview)
 
 
 # --- recommendations ---------------------------------------------------------------
 
 def latest_month_snapshot(spark, data_dir, settings=None):
+    """Each app's spend-trend row for its latest invoiced month."""
     trend = model_for(spark, data_dir, settings).spend_vs_usage
     return recommendations.latest_month_snapshot(trend).select("org_id", "app_id", "month", "total_amount", "active_users")
 
 
 def prior_months_baseline(spark, data_dir, settings=None):
+    """Mean spend and active users over the three months before each app's latest month."""
     m = model_for(spark, data_dir, settings)
     return recommendations.prior_months_baseline(m.spend_vs_usage, m.settings.baseline_months)
 
 
 def recommend_reclaim(spark, data_dir, settings=None):
+    """A reclaim recommendation per idle seat."""
     return recommendations.recommend_reclaim(model_for(spark, data_dir, settings).reclaim_candidates)
 
 
 def recommend_right_size(spark, data_dir, settings=None):
+    """Right-size recommendations for over-licensed apps with a positive opportunity."""
     return recommendations.recommend_right_size(model_for(spark, data_dir, settings).app_overview)
 
 
 def recommend_spend_spike(spark, data_dir, settings=None):
+    """Spend-spike recommendations: latest month above 1.25x baseline with flat usage."""
     m = model_for(spark, data_dir, settings)
     return recommendations.recommend_spend_spike(m.spend_vs_usage, m.settings)
 
 
 def recommend_consolidation(spark, data_dir, settings=None):
+    """Consolidation recommendations per org and category with two or more over-licensed apps."""
     return recommendations.recommend_consolidation(model_for(spark, data_dir, settings).app_overview)
 
 
@@ -236,22 +262,27 @@ def all_recommendations(spark, data_dir, settings=None):
 # --- reports ---------------------------------------------------------------------
 
 def overview_extract(spark, data_dir, settings=None):
+    """The nineteen overview columns the dashboard reads."""
     return reports.overview_extract(model_for(spark, data_dir, settings).app_overview)
 
 
 def spend_trend_extract(spark, data_dir, settings=None):
+    """Month, names, spend and active users of the spend trend."""
     return reports.spend_trend_extract(model_for(spark, data_dir, settings).spend_vs_usage)
 
 
 def overview_report(spark, data_dir, settings=None):
+    """Readable overview: utilization as a percentage, money as whole dollars."""
     return reports.overview_report(model_for(spark, data_dir, settings).app_overview)
 
 
 def utilization_vs_peers(spark, data_dir, settings=None):
+    """Chart data: utilization beside the cohort p25, sized by spend."""
     return reports.utilization_vs_peers(model_for(spark, data_dir, settings).app_overview)
 
 
 def utilization_vs_cost(spark, data_dir, settings=None):
+    """Chart data: utilization against cost per active seat and spend."""
     return reports.utilization_vs_cost(model_for(spark, data_dir, settings).app_overview)
 
 
@@ -261,19 +292,23 @@ def filter_portfolio_crm(spark, data_dir, settings=None):
 
 
 def portfolio_kpis(spark, data_dir, settings=None):
+    """Total spend, mean utilization, inactive seats and total opportunity."""
     return reports.portfolio_kpis(model_for(spark, data_dir, settings).app_overview)
 
 
 def utilization_histogram(spark, data_dir, settings=None):
+    """Apps per utilization band of width 0.05."""
     m = model_for(spark, data_dir, settings)
     return reports.utilization_histogram(m.app_overview, m.settings.histogram_bins)
 
 
 def filter_options(spark, data_dir, settings=None):
+    """Distinct org names, app names and categories to filter by."""
     return reports.filter_options(model_for(spark, data_dir, settings).app_overview)
 
 
 def top_rightsizing(spark, data_dir, settings=None):
+    """The ten largest right-sizing opportunities with display text."""
     return reports.top_rightsizing(model_for(spark, data_dir, settings).app_overview)
 
 
@@ -283,43 +318,52 @@ def preview_users(spark, data_dir, settings=None):
 
 
 def org_peer_comparison(spark, data_dir, settings=None):
+    """Per tenant: mean and seat-weighted utilization against the cohort median."""
     return reports.org_peer_comparison(model_for(spark, data_dir, settings).app_overview)
 
 
 def paid_apps_without_seats(spark, data_dir, settings=None):
+    """Apps invoiced in the trailing window with no seat granted."""
     m = model_for(spark, data_dir, settings)
     return reports.paid_apps_without_seats(m.trailing_spend, m.monthly_spend, m.assignments, m.apps)
 
 
 def commitment_overage(spark, data_dir, settings=None):
+    """Apps committed to more seats than are active, with the monthly cost of the gap."""
     return reports.commitment_overage(model_for(spark, data_dir, settings).app_metrics)
 
 
 def reclaim_savings_by_org(spark, data_dir, settings=None):
+    """Per tenant: reclaimable and never-used seats and the monthly saving."""
     return reports.reclaim_savings_by_org(model_for(spark, data_dir, settings).reclaim_candidates)
 
 
 def savings_by_recommendation_type(spark, data_dir, settings=None):
+    """Per tenant and rule type: count and summed saving."""
     return reports.savings_by_recommendation_type(
         model_for(spark, data_dir, settings, materialize=True).recommendations
     )
 
 
 def idle_seats_by_department(spark, data_dir, settings=None):
+    """Per tenant and department: idle seats, idle users and their monthly cost."""
     return reports.idle_seats_by_department(model_for(spark, data_dir, settings).reclaim_candidates)
 
 
 def deprovisioned_user_seats(spark, data_dir, settings=None):
+    """Seats still held by deprovisioned accounts, with the seat price."""
     m = model_for(spark, data_dir, settings)
     return reports.deprovisioned_user_seats(m.seats, m.users, m.latest_contracts)
 
 
 def renewal_watchlist(spark, data_dir, settings=None):
+    """Current contracts ending within 90 days, with seat use and idle cost."""
     m = model_for(spark, data_dir, settings)
     return reports.renewal_watchlist(m.latest_contracts, m.app_metrics, m.settings)
 
 
 def vendor_spend_summary(spark, data_dir, settings=None):
+    """Across tenants: trailing spend, seats and utilization per vendor and currency."""
     m = model_for(spark, data_dir, settings)
     return reports.vendor_spend_summary(m.app_metrics, m.apps)
 
@@ -338,15 +382,18 @@ def billed_vs_assigned_seats(spark, data_dir, settings=None):
 # --- enrichment ---------------------------------------------------------------------
 
 def department_groups(spark, data_dir, settings=None):
+    """One directory group per org and standard department."""
     return enrich.department_groups(model_for(spark, data_dir, settings).orgs)
 
 
 def derive_user_emails(spark, data_dir, settings=None):
+    """Derived address per user and whether the stored one equals it."""
     m = model_for(spark, data_dir, settings)
     return enrich.derive_user_emails(m.users, m.orgs)
 
 
 def assign_size_band(spark, data_dir, settings=None):
+    """Employee band derived from headcount against the stored band."""
     return enrich.assign_size_band(model_for(spark, data_dir, settings).orgs)
 
 
@@ -359,36 +406,44 @@ def contract_terms(spark, data_dir, settings=None):
 # --- data quality ----------------------------------------------------------------------
 
 def _raw(spark, data_dir):
+    """The nine raw exports by name, as stored."""
     use_utc(spark)
     return dict(load_raw_tables(spark, data_dir).items())
 
 
 def check_not_null(spark, data_dir, settings=None):
+    """NULL counts of the declared raw key, reference and time columns."""
     return quality.raw_not_null_report(_raw(spark, data_dir))
 
 
 def check_unique(spark, data_dir, settings=None):
+    """Every repeated id value of each raw table."""
     return quality.raw_unique_report(_raw(spark, data_dir))
 
 
 def check_relationship(spark, data_dir, settings=None):
+    """Child key values without a parent row, per declared relationship."""
     return quality.raw_relationship_report(_raw(spark, data_dir))
 
 
 def check_accepted_values(spark, data_dir, settings=None):
+    """Accounts whose status is not an accepted state."""
     m = model_for(spark, data_dir, settings)
     return quality.account_status_report(m.users, m.settings)
 
 
 def check_unique_combination(spark, data_dir, settings=None):
+    """Seats granted more than once to the same user on the same app."""
     return quality.repeated_seat_grants(model_for(spark, data_dir, settings).assignments)
 
 
 def check_expression(spark, data_dir, settings=None):
+    """Spend-trend rows whose monthly utilization is outside [0, 1]."""
     return quality.monthly_utilization_out_of_range(model_for(spark, data_dir, settings).spend_vs_usage)
 
 
 def profile_raw_tables(spark, data_dir, settings=None):
+    """Per raw column: row count, NULL count and exact distinct count."""
     return quality.profile_tables(_raw(spark, data_dir))
 
 
@@ -398,6 +453,7 @@ def raw_table_summary(spark, data_dir, settings=None):
 
 
 def source_freshness(spark, data_dir, settings=None):
+    """Age of each source's newest value against its warn and error limits."""
     return quality.source_freshness(_raw(spark, data_dir), settings or Settings())
 
 
