@@ -106,3 +106,40 @@ def test_histogram_puts_full_utilization_in_last_bin(spark):
     df = spark.createDataFrame([(1.0,), (0.999,), (0.0,), (0.05,), (None,)], "utilization_rate double")
     rows = {r["bin"]: r["app_count"] for r in reports.utilization_histogram(df).collect()}
     assert rows == {19: 2, 0: 1, 1: 1}
+
+
+def test_source_freshness_grades(spark):
+    from seatlens.operators.quality import source_freshness
+    from seatlens.sources.raw import RAW_SCHEMAS
+
+    use_utc(spark)
+    utc = dt.timezone.utc
+    as_of = dt.datetime(2026, 4, 1, tzinfo=utc)
+    newest = {
+        "orgs": as_of - dt.timedelta(days=31),          # warn (30 < age <= 90)
+        "dir_users": as_of + dt.timedelta(hours=6),      # in the future: negative age, pass
+        "dir_apps": as_of - dt.timedelta(days=91),       # error
+        "app_assignments": as_of - dt.timedelta(days=7), # exactly the warn limit: pass
+        "login_events": None,                            # empty source: error
+        "usage_events": as_of - dt.timedelta(days=3),    # warn
+    }
+    tables = {}
+    for name, schema in RAW_SCHEMAS.items():
+        tables[name] = spark.createDataFrame([], schema)
+    for name, when in newest.items():
+        if when is None:
+            continue
+        col = {"orgs": "created_at", "dir_users": "created_at", "dir_apps": "enabled_at",
+               "app_assignments": "assigned_at", "usage_events": "activity_ts"}[name]
+        tables[name] = spark.createDataFrame([(when,)], f"{col} timestamp")
+    tables["saas_contracts"] = spark.createDataFrame([(dt.date(2026, 4, 1),)], "start_date date")
+    tables["saas_invoices"] = spark.createDataFrame([(dt.date(2026, 2, 1),)], "invoice_date date")
+    rows = {r["source"]: r for r in source_freshness(tables, Settings(as_of=as_of)).collect()}
+    assert rows["orgs"]["status"] == "warn"
+    assert rows["dir_users"]["status"] == "pass" and rows["dir_users"]["age_hours"] == pytest.approx(-6.0)
+    assert rows["dir_apps"]["status"] == "error"
+    assert rows["app_assignments"]["status"] == "pass" and rows["app_assignments"]["age_hours"] == pytest.approx(168.0)
+    assert rows["login_events"]["status"] == "error" and rows["login_events"]["newest"] is None
+    assert rows["usage_events"]["status"] == "warn"
+    assert rows["saas_contracts"]["status"] == "pass" and rows["saas_contracts"]["age_hours"] == pytest.approx(0.0)
+    assert rows["saas_invoices"]["status"] == "error"
