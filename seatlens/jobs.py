@@ -9,15 +9,11 @@ checkpoint folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
-import os
-import tempfile
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from seatlens.operators import activity, enrich, metrics, quality, recommendations, reports, spend, staging
 from seatlens.plans.model import SeatModel
-from seatlens.session import checkpoint_root, use_utc
+from seatlens.session import fresh_folder, use_utc
 from seatlens.settings import Settings
 from seatlens.sources.csv import export_tables_csv as _export_tables_csv
 from seatlens.sources.raw import load_raw_tables
@@ -36,28 +32,6 @@ def model_for(
     return SeatModel(load_raw_tables(spark, data_dir), settings, work_dir)
 
 
-def work_root(spark: SparkSession) -> str:
-    """The shared folder for files a job writes: the session's checkpoint folder.
-
-    Only a local-mode session without one gets a fresh private folder (and
-    that folder becomes its checkpoint folder); a cluster must name one.
-    """
-    root = checkpoint_root(spark)
-    if root:
-        return root
-    if not spark.sparkContext.master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a shared folder before running jobs that write files")
-    root = tempfile.mkdtemp(prefix="seatlens-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
-
-
-def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, uniquely named folder path under the work root (created by whoever writes to it)."""
-    return os.path.join(work_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
-
-
 # --- staging ------------------------------------------------------------------
 
 def stage_orgs(spark, data_dir, settings=None):
