@@ -15,6 +15,8 @@ from tokenizers import Tokenizer
 
 #: A piece ends before a blank or line end, and before a full stop or comma behind letters.
 PIECES = re.compile(r"[ \n]*(?:[a-zA-ZÀ-ÖØ-öø-ÿ]++(?=[ \n.,]|$)|[^ \n]++)|[ \n]+")
+#: The same without the white space, for tokenizers that drop it.
+WORDS = re.compile(r"[a-zA-ZÀ-ÖØ-öø-ÿ]++(?=[ \n.,]|$)|[^ \n]++")
 #: White space that tokenizers may treat in another way than blanks and line ends.
 OTHER_SPACE = re.compile(r"[^\S \n]")
 #: A worker forgets its pieces beyond either number, which bounds its memory.
@@ -30,6 +32,8 @@ class Encoder:
     def __init__(self, path: str, separator: str = "<|endoftext|>"):
         self.tokenizer = Tokenizer.from_file(path)
         self.separator, self.separator_id = separator, self.tokenizer.token_to_id(separator)
+        #: Neither capitals nor white space matter, so more pieces are alike.
+        self.folds = self.plain(" A \nB").tolist() == self.plain("a b").tolist()
         self.forget()
 
     def forget(self) -> None:
@@ -67,7 +71,11 @@ class Encoder:
             return np.zeros(0, np.uint32)
         if OTHER_SPACE.search(text):
             return self.plain(text)
-        pieces = PIECES.findall(text)
+        if self.folds and text.isascii() and "<|" not in text:
+            text = text.lower()
+        pieces = (WORDS if self.folds else PIECES).findall(text)
+        if not pieces:
+            return np.zeros(0, np.uint32)
         if new := list(dict.fromkeys(piece for piece in pieces if piece not in self.codes)):
             if len(self.codes) > MOST_PIECES or self.chars > MOST_CHARS:
                 self.forget()

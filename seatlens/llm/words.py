@@ -77,6 +77,17 @@ def pieces(edges: np.ndarray) -> Iterator[tuple[int, int]]:
         row = after
 
 
+def word_bounds(inside: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last + 1 place of each run of true values; a run also ends at a border."""
+    begins, ends = inside.copy(), inside.copy()
+    begins[1:] &= ~inside[:-1]
+    ends[:-1] &= ~inside[1:]
+    borders = borders[(borders > 0) & (borders < len(inside))]
+    begins[borders] = inside[borders]
+    ends[borders - 1] = inside[borders - 1]
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
 def hashed_words(column: pa.Array, caseless: bool = False) -> Iterator[Words]:
     """Words of a string column, piece by piece. caseless: A-Z count as a-z."""
     data, edges = text_bytes(column)
@@ -87,15 +98,7 @@ def hashed_words(column: pa.Array, caseless: bool = False) -> Iterator[Words]:
         if not len(text):
             yield Words(np.zeros(0, np.uint64), np.zeros(0, np.int64), first, last)
             continue
-        inside = ~SPACE[text]
-        begins, ends = inside.copy(), inside.copy()
-        begins[1:] &= ~inside[:-1]
-        ends[:-1] &= ~inside[1:]
-        borders = edges[first + 1 : last] - low  # a word ends where its row ends
-        borders = borders[(borders > 0) & (borders < len(text))]
-        begins[borders] = inside[borders]
-        ends[borders - 1] = inside[borders - 1]
-        begin, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+        begin, end = word_bounds(~SPACE[text], edges[first + 1 : last] - low)
         sums = np.zeros(len(text) + 1, np.uint64)
         np.cumsum(table[text] * powers(_BASE, len(text))[: len(text)], out=sums[1:])
         hashes = mixed((sums[end] - sums[begin]) * powers(_BASE_INVERSE, len(text))[begin])
