@@ -195,6 +195,18 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return matched.select("doc_id", (1 / (1 + F.exp(-total))).alias("score"), *FEATURES)
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows of docs, with all their columns, whose text scores below one half. Nothing is shuffled."""
+    table, near, reach = automaton(list(model.stems))
+
+    def passed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = np.log1p(count_matches(batch.column("text"), table, near, reach))
+            yield batch.filter(pa.array(model.bias + counts @ np.array(model.weights) < 0))
+
+    return docs.mapInArrow(passed, docs.schema)
+
+
 def is_held_out(doc_id: Column) -> Column:
     """One document in five is never learned from."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
