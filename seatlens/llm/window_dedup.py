@@ -32,12 +32,12 @@ HELD_WINDOWS, BUCKET_WINDOWS = 1 << 20, 1 << 21
 
 
 def _cells(hashes: np.ndarray, row: int, cells: int) -> np.ndarray:
-    return (hashes >> np.uint64(32 * row)).astype(np.int64) & (cells - 1)
+    return (hashes >> np.uint64(32 * row)).astype(np.uint32) & np.uint32(cells - 1)
 
 
 def _packed(ascending: np.ndarray) -> bytes:
     """Ascending numbers as byte planes of their distances, which compress well."""
-    return np.diff(ascending, prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return np.diff(ascending, prepend=ascending.dtype.type(0)).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
 def _unpacked(packed: bytes) -> np.ndarray:
@@ -55,11 +55,12 @@ def repeated_cells(docs: DataFrame, window_words: int, cells: int) -> np.ndarray
             hashes, rows = np.concatenate(held), []
             held.clear()
             for row in range(DEPTH):
-                hit = np.sort(_cells(hashes, row, cells))
-                again = np.unique(hit[1:][hit[1:] == hit[:-1]])
-                hit = np.unique(hit)
+                hit = _cells(hashes, row, cells)
+                hit.sort()
+                same = np.insert(hit[1:] == hit[:-1], 0, False)[: len(hit)]
+                again, hit = np.unique(hit[same]), hit[~same]
                 for part in range(PARTS):
-                    inside = [x[slice(*np.searchsorted(x, [part * width, (part + 1) * width]))] - part * width for x in (hit, again)]
+                    inside = [x[slice(*np.searchsorted(x, np.array([part, part + 1], np.uint32) * np.uint32(width)))] - np.uint32(part * width) for x in (hit, again)]
                     rows.append((row * PARTS + part, *map(_packed, inside)))
             return pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], ["part", "hit", "again"])
 
