@@ -79,17 +79,8 @@ def percent_text(ratio: Column) -> Column:
 def plain_number_text(col: Column) -> Column:
     """Plain decimal text of a double (no exponent).
 
-    Spark prints doubles outside [1e-3, 1e7) in scientific notation; those
-    are rendered through a decimal and stripped of trailing zeros instead.
+    Spark itself prints doubles outside [1e-3, 1e7) in scientific notation. Trailing zeros are dropped.
     """
     value = col.cast("double")
-    magnitude = F.abs(value)
-    in_plain_range = (value == 0) | ((magnitude >= 1e-3) & (magnitude < 1e7))
-    big = F.regexp_replace(value.cast("decimal(38,6)").cast("string"), r"(\.\d*?[0-9])0+$", "$1")
-    tiny = F.regexp_replace(value.cast("decimal(38,20)").cast("string"), r"(\.\d*?[0-9])0+$", "$1")
-    return (
-        F.when(value.isNull(), F.lit(None).cast("string"))
-        .when(in_plain_range, value.cast("string"))
-        .when(magnitude >= 1e7, big)
-        .otherwise(tiny)
-    )
+    text = F.regexp_replace(F.format_string("%.30f", value), r"(\.\d+?)0+$", "$1")
+    return F.when(value.isNotNull(), text)

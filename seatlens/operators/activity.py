@@ -246,12 +246,13 @@ APP_MONTHLY_ACTIVITY_SQL = _period_activity_sql("month", oracle.utc_month).repla
 DAILY_ACTIVE_USERS_SQL = _period_activity_sql("day", oracle.utc_date).replace("{minutes}", "")
 
 
-def monthly_active_users_approx(logins: DataFrame, usage: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per (org, app, month): HyperLogLog++ estimate of distinct active users.
+def monthly_active_users_approx(logins: DataFrame, usage: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per (org, app, month): HyperLogLog estimate of distinct active users.
 
     Needs no de-duplication shuffle (repeats cannot inflate a sketch) and
     merges fixed-size sketches map-side, so a hot tenant costs no more
-    memory than any other group. rsd=0.01 keeps the error well inside 5%.
+    memory than any other group. Small groups are counted exactly; with 2**14
+    cells the error of large ones stays well inside 5%.
     """
     both = logins.select(*OA, "user_id", F.col("login_at").alias("ts")).unionByName(
         usage.select(*OA, "user_id", F.col("activity_at").alias("ts"))
@@ -259,7 +260,7 @@ def monthly_active_users_approx(logins: DataFrame, usage: DataFrame, rsd: float
     return (
         both.withColumn("month", month_of(F.col("ts")))
         .groupBy(*OA, "month")
-        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("active_users_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).cast("double").alias("active_users_estimate"))
     )
 
 

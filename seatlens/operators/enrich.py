@@ -72,7 +72,7 @@ def contract_terms(
     """
     seats = assignments.groupBy(*OA).agg(F.count_distinct("user_id").alias("seats"))
     buffer = F.floor(F.col("seats") * F.lit(Decimal(str(buffer_rate)))).cast("long")
-    discount = F.when(F.col("employee_count") >= large_org_employees, F.lit(large_org_discount)).otherwise(F.lit(1.0))
+    discount = F.when(F.col("employee_count") >= large_org_employees, F.lit(Decimal(str(large_org_discount)))).otherwise(F.lit(Decimal(1)))
     start = F.lit(start_date)
     return (
         apps.select(*OA, "app_key", "base_price")
@@ -81,7 +81,7 @@ def contract_terms(
         .select(
             *OA, "app_key", F.col("seats").cast("long").alias("seats"),
             (F.col("seats") + F.greatest(F.lit(1).cast("long"), buffer)).cast("long").alias("min_seats"),
-            F.round(F.col("base_price") * F.lit(float(price_factor)) * discount, 2).alias("price_per_seat"),
+            F.round(F.col("base_price").cast("decimal(16,6)") * F.lit(Decimal(str(price_factor))) * discount, 2).cast("double").alias("price_per_seat"),
             start.alias("start_date"), F.date_add(start, term_days).alias("end_date"),
             F.lit(12).alias("term_months"), F.lit("monthly").alias("billing_frequency"),
             F.lit("USD").alias("currency"),

@@ -383,7 +383,8 @@ def renewal_watchlist(
     due = contracts_latest.where(
         (F.col("end_date") >= start) & (F.col("end_date") <= F.date_add(start, horizon_days))
     )
-    idle = F.greatest(F.col("assigned_seats") - F.col("active_seats"), F.lit(0))
+    # greatest() skips NULLs, but an app without seats has no known idle cost.
+    idle = F.when(F.col("assigned_seats").isNotNull(), F.greatest(F.col("assigned_seats") - F.col("active_seats"), F.lit(0)))
     return due.join(
         metrics.select(*OA, "assigned_seats", "active_seats", "utilization_rate"), OA, "left"
     ).select(
@@ -400,7 +401,8 @@ RENEWAL_WATCHLIST_SQL = oracle.with_ctes(
 SELECT c.org_id, c.app_id, c.contract_id, c.end_date,
        CAST(date_diff('day', {oracle.AS_OF_DATE}, c.end_date) AS INTEGER) AS days_to_end,
        c.min_seats, c.price_per_seat, m.assigned_seats, m.active_seats, m.utilization_rate,
-       greatest(m.assigned_seats - m.active_seats, 0) * c.price_per_seat AS idle_monthly_cost
+       CASE WHEN m.assigned_seats IS NOT NULL
+            THEN greatest(m.assigned_seats - m.active_seats, 0) * c.price_per_seat END AS idle_monthly_cost
 FROM c LEFT JOIN m ON m.org_id = c.org_id AND m.app_id = c.app_id
 WHERE c.end_date >= {oracle.AS_OF_DATE} AND c.end_date <= {oracle.AS_OF_DATE} + INTERVAL 90 DAY
 """,

@@ -100,7 +100,10 @@ def latest_contracts(contracts: DataFrame) -> DataFrame:
     return (
         contracts.withColumn("_rank", F.row_number().over(order))
         .where(F.col("_rank") == 1)
-        .drop("_rank")
+        .select(
+            *OA, "contract_id", "app_key", "start_date", "end_date", "term_months",
+            "price_per_seat", "min_seats", "billing_frequency", "currency",
+        )
     )
 
 

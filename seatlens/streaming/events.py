@@ -31,11 +31,15 @@ from seatlens.sources.raw import RAW_SCHEMAS
 DAY, BATCH = "event_day", "batch_id"
 
 
-def event_stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """A raw event export folder as an unbounded stream, in file arrival order."""
+def event_stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """A raw event export folder as an unbounded stream, in file arrival order.
+
+    files_per_batch bounds a micro-batch; by default it takes all files that wait.
+    """
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     return (
         spark.readStream.schema(RAW_SCHEMAS[table])
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**limit)
         .option("latestFirst", "false")
         .parquet(source_dir)
     )
@@ -96,8 +100,8 @@ class DeduplicatingAppend:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.distinct().withColumn(DAY, day_of(F.col(self.log.ts_col)))
-        rows = rows.persist()
+        arrived = batch.distinct().withColumn(DAY, day_of(F.col(self.log.ts_col))).persist()
+        rows = arrived
         try:
             days = _touched_days(rows)
             earlier = _earlier(spark, self.table_dir, batch_id, days)
@@ -105,12 +109,12 @@ class DeduplicatingAppend:
                 rows = rows.join(earlier.select(self.log.id_col, DAY), [self.log.id_col, DAY], "left_anti")
             _write_batch(rows, self.table_dir, batch_id)
         finally:
-            rows.unpersist()
+            arrived.unpersist()
 
 
 def ingest_event_stream(
     spark: SparkSession, log: EventLog, source_dir: str, table_dir: str, checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> None:
     """Stream every file now in ``source_dir`` into the event table, then stop.
 
@@ -180,7 +184,7 @@ class DailyActiveUsersSink:
 
 
 def stream_daily_active_users(
-    spark: SparkSession, logins_dir: str, usage_dir: str, work_dir: str, files_per_batch: int = 1
+    spark: SparkSession, logins_dir: str, usage_dir: str, work_dir: str, files_per_batch: int | None = None
 ) -> None:
     """Run the daily-active-users stream over every file now present, then stop."""
     events = _tagged_events(
@@ -300,7 +304,7 @@ class ActivityMerge:
 
 
 def merge_activity_stream(
-    spark: SparkSession, logins_dir: str, usage_dir: str, work_dir: str, files_per_batch: int = 1
+    spark: SparkSession, logins_dir: str, usage_dir: str, work_dir: str, files_per_batch: int | None = None
 ) -> None:
     """Run the activity upsert stream over every file now present, then stop."""
     events = _tagged_events(
