@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatlens.operators import activity, enrich, metrics, quality, recommendations, reports, spend, staging
+from seatlens.operators import activity, enrich, metrics, quality, recommendations, reports, savings, spend, staging
 from seatlens.plans.model import SeatModel
 from seatlens.session import fresh_folder, use_utc
 from seatlens.settings import Settings
 from seatlens.sources.csv import export_tables_csv as _export_tables_csv
-from seatlens.sources.raw import load_raw_tables
+from seatlens.sources.raw import load_raw_tables, read_table
 
 
 def model_for(
@@ -197,14 +197,14 @@ def cohort_rank_of_app(spark, data_dir, settings=None):
 
 def latest_month_snapshot(spark, data_dir, settings=None):
     """Each app's spend-trend row for its latest invoiced month."""
-    trend = model_for(spark, data_dir, settings).spend_vs_usage
+    trend = model_for(spark, data_dir, settings).monthly_trend
     return recommendations.latest_month_snapshot(trend).select("org_id", "app_id", "month", "total_amount", "active_users")
 
 
 def prior_months_baseline(spark, data_dir, settings=None):
     """Mean spend and active users over the three months before each app's latest month."""
     m = model_for(spark, data_dir, settings)
-    return recommendations.prior_months_baseline(m.spend_vs_usage, m.settings.baseline_months)
+    return recommendations.prior_months_baseline(m.monthly_trend, m.settings.baseline_months)
 
 
 def recommend_reclaim(spark, data_dir, settings=None):
@@ -220,7 +220,7 @@ def recommend_right_size(spark, data_dir, settings=None):
 def recommend_spend_spike(spark, data_dir, settings=None):
     """Spend-spike recommendations: latest month above 1.25x baseline with flat usage."""
     m = model_for(spark, data_dir, settings)
-    return recommendations.recommend_spend_spike(m.spend_vs_usage, m.settings)
+    return recommendations.recommend_spend_spike(m.named_trend, m.settings)
 
 
 def recommend_consolidation(spark, data_dir, settings=None):
@@ -242,7 +242,7 @@ def overview_extract(spark, data_dir, settings=None):
 
 def spend_trend_extract(spark, data_dir, settings=None):
     """Month, names, spend and active users of the spend trend."""
-    return reports.spend_trend_extract(model_for(spark, data_dir, settings).spend_vs_usage)
+    return reports.spend_trend_extract(model_for(spark, data_dir, settings).named_trend)
 
 
 def overview_report(spark, data_dir, settings=None):
@@ -353,6 +353,38 @@ def billed_vs_assigned_seats(spark, data_dir, settings=None):
     return reports.billed_vs_assigned_seats(m.monthly_spend, m.seat_assignments)
 
 
+def seat_reclaim_trend(spark, data_dir, settings=None):
+    """Per tenant and month start: reclaimable seats and their monthly cost."""
+    m = model_for(spark, data_dir, settings)
+    history = activity.utilization_monthly_history(m.assignments, m.logins, m.usage, m.settings)
+    return savings.seat_reclaim_trend(history, m.latest_contracts)
+
+
+def license_downgrade_candidates(spark, data_dir, settings=None):
+    """Seats for which a cheaper plan would do, with the monthly saving."""
+    m = model_for(spark, data_dir, settings)
+    plans = read_table(spark, data_dir, "app_plans")
+    return savings.license_downgrade_candidates(m.seat_assignments, m.usage, m.latest_contracts, plans, m.settings)
+
+
+def departed_seat_cost(spark, data_dir, settings=None):
+    """Per tenant and month of departure: seats that departed users still hold, and their cost."""
+    m = model_for(spark, data_dir, settings)
+    changes = read_table(spark, data_dir, "dir_status_changes")
+    return savings.departed_seat_cost(m.seat_assignments, m.users, changes, m.latest_contracts, m.settings)
+
+
+def vendor_spend_in_usd(spark, data_dir, settings=None):
+    """Per tenant and vendor: trailing spend in US dollars and its share."""
+    m = model_for(spark, data_dir, settings)
+    return savings.vendor_spend_in_usd(m.invoices, m.apps, read_table(spark, data_dir, "fx_rates"), m.settings)
+
+
+def price_vs_peers(spark, data_dir, settings=None):
+    """Each contracted seat price against the median of all tenants for the same product."""
+    return savings.price_vs_peers(model_for(spark, data_dir, settings).latest_contracts)
+
+
 # --- enrichment ---------------------------------------------------------------------
 
 def department_groups(spark, data_dir, settings=None):
@@ -413,7 +445,8 @@ def check_unique_combination(spark, data_dir, settings=None):
 
 def check_expression(spark, data_dir, settings=None):
     """Spend-trend rows whose monthly utilization is outside [0, 1]."""
-    return quality.monthly_utilization_out_of_range(model_for(spark, data_dir, settings).spend_vs_usage)
+    m = model_for(spark, data_dir, settings)
+    return quality.monthly_utilization_out_of_range(metrics.monthly_utilization(m.monthly_trend, m.seat_counts))
 
 
 def profile_raw_tables(spark, data_dir, settings=None):
@@ -468,29 +501,17 @@ def refresh_dashboard(
     spark, data_dir, settings=None, org_name: str | None = None, app_name: str | None = None,
     category: str | None = None,
 ):
-    """The dashboard's headline panel for a filter selection: KPIs, apps shown and top app.
+    """Every dashboard panel for a filter selection, as rows of (panel, row); row is JSON text.
 
-    One aggregation over the filtered overview; ``seatlens.plans.build.refresh_dashboard``
-    returns every panel.
+    The overview and spend trend marts are written first, and all panels read them.
     """
-    from pyspark.sql import functions as F
+    from seatlens.plans import build
 
-    from seatlens.operators import reports as rep
+    m = model_for(spark, data_dir, settings, materialize=True)
+    board = build.refresh_dashboard(m.app_overview, m.spend_vs_usage, org_name, app_name, category, m.settings.histogram_bins)
+    return build.panel_rows(board)
 
-    m = model_for(spark, data_dir, settings)
-    view = rep.filter_portfolio(rep.overview_extract(m.app_overview), org_name, app_name, category)
-    opp = F.col("rightsizing_opportunity")
-    ranking = F.when(opp.isNotNull(), F.struct((-opp).alias("o"), F.col("org_id"), F.col("app_id")))
-    return view.agg(
-        F.coalesce(F.sum("total_spend_12m"), F.lit(0.0)).alias("total_spend"),
-        F.avg("utilization_rate").alias("mean_utilization"),
-        F.coalesce(F.sum("inactive_seats"), F.lit(0)).cast("long").alias("total_inactive_seats"),
-        F.coalesce(F.sum(opp), F.lit(0.0)).alias("total_opportunity"),
-        F.count(F.lit(1)).alias("apps_shown"),
-        F.min_by("app_id", ranking).alias("top_app_id"),
-    ).select(
-        F.lit(org_name).cast("string").alias("org_name_filter"),
-        F.lit(app_name).cast("string").alias("app_name_filter"),
-        F.lit(category).cast("string").alias("category_filter"),
-        "*",
-    )
+
+def crm_dashboard(spark, data_dir, settings=None):
+    """The dashboard for apps of category CRM."""
+    return refresh_dashboard(spark, data_dir, settings, category="CRM")

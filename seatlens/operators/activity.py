@@ -38,6 +38,11 @@ GROUP BY org_id, app_id, user_id
 """
 
 
+def seat_counts(seats: DataFrame) -> DataFrame:
+    """Seats granted per app: org_id, app_id, assigned_seats."""
+    return seats.groupBy(*OA).agg(F.count(F.lit(1)).alias("assigned_seats"))
+
+
 def events(logins: DataFrame, usage: DataFrame) -> DataFrame:
     """Both staged logs as one tagged stream: kind, event_id, org/app/user, ts, minutes."""
     login_rows = logins.select(
@@ -297,42 +302,28 @@ def utilization_monthly_history(
     """Seat utilization back-filled at the start of each of the last `months` months.
 
     A seat counts at snapshot s if granted before s; it is active if its user
-    has an event on the app in [s - active_days, s). Each event is tagged with
-    the few snapshots whose window holds it (explode of a bounded array), so
-    the work is one pass over the events plus one keyed aggregation.
+    has an event on the app in [s - active_days, s). Grants and events meet once
+    per seat, with a flag for each snapshot; only the per-app counts are spread over the snapshots.
     """
     instants = snapshot_instants(settings, months)
     window = F.expr(f"INTERVAL {settings.active_days} DAYS")
-    snaps = F.array(*[as_utc_timestamp_literal(s) for s in instants])
-    lo = as_utc_timestamp_literal(instants[0]) - window
-    hi = as_utc_timestamp_literal(instants[-1])
-
+    snaps = [as_utc_timestamp_literal(s) for s in instants]
     ev = logins.select(*OAU, F.col("login_at").alias("ts")).unionByName(
         usage.select(*OAU, F.col("activity_at").alias("ts"))
-    ).where((F.col("ts") >= lo) & (F.col("ts") < hi))
-    active = ev.select(
-        *OAU,
-        F.explode(F.filter(snaps, lambda s: (s > F.col("ts")) & (s - window <= F.col("ts")))).alias("snapshot"),
-        F.lit(False).alias("seat"), F.lit(True).alias("active"),
-    )
-    granted = (
-        assignments.where(F.col("assigned_at") < hi)
-        .select(
-            *OAU,
-            F.explode(F.filter(snaps, lambda s: s > F.col("assigned_at"))).alias("snapshot"),
-            F.lit(True).alias("seat"), F.lit(False).alias("active"),
-        )
-    )
-    per_seat = (
-        granted.unionByName(active)
-        .groupBy(*OAU, "snapshot")
-        .agg(F.max("seat").alias("seat"), F.max("active").alias("active"))
-        .where(F.col("seat"))
+    ).where((F.col("ts") >= snaps[0] - window) & (F.col("ts") < snaps[-1]))
+    granted = assignments.where(F.col("assigned_at") < snaps[-1]).select(*OAU, "assigned_at")
+    per_seat = granted.unionByName(ev, allowMissingColumns=True).groupBy(*OAU).agg(
+        F.min("assigned_at").alias("granted_at"),
+        *[F.max((F.col("ts") >= s - window) & (F.col("ts") < s)).alias(f"active_{i}") for i, s in enumerate(snaps)],
+    ).where(F.col("granted_at").isNotNull())
+    held = [F.col("granted_at") < s for s in snaps]
+    per_app = per_seat.groupBy(*OA).agg(F.array(*[
+        F.struct(s.alias("snapshot"), F.count_if(h).alias("assigned_seats"), F.count_if(h & F.col(f"active_{i}")).alias("active_seats"))
+        for i, (s, h) in enumerate(zip(snaps, held))
+    ]).alias("counts"))
+    return per_app.select(*OA, F.inline("counts")).where("assigned_seats > 0").withColumn(
+        "utilization_rate", safe_divide(F.col("active_seats"), F.col("assigned_seats"))
     )
-    return per_seat.groupBy(*OA, "snapshot").agg(
-        F.count(F.lit(1)).alias("assigned_seats"),
-        F.count_if(F.col("active")).alias("active_seats"),
-    ).withColumn("utilization_rate", safe_divide(F.col("active_seats"), F.col("assigned_seats")))
 
 
 def _utilization_history_sql(settings: Settings, months: int = 6) -> str:

@@ -274,42 +274,45 @@ WHERE coalesce(act.activity_status, 'inactive') = 'inactive'
 )
 
 
+def monthly_trend(monthly: DataFrame, monthly_activity: DataFrame) -> DataFrame:
+    """Per invoiced (org, app, month): spend beside activity (0 without any), before names and peers are added."""
+    counts = ["active_users", "login_events", "usage_events", "usage_minutes"]
+    return monthly.join(monthly_activity.select(*OA, "month", *counts), [*OA, "month"], "left").select(
+        *OA, "month", "total_amount", "seats_billed", "currency",
+        *[F.coalesce(name, F.lit(0).cast("long")).alias(name) for name in counts],
+    )
+
+
+def monthly_utilization(trend: DataFrame, seat_counts: DataFrame) -> DataFrame:
+    """The monthly trend with assigned_seats and utilization_rate_month.
+
+    Monthly users include people without a seat, so utilization can exceed 1; it is not clamped.
+    """
+    return trend.join(seat_counts.select(*OA, "assigned_seats"), OA, "left").withColumn(
+        "utilization_rate_month", safe_divide(F.col("active_users"), F.col("assigned_seats"))
+    )
+
+
 def spend_vs_usage(
-    monthly: DataFrame, monthly_activity: DataFrame, metrics: DataFrame, apps: DataFrame,
-    orgs: DataFrame, benchmarks: DataFrame,
+    trend: DataFrame, seat_counts: DataFrame, apps: DataFrame, orgs: DataFrame, benchmarks: DataFrame
 ) -> DataFrame:
-    """Per invoiced (org, app, month): spend beside activity, utilization and efficiency.
+    """The monthly trend with names, utilization and efficiency against the cohort median.
 
-    Monthly users include people without a seat, so utilization_rate_month can
-    exceed 1; it is not clamped. Any division by zero or NULL gives NULL.
+    Any division by zero or NULL gives NULL.
     """
-    activity = monthly_activity.select(*OA, "month", "active_users", "login_events", "usage_events", "usage_minutes")
     cohort = benchmarks.select(*COHORT, F.col("utilization_p50").alias("cohort_utilization_p50"))
-    util = safe_divide(F.col("active_users"), F.col("assigned_seats"))
-    zero = F.lit(0).cast("long")
     return (
-        monthly.join(activity, [*OA, "month"], "left")
-        .join(metrics.select(*OA, "assigned_seats"), OA, "left")
+        monthly_utilization(trend, seat_counts)
         .join(apps.select(*OA, "app_name", "category", "vendor"), OA, "left")
         .join(orgs.select("org_id", "org_name", *COHORT), "org_id", "left")
         .join(cohort, COHORT, "left")
         .select(
             "org_id", "org_name", *COHORT, "app_id", "app_name", "category", "vendor", "month",
-            "total_amount", "seats_billed", "currency",
-            F.coalesce("active_users", zero).alias("active_users"),
-            F.coalesce("login_events", zero).alias("login_events"),
-            F.coalesce("usage_events", zero).alias("usage_events"),
-            F.coalesce("usage_minutes", zero).alias("usage_minutes"),
-            "assigned_seats",
-            F.try_divide(F.coalesce("active_users", zero).cast("double"), F.col("assigned_seats").cast("double"))
-            .alias("utilization_rate_month"),
-            F.try_divide(F.col("total_amount"), F.coalesce("active_users", zero).cast("double"))
-            .alias("cost_per_active_seat_month"),
+            "total_amount", "seats_billed", "currency", "active_users", "login_events", "usage_events",
+            "usage_minutes", "assigned_seats", "utilization_rate_month",
+            safe_divide(F.col("total_amount"), F.col("active_users")).alias("cost_per_active_seat_month"),
             "cohort_utilization_p50",
-        )
-        .withColumn(
-            "efficiency_score",
-            F.try_divide(F.col("utilization_rate_month"), F.col("cohort_utilization_p50")),
+            safe_divide(F.col("utilization_rate_month"), F.col("cohort_utilization_p50")).alias("efficiency_score"),
         )
     )
 

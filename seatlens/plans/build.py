@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,6 +130,17 @@ def refresh_dashboard(
     )
 
 
+def panel_rows(board: Dashboard) -> DataFrame:
+    """All panels in one table: panel, and row (the panel's row as JSON text, NULLs included)."""
+    parts = [
+        getattr(board, panel.name).select(
+            F.lit(panel.name).alias("panel"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row")
+        )
+        for panel in fields(board)
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _mart_counts_sql() -> str:
     from seatlens.operators.metrics import (
         APP_OVERVIEW_SQL, COHORT_BENCHMARKS_SQL, RECLAIM_CANDIDATES_SQL, SPEND_VS_USAGE_SQL,

@@ -2,9 +2,7 @@
 
 Staged tables feed intermediate relations (seats, activity, contracts,
 spend), which feed the marts. Each attribute is built once per model, so a
-run that needs several outputs shares one logical subplan for each
-relation; ``persist_shared`` additionally materializes the relations that
-several marts read.
+run that needs several outputs shares one logical subplan for each relation.
 """
 
 from __future__ import annotations
@@ -12,7 +10,6 @@ from __future__ import annotations
 import os
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from seatlens.operators import activity, metrics, recommendations, spend, staging
@@ -40,7 +37,6 @@ class SeatModel:
         self.raw = raw
         self.settings = settings or Settings()
         self.work_dir = work_dir
-        self._persisted: list[DataFrame] = []
 
     def _shared(self, name: str, df: DataFrame) -> DataFrame:
         if self.work_dir is None:
@@ -141,6 +137,23 @@ class SeatModel:
     def app_monthly_activity(self) -> DataFrame:
         return activity.app_monthly_activity(self.logins, self.usage)
 
+    @cached_property
+    def seat_counts(self) -> DataFrame:
+        """assigned_seats per app, from the grants alone."""
+        return activity.seat_counts(self.seat_assignments)
+
+    @cached_property
+    def monthly_trend(self) -> DataFrame:
+        """Spend beside activity per app and month; reads each event log once."""
+        return metrics.monthly_trend(self.monthly_spend, self.app_monthly_activity)
+
+    @cached_property
+    def named_trend(self) -> DataFrame:
+        """The monthly trend with the names that reports and recommendations show."""
+        return self.monthly_trend.join(self.apps.select("org_id", "app_id", "app_name", "category"), ["org_id", "app_id"], "left").join(
+            self.orgs.select("org_id", "org_name"), "org_id", "left"
+        )
+
     @cached_property
     def latest_contracts(self) -> DataFrame:
         return spend.latest_contracts(self.contracts)
@@ -176,8 +189,7 @@ class SeatModel:
     @cached_property
     def spend_vs_usage(self) -> DataFrame:
         return self._shared("spend_vs_usage", metrics.spend_vs_usage(
-            self.monthly_spend, self.app_monthly_activity, self.app_metrics, self.apps,
-            self.orgs, self.cohort_benchmarks,
+            self.monthly_trend, self.seat_counts, self.apps, self.orgs, self.cohort_benchmarks,
         ))
 
     @cached_property
@@ -218,18 +230,3 @@ class SeatModel:
                 df.createOrReplaceTempView(name)
                 names.append(name)
         return names
-
-    def persist_shared(self, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> "SeatModel":
-        """Materialize the relations several marts read (seats, metrics, benchmarks).
-
-        Worth it only when building several outputs in one session.
-        """
-        for name in ("seat_activity", "app_metrics", "cohort_benchmarks", "monthly_spend"):
-            df = getattr(self, name).persist(level)
-            self._persisted.append(df)
-        return self
-
-    def unpersist(self) -> None:
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted.clear()

@@ -128,6 +128,11 @@ def load_raw_tables(spark: SparkSession, location: str) -> LazyRawTables:
     return LazyRawTables(spark, location)
 
 
+def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """A table beside the nine exports (plans, exchange rates, status changes), as stored."""
+    return spark.read.parquet(f"{location}/{name}.parquet")
+
+
 def from_catalog(spark: SparkSession, namespace: str = "raw") -> RawTables:
     """Bind the nine raw tables registered in a catalog namespace."""
     return RawTables(**{name: spark.table(f"{namespace}.{name}") for name in RAW_TABLES})

@@ -19,7 +19,7 @@ def data_dir(scale: str) -> str:
 def duckdb_frame(sql: str, location: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in RAW_TABLES:
+    for name in (*RAW_TABLES, "app_plans", "fx_rates", "dir_status_changes"):
         path = os.path.join(location, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).df()

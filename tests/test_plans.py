@@ -37,3 +37,15 @@ def test_activity_scan_reads_only_needed_columns(spark):
     text = plan_text(jobs.app_metrics(spark, data_dir("sf0.001")))
     login_scans = [line for line in text.splitlines() if "login_events.parquet" in line]
     assert login_scans and all("device" not in line and "ip_address" not in line for line in login_scans)
+
+
+@pytest.mark.parametrize("job,scans", [
+    (jobs.spend_trend_extract, 1), (jobs.latest_month_snapshot, 1), (jobs.prior_months_baseline, 1), (jobs.check_expression, 1),
+    (jobs.recommend_spend_spike, 1), (jobs.recommend_right_size, 1), (jobs.spend_vs_usage, 2),
+], ids=lambda x: getattr(x, "__name__", x))
+def test_event_logs_are_scanned_once(spark, job, scans):
+    df = job(spark, data_dir("sf0.001"))
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    for log in ("login_events", "usage_events"):
+        assert sum("FileScan" in line and log in line for line in final.splitlines()) <= scans

@@ -7,7 +7,7 @@ import pytest
 
 from compare import assert_same_rows, data_dir
 from seatlens import jobs
-from seatlens.operators import activity, enrich, metrics, quality, recommendations, reports, spend, staging
+from seatlens.operators import activity, enrich, metrics, quality, recommendations, reports, savings, spend, staging
 from seatlens.plans import build
 from seatlens.sources import csv
 
@@ -59,6 +59,11 @@ PAIRS = [
     (jobs.vendor_spend_summary, reports.VENDOR_SPEND_SUMMARY_SQL),
     (jobs.category_spend_summary, reports.CATEGORY_SPEND_SUMMARY_SQL),
     (jobs.billed_vs_assigned_seats, reports.BILLED_VS_ASSIGNED_SEATS_SQL),
+    (jobs.seat_reclaim_trend, savings.SEAT_RECLAIM_TREND_SQL),
+    (jobs.license_downgrade_candidates, savings.LICENSE_DOWNGRADE_CANDIDATES_SQL),
+    (jobs.departed_seat_cost, savings.DEPARTED_SEAT_COST_SQL),
+    (jobs.vendor_spend_in_usd, savings.VENDOR_SPEND_IN_USD_SQL),
+    (jobs.price_vs_peers, savings.PRICE_VS_PEERS_SQL),
     (jobs.check_not_null, quality.CHECK_NOT_NULL_SQL),
     (jobs.check_unique, quality.CHECK_UNIQUE_SQL),
     (jobs.check_relationship, quality.CHECK_RELATIONSHIP_SQL),

@@ -166,3 +166,23 @@ def test_dashboard_panels_for_one_category(model):
     assert board.spend_trend.count() == 6
     assert board.utilization_vs_peers.count() == 2
     assert board.utilization_vs_cost.count() == 1
+
+
+def test_dashboard_rows_hold_every_panel(spark):
+    import json
+    from collections import Counter
+
+    from compare import data_dir
+    from seatlens import jobs
+
+    overview = [r.asDict() for r in jobs.app_overview(spark, data_dir("sf0.001")).collect()]
+    for category in (None, "CRM"):
+        shown = [r for r in overview if category in (None, r["category"])]
+        rows = jobs.refresh_dashboard(spark, data_dir("sf0.001"), category=category).collect()
+        panels = Counter(r.panel for r in rows)
+        assert panels["report"] == len(shown) and panels["kpis"] == 1 and panels["top_rightsizing"] == min(10, len(shown))
+        assert {"utilization_vs_cost", "utilization_histogram", "utilization_vs_peers", "spend_trend"} < set(panels)
+        kpis = next(json.loads(r.row) for r in rows if r.panel == "kpis")
+        assert kpis["total_inactive_seats"] == sum(r["inactive_seats"] for r in shown)
+        if category:
+            assert {json.loads(r.row)["category"] for r in rows if r.panel in ("report", "spend_trend")} == {category}
