@@ -7,8 +7,10 @@ therefore be cut at blanks and line ends, and its ids are those of its pieces, w
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import re
+from collections import defaultdict
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -37,15 +39,16 @@ class Encoder:
         self.forget()
 
     def forget(self) -> None:
-        self.codes: dict[str, int] = {}
+        #: Numbers of the pieces; a lookup gives a new piece the next one.
+        self.codes: dict[str, int] = defaultdict(itertools.count().__next__)
         self.chars = self.used = 0
         self.starts, self.counts, self.ids = np.zeros(1024, np.int64), np.zeros(1024, np.int64), np.zeros(4096, np.uint32)
 
     def plain(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
     def learn(self, pieces: list[str]) -> None:
-        """Encode new pieces and keep their ids."""
+        """Encode the pieces numbered last and keep their ids."""
         if any(self.separator in piece for piece in pieces):
             parts = [self.plain(piece) for piece in pieces]
             ids, counts = np.concatenate(parts), np.array([len(part) for part in parts])
@@ -53,7 +56,7 @@ class Encoder:
             ids = self.plain(self.separator.join(pieces))
             ends = np.append(np.flatnonzero(ids == self.separator_id), len(ids))
             ids, counts = ids[ids != self.separator_id], np.diff(ends, prepend=-1) - 1
-        first, after = len(self.codes), len(self.codes) + len(pieces)
+        first, after = len(self.codes) - len(pieces), len(self.codes)
         while after > len(self.starts):
             self.starts, self.counts = np.append(self.starts, np.zeros_like(self.starts)), np.append(self.counts, np.zeros_like(self.counts))
         while self.used + len(ids) > len(self.ids):
@@ -63,7 +66,6 @@ class Encoder:
         self.ids[self.used : self.used + len(ids)] = ids
         self.used += len(ids)
         self.chars += sum(map(len, pieces))
-        self.codes.update(zip(pieces, range(first, after)))
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of the text as uint32; NULL counts as empty."""
@@ -76,12 +78,12 @@ class Encoder:
         pieces = (WORDS if self.folds else PIECES).findall(text)
         if not pieces:
             return np.zeros(0, np.uint32)
-        if new := list(dict.fromkeys(piece for piece in pieces if piece not in self.codes)):
-            if len(self.codes) > MOST_PIECES or self.chars > MOST_CHARS:
-                self.forget()
-                new = list(dict.fromkeys(pieces))
-            self.learn(new)
+        if len(self.codes) > MOST_PIECES or self.chars > MOST_CHARS:
+            self.forget()
+        known = len(self.codes)
         codes = np.fromiter(map(self.codes.__getitem__, pieces), np.int64, len(pieces))
+        if new := list(itertools.islice(reversed(self.codes), len(self.codes) - known)):
+            self.learn(new[::-1])
         counts = self.counts[codes]
         ends = np.cumsum(counts)
         return self.ids[np.repeat(self.starts[codes] - ends + counts, counts) + np.arange(ends[-1])]
