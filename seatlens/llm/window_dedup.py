@@ -5,7 +5,7 @@ sketch: each task sends the cells that its windows fall into, and the merged ske
 more than once. A window that occurs twice has hit all its cells twice, so none is lost; a window that occurs once is
 let through only by chance. The second pass groups exactly the windows let through. Before they are shuffled, each task
 keeps only the first document for each window and settles its later ones, so that a passage found everywhere
-arrives once per task.
+arrives once per task. A third pass brings together what was found for each document, so that it meets its text as one row.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatlens.llm.words import hashed_words, shingle_hashes
+from seatlens.llm.words import hashed_words, mixed, shingle_hashes
 
 WINDOW_WORDS = 13
 #: Rows of the sketch, and the most cells in each. A cell takes one bit when the sketch is sent out, so at most 64 MB are
@@ -107,10 +107,47 @@ def _in_later_documents(first: np.ndarray, second: np.ndarray, docs: np.ndarray)
     return later
 
 
-def repeated_windows(docs: DataFrame, window_words: int) -> DataFrame:
-    """First words of the windows that a document with a smaller id holds too: doc, text_key, places (binary, 32-bit integers).
+def _runs(*columns: np.ndarray) -> np.ndarray:
+    """Where a row differs from the one before it in any column."""
+    new = np.zeros(len(columns[0]), bool)
+    new[:1] = True
+    for column in columns:
+        new[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(new)
 
-    docs: doc (an id without NULLs), text_key and text. A document may have several rows.
+
+def _by_document(doc: np.ndarray, key: np.ndarray, place: np.ndarray) -> tuple[bytes, ...]:
+    """docs, keys, counts and places of windows; ids are given once for a run of the same document."""
+    begins = _runs(doc, key)
+    counts = np.diff(np.append(begins, len(doc))).astype(np.int32)
+    return doc[begins].tobytes(), key[begins].astype(np.int32).tobytes(), counts.tobytes(), place.astype(np.int32).tobytes()
+
+
+def _windows(rows: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """doc, key and place of each window in rows of _by_document."""
+    joined = lambda name, kind: np.concatenate([np.frombuffer(row[name], kind) for row in rows])
+    counts = joined("counts", np.int32)
+    return np.repeat(joined("docs", np.int64), counts), np.repeat(joined("keys", np.int32), counts), joined("places", np.int32)
+
+
+def _groups(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[list[dict]]:
+    """Rows with the same value in the column by which they come sorted, one group in memory at a time."""
+    rows: list[dict] = []
+    for batch in batches:
+        for row in batch.to_pylist():
+            if rows and row[name] != rows[0][name]:
+                yield rows
+                rows = []
+            rows.append(row)
+    if rows:
+        yield rows
+
+
+def repeated_spans(docs: DataFrame, window_words: int) -> DataFrame:
+    """Words covered by windows that a document with a smaller id holds too: doc, text_key, spans (binary).
+
+    spans holds pairs of 32-bit integers, the first word of a span and the one after its last. docs: doc (an id without
+    NULLs), text_key and text. A document may have several rows; equal ones give one row.
     """
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     windows = n_bytes // 6 + 1
@@ -119,11 +156,8 @@ def repeated_windows(docs: DataFrame, window_words: int) -> DataFrame:
     sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, window_words, cells))
     names = ["bucket", "first", "second", "docs", "keys", "counts", "places"]
 
-    def grouped(bucket: int, first, second, doc, key, place) -> tuple:
-        """A row of windows in order of document; ids are given once for a run of the same document."""
-        begins = np.flatnonzero(np.insert((doc[1:] != doc[:-1]) | (key[1:] != key[:-1]), 0, True)[: len(doc)])
-        counts = np.diff(np.append(begins, len(doc))).astype(np.int32)
-        return bucket, *(x.tobytes() for x in (first, second.astype(np.uint32), doc[begins], key[begins].astype(np.int32), counts, place.astype(np.int32)))
+    def grouped(bucket: int, first, second, *windows: np.ndarray) -> tuple:
+        return bucket, first.tobytes(), second.astype(np.uint32).tobytes(), *_by_document(*windows)
 
     def let_through(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
@@ -159,36 +193,39 @@ def repeated_windows(docs: DataFrame, window_words: int) -> DataFrame:
             yield sent()
 
     def settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by bucket, so one bucket is in memory at a time."""
-        bucket, rows = None, []
-
-        def done() -> pa.RecordBatch:
-            counts = np.concatenate([np.frombuffer(row["counts"], np.int32) for row in rows])
-            doc, key = (np.repeat(np.concatenate([np.frombuffer(row[name], kind) for row in rows]), counts) for name, kind in (("docs", np.int64), ("keys", np.int32)))
-            place = np.concatenate([np.frombuffer(row["places"], np.int32) for row in rows])
+        """The repeated windows of a bucket, in one row for each home (a share of the documents)."""
+        for rows in _groups(batches, "bucket"):
+            doc, key, place = _windows(rows)
             asked = np.repeat([len(row["first"]) > 0 for row in rows], [len(row["places"]) // 4 for row in rows])
             first, second = (np.concatenate([np.frombuffer(row[name], kind) for row in rows]) for name, kind in (("first", np.uint64), ("second", np.uint32)))
             later = ~asked
             later[asked] = _in_later_documents(first, second, doc[asked])
             doc, key, place = doc[later], key[later], place[later]
+            home = (mixed(doc.astype(np.uint64) ^ mixed(key.astype(np.uint64))) % np.uint64(buckets)).astype(np.int32)
+            order = np.lexsort((place, key, doc, home))
+            doc, key, place, home = doc[order], key[order], place[order], home[order]
+            edges = np.append(_runs(home), len(home))
+            found = [(home[a], *_by_document(doc[a:b], key[a:b], place[a:b])) for a, b in zip(edges, edges[1:])]
+            if found:
+                yield pa.record_batch([pa.array(x, pa.binary() if i else pa.int32()) for i, x in enumerate(zip(*found))], ["home", *names[3:]])
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _groups(batches, "home"):
+            doc, key, place = _windows(rows)
             order = np.lexsort((place, key, doc))
             doc, key, place = doc[order], key[order], place[order]
-            begins = np.flatnonzero(np.insert((doc[1:] != doc[:-1]) | (key[1:] != key[:-1]), 0, True)[: len(doc)])
-            parts = [part.tobytes() for part in np.split(place, begins[1:])] if len(begins) else []
-            return pa.record_batch([pa.array(doc[begins]), pa.array(key[begins]), pa.array(parts, pa.binary())], ["doc", "text_key", "places"])
-
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["bucket"] != bucket and rows:
-                    yield done()
-                    rows.clear()
-                bucket = row["bucket"]
-                rows.append(row)
-        if rows:
-            yield done()
+            owners = _runs(doc, key)
+            apart = np.insert(np.diff(place) > window_words, 0, True)
+            apart[owners] = True
+            begins = np.flatnonzero(apart)
+            spans = np.column_stack([place[begins], place[np.append(begins[1:], len(place)) - 1] + window_words]).astype(np.int32)
+            parts = np.split(spans, np.searchsorted(begins, owners[1:]))
+            yield pa.record_batch([pa.array(doc[owners]), pa.array(key[owners]), pa.array([x.tobytes() for x in parts], pa.binary())], ["doc", "text_key", "spans"])
 
-    passed = docs.mapInArrow(let_through, "bucket int, first binary, second binary, docs binary, keys binary, counts binary, places binary")
-    return passed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(settled, "doc long, text_key int, places binary")
+    windows_type = "docs binary, keys binary, counts binary, places binary"
+    passed = docs.mapInArrow(let_through, f"bucket int, first binary, second binary, {windows_type}")
+    later = passed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(settled, f"home int, {windows_type}")
+    return later.repartition("home").sortWithinPartitions("home").mapInArrow(joined, "doc long, text_key int, spans binary")
 
 
 def drop_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -199,24 +236,21 @@ def drop_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS) ->
     empty, a NULL doc_id as larger than any other. Rows that repeat a doc_id are the same document: they don't count as earlier.
     """
     texts = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"), F.hash("text").alias("text_key"), F.col("text").cast("string"))
-    places = repeated_windows(texts.drop("doc_id"), window_words).groupBy("doc", "text_key").agg(F.collect_list("places").alias("places"))
+    spans = repeated_spans(texts.drop("doc_id"), window_words)
 
     def shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, parts in zip(batch.column("text"), batch.column("places")):
+            for text, spans in zip(batch.column("text"), batch.column("spans")):
                 words = (text.as_py() or "").encode().split()
-                change = np.zeros(len(words) + 1, np.int32)
-                for part in parts.as_py() or []:
-                    starts = np.frombuffer(part, np.int32)
-                    np.add.at(change, starts, 1)
-                    np.add.at(change, starts + window_words, -1)
-                keep = np.cumsum(change[:-1]) == 0
+                keep = np.ones(len(words), bool)
+                for start, end in np.frombuffer(spans.as_py() or b"", np.int32).reshape(-1, 2):
+                    keep[start:end] = False
                 rows.append((b" ".join(compress(words, keep)).decode(), len(words), len(words) - int(keep.sum())))
             columns = [pa.array(x, kind) for x, kind in zip(zip(*rows) if rows else [()] * 3, (pa.string(), pa.int64(), pa.int64()))]
             yield pa.record_batch([batch.column("doc_id"), *columns], ["doc_id", "text", "n_words", "n_removed"])
 
-    joined = texts.join(places, ["doc", "text_key"], "left").select(F.col("doc_id").cast("long"), "text", "places")
+    joined = texts.join(spans, ["doc", "text_key"], "left").select(F.col("doc_id").cast("long"), "text", "spans")
     return joined.mapInArrow(shortened, "doc_id long, text string, n_words long, n_removed long")
 
 
