@@ -72,7 +72,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, sequence_tokens
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        encode_all = encoder(tokenizer).encode_all
         sequence = TaskContext.get().partitionId() << 33
         docs: dict[int, tuple[int | None, np.ndarray]] = {}
         waiting: list[Piece] = []
@@ -90,8 +90,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, sequence_tokens
             return pa.record_batch([*columns, pa.array(ids, pa.binary())], ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "token_ids"])
 
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = np.append(encode(text.as_py()), np.uint32(end_id))
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode_all(text.as_py() for text in batch.column("text"))):
+                ids = np.append(ids, np.uint32(end_id))
                 docs[seen] = doc_id, ids
                 waiting += [(seen, start, min(sequence_tokens, len(ids) - start)) for start in range(0, len(ids), sequence_tokens)]
                 tokens, seen = tokens + len(ids), seen + 1

@@ -33,11 +33,11 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, path: str) -
     """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, shard, start = encoder(tokenizer).encode, TaskContext.get().partitionId(), 0
+        encode_all, shard, start = encoder(tokenizer).encode_all, TaskContext.get().partitionId(), 0
         for whole in batches:
             for first in range(0, len(whole), BATCH_DOCUMENTS):
                 batch = whole.slice(first, BATCH_DOCUMENTS)
-                ids = [np.append(encode(text.as_py()), np.uint32(end_id)) for text in batch.column("text")]
+                ids = [np.append(tokens, np.uint32(end_id)) for tokens in encode_all(text.as_py() for text in batch.column("text"))]
                 ends = np.cumsum([0, *map(len, ids)])
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids).view(np.int32)))
                 yield pa.record_batch(

@@ -11,6 +11,7 @@ import itertools
 import os
 import re
 from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -23,6 +24,8 @@ WORDS = re.compile(r"[a-zA-ZÀ-ÖØ-öø-ÿ]++(?=[ \n.,]|$)|[^ \n]++")
 OTHER_SPACE = re.compile(r"[^\S \n]")
 #: A worker forgets its pieces beyond either number, which bounds its memory.
 MOST_PIECES, MOST_CHARS = 1 << 20, 1 << 25
+#: Texts are encoded in groups of about so many characters.
+GROUP_CHARS = 1 << 20
 
 
 class Encoder:
@@ -67,26 +70,46 @@ class Encoder:
         self.used += len(ids)
         self.chars += sum(map(len, pieces))
 
-    def encode(self, text: str | None) -> np.ndarray:
-        """Ids of the text as uint32; NULL counts as empty."""
+    def numbered(self, text: str | None) -> np.ndarray | None:
+        """Numbers of the text's pieces, new ones included; None for a text that can't be cut."""
         if not text:
-            return np.zeros(0, np.uint32)
+            return np.zeros(0, np.int64)
         if OTHER_SPACE.search(text):
-            return self.plain(text)
+            return None
         if self.folds and text.isascii() and "<|" not in text:
             text = text.lower()
         pieces = (WORDS if self.folds else PIECES).findall(text)
-        if not pieces:
-            return np.zeros(0, np.uint32)
+        return np.fromiter(map(self.codes.__getitem__, pieces), np.int64, len(pieces))
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """Ids of each text as uint32; NULL counts as empty. New pieces of about GROUP_CHARS of text are encoded in one call."""
+        group, chars = [], 0
+        for text in texts:
+            group.append(text)
+            chars += len(text or "")
+            if chars >= GROUP_CHARS:
+                yield from self._encode_group(group)
+                group, chars = [], 0
+        yield from self._encode_group(group)
+
+    def _encode_group(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         if len(self.codes) > MOST_PIECES or self.chars > MOST_CHARS:
             self.forget()
         known = len(self.codes)
-        codes = np.fromiter(map(self.codes.__getitem__, pieces), np.int64, len(pieces))
+        numbers = [self.numbered(text) for text in texts]
         if new := list(itertools.islice(reversed(self.codes), len(self.codes) - known)):
             self.learn(new[::-1])
-        counts = self.counts[codes]
-        ends = np.cumsum(counts)
-        return self.ids[np.repeat(self.starts[codes] - ends + counts, counts) + np.arange(ends[-1])]
+        for text, codes in zip(texts, numbers):
+            if codes is None:
+                yield self.plain(text)
+                continue
+            counts = self.counts[codes]
+            ends = np.cumsum(counts)
+            yield self.ids[np.repeat(self.starts[codes] - ends + counts, counts) + np.arange(counts.sum())]
+
+    def encode(self, text: str | None) -> np.ndarray:
+        """Ids of one text."""
+        return next(self.encode_all([text]))
 
 
 @functools.cache
