@@ -2,14 +2,15 @@
 
 Text of the kind a vocabulary was made for is cut into few, varied tokens. Noise, tables, shouting or boilerplate
 change the characters per token, the share of tokens that stand for single bytes, and the entropy of the tokens. What is
-usual depends on the language and on the length of a text, so the bands outside which a document is rejected are taken
-from all documents of the same language and length class.
+usual depends on the language and, for the entropy, on the length of a text. The bands outside which a document is
+rejected are fixed, so the verdict on a document doesn't depend on the others in its table.
 """
 
 from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +20,34 @@ from sentencepiece import SentencePieceProcessor
 
 from seatlens.llm.tokens import vocabulary
 from seatlens.llm.words import hashed_words, mixed, shingle_hashes
-from seatlens.session import written
 
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 REPEAT_WORDS = 8
 #: Longer texts are encoded in parts of so many characters.
 PART_CHARS = 100_000
-#: A measure is out of band beyond the quartiles by more than so many times their distance...
-FENCE = 4.0
-#: ... in a language and length class of at least so many documents.
-CLASS_DOCUMENTS = 50
+
+
+class Band(NamedTuple):
+    """What is usual: least characters per token, largest share of byte tokens, and the entropy that long texts reach at least."""
+
+    chars_per_token: float
+    byte_share: float
+    entropy: float
+
+
+#: Bands by language, for the vocabulary piece_bpe_32k. Set from samples of manual pages and program messages (150 to
+#: 40,000 characters) in the languages named. OTHER_BAND also suits scripts that the vocabulary spells in bytes.
+BANDS = {
+    ("da", "de", "en", "es", "fr", "it", "nl", "pt", "sv"): Band(1.5, 0.3, 6.3),
+    ("cs", "fi", "hu", "id", "pl", "ro", "ru", "tr", "uk"): Band(1.3, 0.3, 6.3),
+    ("ja", "ko", "vi"): Band(0.6, 0.3, 4.7),
+}
+OTHER_BAND = Band(0.3, 1.0, 3.2)
+#: Prose of any language has fewer characters per token, and less entropy.
+MOST_CHARS_PER_TOKEN, MOST_ENTROPY = 5.5, 10.5
+#: A text of n tokens needs an entropy of ENTROPY_SLOPE * log2(n) + ENTROPY_START, up to that of its band.
+ENTROPY_SLOPE, ENTROPY_START = 0.6, 0.7
 MEASURES = ("chars_per_token", "byte_share", "token_entropy")
 
 SCHEMA = (
@@ -116,25 +134,27 @@ def fails_repetition(n_words: Column, n_repeat_words: Column) -> Column:
 def judge(measures: DataFrame) -> DataFrame:
     """Adds base_failed, out_of_band (names of the measures that are) and kept to the rows of measure().
 
-    A document is kept if it passes the repetition rules and no vocabulary measure is out of band. NULL languages are one class.
+    A document is kept if it passes the repetition rules and no vocabulary measure is out of the band of its language. Of a
+    code like pt-BR the first part counts; NULL and languages not in BANDS have OTHER_BAND.
     """
-    length_class = F.floor(F.log2(F.greatest("n_tokens", F.lit(1))))
-    failed = fails_repetition(F.col("n_words"), F.col("n_repeat_words"))
-    rows = written(measures.withColumns({"length_class": length_class, "base_failed": failed}), "quality-measures")
-    quartiles = [F.percentile_approx(name, [0.25, 0.75], 1000).alias(f"{name}_band") for name in MEASURES]
-    bands = (
-        rows.where("not base_failed").groupBy(F.col("lang").alias("band_lang"), F.col("length_class").alias("band_class"))
-        .agg(F.count("*").alias("n_class"), *quartiles).where(F.col("n_class") >= CLASS_DOCUMENTS)
-    )
-
-    def outside(name: str) -> Column:
-        low, high = F.col(f"{name}_band")[0], F.col(f"{name}_band")[1]
-        reach = (high - low) * FENCE
-        return F.when((F.col(name) < low - reach) | (F.col(name) > high + reach), F.lit(name))
-
-    joined = rows.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")) & (F.col("length_class") == F.col("band_class")), "left")
-    judged = joined.withColumn("out_of_band", F.array_compact(F.array(*map(outside, MEASURES))))
-    return judged.select(*measures.columns, "base_failed", "out_of_band", (~F.col("base_failed") & (F.size("out_of_band") == 0)).alias("kept"))
+    language = F.lower(F.regexp_extract("lang", "^[A-Za-z]+", 0))
+
+    def limit(name: str) -> Column:
+        value = F.lit(getattr(OTHER_BAND, name))
+        for languages, band in BANDS.items():
+            value = F.when(language.isin(*languages), getattr(band, name)).otherwise(value)
+        return value
+
+    least_entropy = F.least(F.log2("n_tokens") * ENTROPY_SLOPE + ENTROPY_START, limit("entropy"))
+    outside = {
+        "chars_per_token": ~F.col("chars_per_token").between(limit("chars_per_token"), MOST_CHARS_PER_TOKEN),
+        "byte_share": F.col("byte_share") > limit("byte_share"),
+        "token_entropy": ~F.col("token_entropy").between(least_entropy, MOST_ENTROPY),
+    }
+    return measures.withColumns({
+        "base_failed": fails_repetition(F.col("n_words"), F.col("n_repeat_words")),
+        "out_of_band": F.array_compact(F.array(*(F.when(outside[name], F.lit(name)) for name in MEASURES))),
+    }).withColumn("kept", ~F.col("base_failed") & (F.size("out_of_band") == 0))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

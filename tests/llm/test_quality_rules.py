@@ -4,6 +4,15 @@ from corpora import documents, odd_texts, sentences
 from seatlens.llm import quality_rules
 from seatlens.llm.tokens import vocabulary
 
+WORDS = """the of and a river was in to house with morning that people from garden old when bread they had market window before children
+under evening letter found water every street their summer after teacher carried small village because mountain between winter
+through brother table along quiet station where paper over doctor never forest against music about yellow bridge until""".split()
+
+
+def prose(seed):
+    """Made-up text of English words."""
+    return re.sub(r"w(\d+)", lambda m: WORDS[int(m[1])], " ".join(sentences(9, seed, len(WORDS), (5, 9))))
+
 
 def expected(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
@@ -23,8 +32,24 @@ def test_counts_are_those_of_a_plain_count(spark):
 
 
 def test_texts_unlike_their_language_are_out_of_band(spark):
-    texts = [" ".join(sentences(9, i, 60, (5, 9))) for i in range(200)] + ["q%%% z&&& " * 3 + " ".join(f"{i}~{i * i}^" for i in range(30))]
+    texts = [prose(i) for i in range(200)] + ["q%%% z&&& " * 3 + " ".join(f"{i}~{i * i}^" for i in range(30))]
     path = vocabulary("piece_bpe_32k.model")
     rows = {r.doc_id: r for r in quality_rules.judge(quality_rules.measure(documents(spark, texts), path)).collect()}
     assert sum(rows[i].kept for i in range(200)) == 200 and not rows[200].kept
     assert quality_rules.judge(quality_rules.measure(documents(spark, texts).limit(0), path)).count() == 0
+
+
+def test_verdict_is_the_same_in_any_table(spark):
+    """Made-up prose and noise: a lone text, or one among many of its kind, is judged like any other."""
+    good, noise = prose(1), " ".join(f"{i}~{i * i}^" for i in range(90))
+    path = vocabulary("piece_bpe_32k.model")
+    for texts in ([good, noise], [good] + [noise] * 70, [good] * 70 + [noise]):
+        rows = quality_rules.judge(quality_rules.measure(documents(spark, texts), path)).orderBy("doc_id").collect()
+        assert [r.kept for r in rows] == [text == good for text in texts]
+
+
+def test_bands_by_language(spark):
+    """Made-up measures: 0.9 characters per token are usual in Korean and unknown languages, but not in English or Portuguese."""
+    rows = [(lang, 100, 0, 500, 0.9, 0.1, 6.5) for lang in ("en", "PT_br", "ko", "xx", None)] + [(None, 100, 0, 500, 0.9, 0.1, 1.0)]
+    measures = spark.createDataFrame(rows, "lang string, n_words long, n_repeat_words long, n_tokens long, chars_per_token double, byte_share double, token_entropy double")
+    assert [r.out_of_band for r in quality_rules.judge(measures).collect()] == [["chars_per_token"]] * 2 + [[]] * 3 + [["token_entropy"]]
