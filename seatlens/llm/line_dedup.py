@@ -3,7 +3,8 @@
 Every window of a few consecutive lines selects the smallest of its line hashes as a fingerprint. Equal windows select
 equal fingerprints, so a repeated run of at least one window is sure to share one. Only fingerprints that occur
 more than once are followed up: from each, the match is extended to both sides by comparing the windows around it, and
-a window that also begins earlier in the corpus is deleted. A long line counts as a run by itself.
+a window that also begins earlier in the corpus is deleted. A long line counts as a run by itself, and so do one or two
+lines with as many words as a passage has at least.
 """
 
 from __future__ import annotations
@@ -16,12 +17,14 @@ from seatlens.session import written
 
 RUN_LINES = 3
 LONG_LINE_CHARS = 200
+PASSAGE_WORDS = 50
 
 
-def _fingerprints(docs: DataFrame, run_lines: int, long_line_chars: int) -> DataFrame:
+def _fingerprints(docs: DataFrame, run_lines: int, long_line_chars: int, passage_words: int) -> DataFrame:
     """A row for each fingerprint: its hashes and the runs around it (line numbers and two hashes of their content)."""
+    words = lambda text: F.regexp_count(text, F.lit(r"[^ \t\x0B\f\r]+"))
     line = lambda text, i: F.struct(
-        i.alias("i"), F.xxhash64(F.trim(text)).alias("h"), F.hash(F.trim(text)).alias("g"), (F.length(text) >= long_line_chars).alias("long"), (F.trim(text) != "").alias("full")
+        i.alias("i"), F.xxhash64(F.trim(text)).alias("h"), F.hash(F.trim(text)).alias("g"), (F.length(text) >= long_line_chars).alias("long"), (F.trim(text) != "").alias("full"), words(text).alias("words")
     )
     lines = F.filter(F.transform(F.split("text", "\n"), line), lambda x: x["full"])
     content = lambda lines: F.struct(lines["i"].alias("lines"), F.xxhash64(lines["h"]).alias("h"), F.hash(lines["g"]).alias("g"))
@@ -33,16 +36,18 @@ def _fingerprints(docs: DataFrame, run_lines: int, long_line_chars: int) -> Data
         around = lambda at: F.transform(F.sequence(F.greatest(F.lit(1), at - (run_lines - 1)), F.least(at, last)), lambda start: content(run(start)))
         selected = F.array_distinct(F.transform(F.filter(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), lambda start: start <= last), smallest))
         in_runs = F.transform(selected, lambda x: F.struct(x["h"].alias("h"), x["g"].alias("g"), around(x["at"]).alias("runs")))
-        alone = F.transform(F.filter(lines, lambda x: x["long"]), lambda x: F.struct(x["h"].alias("h"), x["g"].alias("g"), F.array(content(F.array(x))).alias("runs")))
-        return F.concat(in_runs, alone)
+        alone = F.transform(F.filter(lines, lambda x: x["long"] | (x["words"] >= passage_words)), lambda x: F.struct(x["h"].alias("h"), x["g"].alias("g"), F.array(content(F.array(x))).alias("runs")))
+        wordy = F.filter(F.sequence(F.lit(1), F.greatest(F.size(lines), F.lit(1))), lambda start: F.get(lines, start - 1)["words"] + F.get(lines, start)["words"] >= passage_words)
+        pairs = F.transform(F.transform(wordy, lambda start: content(F.slice(lines, start, 2))), lambda x: F.struct(x["h"].alias("h"), x["g"].alias("g"), F.array(x).alias("runs")))
+        return F.concat(in_runs, alone, pairs)
 
     marked = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.explode(let(lines, marks)).alias("mark"))
     return marked.select("doc_id", "text_key", "mark.*")
 
 
-def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line_chars: int = LONG_LINE_CHARS) -> DataFrame:
+def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line_chars: int = LONG_LINE_CHARS, passage_words: int = PASSAGE_WORDS) -> DataFrame:
     """Numbers (from 0) of the lines to delete, for each document that has any: doc_id, text_key, repeated."""
-    marks = written(_fingerprints(docs, run_lines, long_line_chars), "line-marks")
+    marks = written(_fingerprints(docs, run_lines, long_line_chars, passage_words), "line-marks")
     shared = marks.groupBy("h", "g").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     runs = marks.join(shared, ["h", "g"]).select("doc_id", "text_key", F.explode("runs").alias("run")).select("doc_id", "text_key", "run.*")
     place = F.struct("doc_id", F.get("lines", F.lit(0)).alias("line"))
@@ -51,16 +56,16 @@ def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line_chars:
     return later.groupBy("doc_id", "text_key").agg(F.array_distinct(F.flatten(F.collect_set("lines"))).alias("repeated"))
 
 
-def drop_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line_chars: int = LONG_LINE_CHARS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line_chars: int = LONG_LINE_CHARS, passage_words: int = PASSAGE_WORDS) -> DataFrame:
     """docs without the lines of runs that appeared before.
 
     docs: doc_id, text and any other columns, which stay as they are. A run is `run_lines` or more consecutive
-    lines, or one line of `long_line_chars` or more characters; lines are compared without blanks at their ends,
-    and blank lines are skipped over and kept. Of equal runs, the one with the smallest doc_id and line stays (a NULL
+    lines, one line of `long_line_chars` or more characters, or one or two consecutive lines that hold `passage_words`
+    or more words together; lines are compared without blanks at their ends, and blank lines are skipped over and kept. Of equal runs, the one with the smallest doc_id and line stays (a NULL
     doc_id comes first). Adds n_lines and n_removed (both 0 for a NULL text, which stays NULL), in place of columns of
     these names. Rows that repeat a doc_id with the same text are one document and are all treated alike.
     """
-    gone = repeated_lines(docs, run_lines, long_line_chars).select(F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key"), F.col("repeated").alias("_repeated"))
+    gone = repeated_lines(docs, run_lines, long_line_chars, passage_words).select(F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key"), F.col("repeated").alias("_repeated"))
     kept = lambda lines: F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_repeated"))
     shorter = let(F.split("text", "\n"), lambda lines: F.array_join(F.transform(kept(lines), lambda i: F.get(lines, i)), "\n"))
     return (

@@ -2,7 +2,7 @@ from corpora import documents, odd_texts, sentences
 from seatlens.llm.line_dedup import drop_repeated_lines
 
 
-def expected(texts, run, long):
+def expected(texts, run, long, words=50):
     """Delete each line of a run that begins earlier too, judged on the whole input."""
     seen, out = set(), []
     for text in texts:
@@ -12,6 +12,7 @@ def expected(texts, run, long):
         lines = text.split("\n")
         full = [i for i, line in enumerate(lines) if line.strip(" ")]
         runs = [full[k : k + run] for k in range(len(full) - run + 1)] + [[i] for i in full if len(lines[i]) >= long]
+        runs += [full[k : k + n] for n in (1, 2) for k in range(len(full) - n + 1) if sum(len(lines[i].split()) for i in full[k : k + n]) >= words]
         gone = set()
         for places in sorted(set(map(tuple, runs))):
             content = tuple(lines[i].strip(" ") for i in places)
@@ -25,12 +26,20 @@ def expected(texts, run, long):
 def test_lines_are_those_of_a_full_search(spark):
     pool = sentences(40, 3, 10, (1, 9))
     texts = odd_texts() + ["\n".join(pool[(i * j) % 40] for j in range(i % 17)) for i in range(60)] + ["\n".join(["a"] * 9), " " + pool[0] + "\n\n" + "\n".join(pool[1:5])]
-    for run, long in ((3, 30), (2, 1000), (1, 1000)):
-        rows = drop_repeated_lines(documents(spark, texts), run, long).orderBy("doc_id").collect()
-        assert [r.text for r in rows] == expected(texts, run, long)
+    for run, long, words in ((3, 30, 50), (2, 1000, 50), (1, 1000, 50), (3, 1000, 12)):
+        rows = drop_repeated_lines(documents(spark, texts), run, long, words).orderBy("doc_id").collect()
+        assert [r.text for r in rows] == expected(texts, run, long, words)
         assert all(r.n_removed == (r.n_lines - len(r.text.split("\n")) if r.text else r.n_removed) for r in rows)
 
 
+def test_short_passages_of_many_words_are_found(spark):
+    """Made-up passages: two lines below 200 characters, and one of short words, between other neighbours."""
+    two, one = "\n".join(" ".join(f"{c}{i:04}" for i in range(26)) for c in "ab"), " ".join("abcdefghij" * 5)
+    texts = [f"first\n{two}\nsecond", f"third\n{two}\nfourth", f"fifth\n{one}", f"{one}\nsixth", two, two.split("\n")[0]]
+    rows = drop_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [texts[0], "third\nfourth", texts[2], "sixth", "", texts[5]]
+
+
 def test_repeated_rows_clashing_columns_and_empty_table(spark):
     docs = documents(spark, ["a\nb\nc", "a\nb\nc", None]).withColumnRenamed("lang", "lines").withColumnRenamed("source", "h")
     rows = drop_repeated_lines(docs.unionAll(docs)).orderBy("doc_id").collect()
