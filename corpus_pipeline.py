@@ -26,9 +26,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of each group that shares 80 % of its five-word shingles."""
-    found = ngram_join.similar_documents(docs, size=5, percent=80)
-    return docs.join(found.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    """The first document of each group that shares 80 % of its five-word shingles.
+
+    Rows with one doc_id and different texts are different documents; of rows with the same doc_id and text, one is left.
+    """
+    found = ngram_join.grouped_documents(docs, size=5, percent=80).where("n_shingles > 0")
+    is_first = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_key") == F.col("component_key"))
+    texts = found.groupBy(F.col("doc_id").alias("found_id"), "text_key").agg(F.bool_and(is_first).alias("is_first"), F.count("*").alias("n_rows"))
+    listed = written(texts.where("not is_first or n_rows > 1"), "near-duplicates")
+    repeated = written(listed.where("is_first"), "repeated-rows")
+    same_text = lambda keys: docs["doc_id"].eqNullSafe(keys["found_id"]) & (F.xxhash64(docs["text"]) == keys["text_key"])
+    once = docs.join(repeated, same_text(repeated), "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(listed, same_text(listed), "left_anti").unionByName(once)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

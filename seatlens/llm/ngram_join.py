@@ -103,7 +103,7 @@ def described_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 ids = [batch.column(name).slice(words.first, words.last - words.first) for name in ("doc", "text_key")]
                 yield pa.record_batch([*ids, *columns], ["doc", "text_key", "n_shingles", "set_id", "prefix"])
 
-    return docs.mapInArrow(described, "doc long, text_key int, n_shingles long, set_id binary, prefix array<long>")
+    return docs.mapInArrow(described, "doc long, text_key long, n_shingles long, set_id binary, prefix array<long>")
 
 
 def similar_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -153,17 +153,18 @@ def group_tasks(sets: DataFrame, percent: int) -> DataFrame:
     return members.withColumnRenamed("block", "member").join(wanted, ["group", "member"]).select("set_id", "doc", "text_key", "task")
 
 
-def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The component of each document among those with similar shingles.
+def grouped_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """The component of each document among those with similar shingles, and the text that comes first in it.
 
     docs: doc_id and text; other columns are ignored. Words are separated by ASCII white space, and A-Z count as a-z. A
     document's set holds its distinct shingles of `size` words; with fewer words, all of them as one. Two
     documents are linked if the shared part of their sets is at least `percent` % of the union. Returns, for each row, doc_id,
-    n_shingles and component_id, the smallest doc_id that links lead to (itself included). Without words a document is
+    text_key (xxhash64 of the text), n_shingles, component_id, the smallest doc_id that links lead to (itself included), and
+    component_key, the smallest text_key that a text of the component has with this doc_id. Without words a document is
     linked with nothing. A NULL doc_id counts only where a component has no other.
     """
     nameless = 2**63 - 1
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(nameless)).alias("doc"), F.hash("text").alias("text_key"), F.col("text").cast("string"))
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(nameless)).alias("doc"), F.xxhash64("text").alias("text_key"), F.col("text").cast("string"))
     rows = written(described_sets(texts, size, percent), "shingle-sets")
     sets = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min(F.struct("doc", "text_key")).alias("first"), F.max("n_shingles").alias("n_shingles"), F.min("prefix").alias("prefix"))
     sets = written(sets.select("set_id", "first.*", "n_shingles", "prefix"), "distinct-sets")
@@ -185,13 +186,20 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     compared = texts.join(tasks, ["doc", "text_key"]).select("set_id", "tasks", "text").mapInArrow(to_sets, f"set_id binary, tasks {task_type}, shingles binary")
     links = compared.select("set_id", "shingles", F.explode("tasks").alias("task")).groupBy("task").applyInArrow(linked, "a binary, b binary")
     roots = connected_components(links).withColumnsRenamed({"node": "set_id"})
-    placed = sets.select("set_id", "doc").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    components = placed.groupBy("root").agg(F.min("doc").alias("component"))
+    placed = sets.select("set_id", "doc", "text_key").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    components = placed.groupBy("root").agg(F.min(F.struct("doc", "text_key")).alias("component"))
     by_set = placed.join(components, "root").select("set_id", "component")
-    found = rows.select("doc", "n_shingles", "set_id").join(by_set, "set_id", "left")
+    found = rows.select("doc", "text_key", "n_shingles", "set_id").join(by_set, "set_id", "left")
     named = lambda doc: F.when(doc != nameless, doc)
-    component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc"))
-    return found.select(named(F.col("doc")).alias("doc_id"), "n_shingles", named(component).alias("component_id"))
+    component = lambda name: F.when(F.col("n_shingles") > 0, F.col("component")[name]).otherwise(F.col(name))
+    return found.select(
+        named(F.col("doc")).alias("doc_id"), "text_key", "n_shingles", named(component("doc")).alias("component_id"), component("text_key").alias("component_key")
+    )
+
+
+def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """doc_id, n_shingles and component_id of grouped_documents()."""
+    return grouped_documents(docs, size, percent).select("doc_id", "n_shingles", "component_id")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

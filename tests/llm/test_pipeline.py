@@ -24,3 +24,13 @@ def test_odd_rows_pass_through(spark, data_root):
     for _, stage in corpus_pipeline.STAGES:
         docs = spark.createDataFrame((left := stage(spark, docs, location)).collect(), left.schema)
     assert docs.select("doc_id").distinct().count() > 5
+
+
+def test_one_document_of_each_group_is_left_whatever_its_id(spark, data_root):
+    """Made-up texts: ids that several texts share, missing ids, and repeated rows."""
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(30)) for name in "abcd")
+    rows = [(1, a), (2, a), (2, b), (None, a), (None, c), (None, c), (3, d), (3, d), (3, d + " end"), (4, ""), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, data_root).collect()]
+    assert len(left) == 6 and {(1, a), (2, b), (None, c), (4, ""), (5, None)} < set(left)
+    assert sum(text in (d, d + " end") for _, text in left) == 1
