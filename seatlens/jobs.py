@@ -9,14 +9,17 @@ checkpoint folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from seatlens.operators import activity, enrich, metrics, quality, recommendations, reports, savings, spend, staging
+from seatlens.operators import activity, cleaning, enrich, metrics, quality, recommendations, reports, savings, spend, staging
 from seatlens.plans.model import SeatModel
 from seatlens.session import fresh_folder, use_utc
-from seatlens.settings import Settings
+from seatlens.settings import Settings, month_before
 from seatlens.sources.csv import export_tables_csv as _export_tables_csv
-from seatlens.sources.raw import load_raw_tables, read_table
+from seatlens.sources.raw import known_before, load_raw_tables, read_table
 
 
 def model_for(
@@ -385,6 +388,27 @@ def price_vs_peers(spark, data_dir, settings=None):
     return savings.price_vs_peers(model_for(spark, data_dir, settings).latest_contracts)
 
 
+def overlapping_apps(spark, data_dir, settings=None):
+    """Pairs of same-category apps whose seats are held by the same people."""
+    m = model_for(spark, data_dir, settings)
+    return savings.overlapping_apps(m.seats, m.apps, m.latest_contracts)
+
+
+def recommendation_changes(spark, data_dir, settings=None, since: dt.datetime | None = None):
+    """Recommendations that are new, resolved or still open since an earlier instant (default: a month before as_of).
+
+    Each state is computed from what was known at its instant.
+    """
+    use_utc(spark)
+    now = settings or Settings()
+    earlier = replace(now, as_of=since or month_before(now.as_of))
+    states = [
+        SeatModel(known_before(load_raw_tables(spark, data_dir), state.as_of_utc), state, fresh_folder(spark, "model")).recommendations
+        for state in (earlier, now)
+    ]
+    return recommendations.recommendation_changes(*states)
+
+
 # --- enrichment ---------------------------------------------------------------------
 
 def department_groups(spark, data_dir, settings=None):
@@ -449,6 +473,12 @@ def check_expression(spark, data_dir, settings=None):
     return quality.monthly_utilization_out_of_range(metrics.monthly_utilization(m.monthly_trend, m.seat_counts))
 
 
+def clean_raw_tables(spark, data_dir, settings=None, out_dir: str | None = None):
+    """Write the raw rows that pass all reference, status and id checks, and those rejected; row counts per table."""
+    use_utc(spark)
+    return cleaning.clean_raw_tables(load_raw_tables(spark, data_dir), out_dir or fresh_folder(spark, "cleaned"), settings)
+
+
 def profile_raw_tables(spark, data_dir, settings=None):
     """Per raw column: row count, NULL count and exact distinct count."""
     return quality.profile_tables(_raw(spark, data_dir))

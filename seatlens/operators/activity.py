@@ -199,6 +199,15 @@ def seats_with_activity(seat_act: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def seats_beside_activity(seats: DataFrame, user_activity: DataFrame) -> DataFrame:
+    """seats_with_activity from written seat_assignments and user_app_activity tables, without the event logs."""
+    activity = user_activity.select(*OAU, "last_activity_at", "activity_status", "inactivity_days")
+    return seats.join(activity, OAU, "left").select(
+        *OAU, "first_assigned_at", "last_assigned_at", "last_activity_at",
+        F.coalesce(F.col("activity_status") == "active", F.lit(False)).alias("is_active"), "inactivity_days",
+    )
+
+
 def app_monthly_activity(logins: DataFrame, usage: DataFrame) -> DataFrame:
     """Per (org, app, UTC month): distinct active users, distinct events, minutes."""
     return _period_activity(distinct_events(logins, usage), month_of(F.col("ts")), "month", with_minutes=True)

@@ -65,6 +65,20 @@ def check_relationship(child: DataFrame, column: str, parent: DataFrame, key: st
     return values.join(keys, "value", "left_anti")
 
 
+def unmatched_references(child: DataFrame, references: list[tuple[str, DataFrame, str]]) -> DataFrame:
+    """check_relationship for several references of one table, given as (column, parent, key): column_name, value, rows.
+
+    The reference columns are stacked, so the child is read once and shrinks to its distinct keys before the anti-join.
+    """
+    columns = [F.struct(F.lit(column).alias("column_name"), F.col(column).cast("string").alias("value")) for column, _, _ in references]
+    values = (
+        child.select(F.inline(F.array(*columns))).where(F.col("value").isNotNull())
+        .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+    )
+    keys = _union([parent.select(F.lit(column).alias("column_name"), F.col(key).cast("string").alias("value")) for column, parent, key in references])
+    return values.join(keys, ["column_name", "value"], "left_anti")
+
+
 def check_expression(df: DataFrame, predicate: Column) -> DataFrame:
     """Rows where the predicate is false (NULL passes)."""
     return df.where(~F.coalesce(predicate, F.lit(True)))
@@ -147,14 +161,18 @@ def raw_unique_report(tables: dict[str, DataFrame]) -> DataFrame:
 def raw_relationship_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Child key values without a parent row, for every declared relationship."""
     return _union([
-        check_relationship(tables[child], col, tables[parent], key).select(
-            F.lit(child).alias("child_table"), F.lit(col).alias("child_column"),
-            F.col("value").cast("string").alias("value"), "rows",
+        unmatched_references(tables[child], references_of(child, tables)).select(
+            F.lit(child).alias("child_table"), F.col("column_name").alias("child_column"), "value", "rows",
         )
-        for child, col, parent, key in RAW_RELATIONSHIPS
+        for child in dict.fromkeys(child for child, _, _, _ in RAW_RELATIONSHIPS)
     ])
 
 
+def references_of(child: str, tables: dict[str, DataFrame]) -> list[tuple[str, DataFrame, str]]:
+    """The declared references of a raw table, as unmatched_references takes them."""
+    return [(column, tables[parent], key) for table, column, parent, key in RAW_RELATIONSHIPS if table == child]
+
+
 def account_status_report(users: DataFrame, settings: Settings) -> DataFrame:
     """Accounts whose status is not one of the accepted states."""
     return check_accepted_values(users, "status", list(settings.account_states)).select(
@@ -471,15 +489,22 @@ def quality_report(relations: dict[str, DataFrame], checks: tuple[Check, ...] =
                 bad = (check_unique(df, c.columns[0]) if c.kind == "unique"
                        else check_unique_combination(df, list(c.columns)))
                 failures = bad.agg(F.count(F.lit(1)).cast("long").alias("failures"))
-            elif c.kind == "relationship":
-                bad = check_relationship(df, c.columns[0], relations[c.parent], c.parent_key)
-                failures = bad.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("failures"))
             else:
                 continue
             parts.append(failures.select(
                 F.lit(relation).alias("relation"), F.lit(_check_label(c)).alias("check_name"),
                 F.lit(", ".join(c.columns)).alias("columns"), "failures",
             ))
+        if references := [c for c in rel_checks if c.kind == "relationship"]:
+            bad = unmatched_references(df, [(c.columns[0], relations[c.parent], c.parent_key) for c in references])
+            sums = [F.coalesce(F.sum(F.when(F.col("column_name") == c.columns[0], F.col("rows"))), F.lit(0)) for c in references]
+            parts.append(bad.agg(*[rows.cast("long").alias(f"_c{i}") for i, rows in enumerate(sums)]).select(F.inline(F.array(*[
+                F.struct(
+                    F.lit(relation).alias("relation"), F.lit(_check_label(c)).alias("check_name"),
+                    F.lit(c.columns[0]).alias("columns"), F.col(f"_c{i}").alias("failures"),
+                )
+                for i, c in enumerate(references)
+            ]))))
     return _union(parts).withColumn(
         "status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail"))
     )

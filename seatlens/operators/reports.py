@@ -541,3 +541,15 @@ SELECT m.org_id, m.app_id, m.month, m.seats_billed,
 FROM monthly m
 """,
 )
+
+
+def tenant_totals(overview: DataFrame, candidates: DataFrame, trend: DataFrame, recommendations: DataFrame) -> DataFrame:
+    """Per tenant in the overview mart: apps, spend and opportunity there, and its rows in the three other marts."""
+    apps = overview.groupBy("org_id").agg(
+        F.max("org_name").alias("org_name"), F.count(F.lit(1)).alias("apps"),
+        *[F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in ("total_spend_12m", "rightsizing_opportunity")],
+    )
+    for name, mart in (("reclaimable_seats", candidates), ("spend_months", trend), ("recommendations", recommendations)):
+        rows = mart.groupBy("org_id").agg(F.count(F.lit(1)).alias(name))
+        apps = apps.join(rows, "org_id", "left").withColumn(name, F.coalesce(name, F.lit(0).cast("long")))
+    return apps

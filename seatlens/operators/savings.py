@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from seatlens.functions import as_utc_timestamp_literal, month_of, safe_divide
 from seatlens.operators import oracle
-from seatlens.operators.activity import SEAT_ASSIGNMENTS_SQL, UTILIZATION_MONTHLY_HISTORY_SQL
+from seatlens.operators.activity import SEAT_ASSIGNMENTS_SQL, USER_APP_ACTIVITY_SQL, UTILIZATION_MONTHLY_HISTORY_SQL
 from seatlens.operators.spend import LATEST_CONTRACTS_SQL, distinct_invoices
 from seatlens.settings import Settings
 
@@ -238,3 +238,64 @@ SELECT org_id, app_id, app_key, currency, price_per_seat, min_seats, count(*) OV
 FROM priced WINDOW product AS (PARTITION BY app_key, currency)
 """,
 )
+
+
+def overlapping_apps(seats: DataFrame, apps: DataFrame, contracts_latest: DataFrame) -> DataFrame:
+    """Pairs of a tenant's apps in one category that the same people hold seats on, with the cost of the double seats.
+
+    seats: one row per seat with is_active. Pairs are read off each person's own short list of apps, so the work grows
+    with the seats and one large tenant is spread over all tasks. double_seat_cost takes the cheaper of both seats; it is
+    NULL when a price is missing or the currencies differ.
+    """
+    categories = apps.where(F.col("category").isNotNull()).select(*OA, "category").distinct()
+    held = (
+        seats.join(categories, OA).groupBy("org_id", "user_id", "category")
+        .agg(F.array_sort(F.collect_set(F.struct("app_id", "is_active"))).alias("held")).where(F.size("held") > 1)
+    )
+    first = held.select("org_id", "category", "held", F.posexplode("held").alias("place", "a"))
+    both = first.select("org_id", "category", "a", F.explode(F.slice("held", F.col("place") + 2, F.size("held"))).alias("b"))
+    pairs = both.groupBy("org_id", F.col("a.app_id").alias("app_a"), F.col("b.app_id").alias("app_b"), "category").agg(
+        F.count(F.lit(1)).alias("shared_users"), F.count_if(F.col("a.is_active") & F.col("b.is_active")).alias("active_on_both"),
+    )
+    terms = seats.groupBy(*OA).agg(F.count(F.lit(1)).alias("seats")).join(contracts_latest.select(*OA, "price_per_seat", "currency"), OA, "left")
+    for side in ("a", "b"):
+        app = terms.select("org_id", F.col("app_id").alias(f"app_{side}"), F.struct("seats", "price_per_seat", "currency").alias(f"_{side}"))
+        pairs = pairs.join(app, ["org_id", f"app_{side}"])
+    comparable = (
+        F.col("_a.price_per_seat").isNotNull() & F.col("_b.price_per_seat").isNotNull() & (F.col("_a.currency") == F.col("_b.currency"))
+    )
+    return pairs.select(
+        "org_id", "app_a", "app_b", "category", "shared_users", "active_on_both",
+        safe_divide(F.col("shared_users"), F.least("_a.seats", "_b.seats")).alias("overlap_rate"),
+        F.when(comparable, F.col("shared_users") * F.least("_a.price_per_seat", "_b.price_per_seat")).alias("double_seat_cost"),
+    )
+
+
+OVERLAPPING_APPS_SQL = oracle.with_ctes(
+    {
+        "activity": USER_APP_ACTIVITY_SQL,
+        "contracts": LATEST_CONTRACTS_SQL,
+        "held": """
+SELECT DISTINCT s.org_id, s.app_id, s.user_id, d.category, coalesce(a.activity_status = 'active', false) AS used
+FROM app_assignments s
+JOIN dir_apps d ON d.org_id = s.org_id AND d.app_id = s.app_id AND d.category IS NOT NULL
+LEFT JOIN activity a ON a.org_id = s.org_id AND a.app_id = s.app_id AND a.user_id = s.user_id""",
+        "sizes": "SELECT org_id, app_id, count(DISTINCT user_id) AS seats FROM app_assignments GROUP BY org_id, app_id",
+    },
+    """
+SELECT x.org_id, x.app_id AS app_a, y.app_id AS app_b, x.category, count(*) AS shared_users,
+       count(*) FILTER (WHERE x.used AND y.used) AS active_on_both,
+       count(*) / min(least(n.seats, m.seats)) AS overlap_rate,
+       CASE WHEN min(c.currency) = min(e.currency) THEN
+            CASE WHEN min(c.price_per_seat) < min(e.price_per_seat) THEN count(*) * min(c.price_per_seat)
+                 WHEN min(c.price_per_seat) >= min(e.price_per_seat) THEN count(*) * min(e.price_per_seat) END
+       END AS double_seat_cost
+FROM held x
+JOIN held y ON y.org_id = x.org_id AND y.user_id = x.user_id AND y.category = x.category AND y.app_id > x.app_id
+JOIN sizes n ON n.org_id = x.org_id AND n.app_id = x.app_id
+JOIN sizes m ON m.org_id = y.org_id AND m.app_id = y.app_id
+LEFT JOIN contracts c ON c.org_id = x.org_id AND c.app_id = x.app_id
+LEFT JOIN contracts e ON e.org_id = y.org_id AND e.app_id = y.app_id
+GROUP BY x.org_id, x.app_id, y.app_id, x.category
+""",
+)

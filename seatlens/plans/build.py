@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from seatlens.operators import quality, recommendations, reports
 from seatlens.plans.model import SeatModel
 from seatlens.settings import Settings
-from seatlens.sources.raw import RawTables
+from seatlens.sources.csv import ingest_directory
+from seatlens.sources.raw import RawTables, from_catalog
 
 
 def _write_and_reload(spark: SparkSession, df: DataFrame, path: str, name: str) -> DataFrame:
@@ -59,7 +60,12 @@ def write_layers(
         for name, df in staged.items():
             df.createOrReplaceTempView(name)
     model = SeatModel.from_staged(staged, settings)
-    intermediates = _write_all(spark, model.intermediates(), os.path.join(folder, "intermediate"), threads)
+    intermediate_dir = os.path.join(folder, "intermediate")
+    first = {name: df for name, df in model.intermediates().items() if name != "int_app_metrics"}
+    intermediates = _write_all(spark, first, intermediate_dir, threads)
+    # The metrics read the seat and activity tables just written, not the event logs.
+    metrics = SeatModel.from_staged(staged, settings, intermediates).app_metrics
+    intermediates.update(_write_all(spark, {"int_app_metrics": metrics}, intermediate_dir, 1))
     model = SeatModel.from_staged(staged, settings, intermediates)
     marts_dir = os.path.join(folder, "marts")
     first = {name: df for name, df in model.marts().items() if name != "mart_recommendations"}
@@ -94,6 +100,21 @@ def build_seat_marts(
     return out
 
 
+def marts_from_exports(
+    spark: SparkSession, folder: str, namespace: str, warehouse_dir: str,
+    settings: Settings | None = None, location: str | None = None,
+) -> DataFrame:
+    """From a folder of CSV exports to written marts; returns each tenant's totals, read from the marts.
+
+    The exports replace the raw tables in ``namespace`` (see ``sources.csv.ingest_directory``, which also takes
+    ``location``). The intermediate tables and the five marts are built from these tables by name and replace earlier
+    ones under ``warehouse_dir``. If an export can't be read, its raw table and all marts stay as they were.
+    """
+    ingest_directory(spark, folder, namespace, location)
+    relations = write_layers(spark, from_catalog(spark, namespace), warehouse_dir, settings, include_staged=False)
+    return reports.tenant_totals(*[relations[name] for name in SeatModel.MARTS[:4]])
+
+
 @dataclass(frozen=True)
 class Dashboard:
     """Every panel of the portfolio dashboard for one filter selection."""

@@ -66,8 +66,11 @@ class SeatModel:
         model = cls(None, settings)
         for name, attr in cls._STAGED_ATTRS.items():
             model.__dict__[attr] = staged[name]
-        for name, df in (intermediates or {}).items():
+        written = intermediates or {}
+        for name, df in written.items():
             model.__dict__[cls._INTERMEDIATE_ATTRS[name]] = df
+        if {"int_app_assignments", "int_user_app_activity"} <= written.keys():
+            model.__dict__["seats"] = activity.seats_beside_activity(model.seat_assignments, model.user_app_activity)
         return model
 
     # staging -------------------------------------------------------------

@@ -65,3 +65,10 @@ def add_months(day: dt.date, months: int) -> dt.date:
     """First-of-month arithmetic on a month start."""
     index = day.year * 12 + (day.month - 1) + months
     return dt.date(index // 12, index % 12 + 1, 1)
+
+
+def month_before(instant: dt.datetime) -> dt.datetime:
+    """The same day and time one calendar month earlier, or that month's last day where it is shorter."""
+    first = add_months(instant.date().replace(day=1), -1)
+    days = (instant.date().replace(day=1) - first).days
+    return instant.replace(year=first.year, month=first.month, day=min(instant.day, days))

@@ -7,10 +7,12 @@ seat grants), two event logs (sign-ins, in-app usage) and two billing tables
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, I, D, B = T.StringType(), T.IntegerType(), T.DoubleType(), T.BooleanType()
@@ -128,6 +130,20 @@ def load_raw_tables(spark: SparkSession, location: str) -> LazyRawTables:
     return LazyRawTables(spark, location)
 
 
+def known_before(raw: RawTables | LazyRawTables, instant: dt.datetime) -> RawTables:
+    """The exports as they were at an earlier instant: seat grants, events and invoices from then on are left out.
+
+    Tenants, accounts, apps and contracts keep no history and are taken as stored.
+    """
+    tables = dict(raw.items())
+    until = F.lit(instant).cast("timestamp")
+    first_later_day = (instant + dt.timedelta(days=1) - dt.timedelta.resolution).date()
+    for name, column in (("app_assignments", "assigned_at"), ("login_events", "login_ts"), ("usage_events", "activity_ts")):
+        tables[name] = tables[name].where(F.col(column) < until)
+    tables["saas_invoices"] = tables["saas_invoices"].where(F.col("invoice_date") < F.lit(first_later_day))
+    return RawTables(**tables)
+
+
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """A table beside the nine exports (plans, exchange rates, status changes), as stored."""
     return spark.read.parquet(f"{location}/{name}.parquet")

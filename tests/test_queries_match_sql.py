@@ -64,6 +64,7 @@ PAIRS = [
     (jobs.departed_seat_cost, savings.DEPARTED_SEAT_COST_SQL),
     (jobs.vendor_spend_in_usd, savings.VENDOR_SPEND_IN_USD_SQL),
     (jobs.price_vs_peers, savings.PRICE_VS_PEERS_SQL),
+    (jobs.overlapping_apps, savings.OVERLAPPING_APPS_SQL),
     (jobs.check_not_null, quality.CHECK_NOT_NULL_SQL),
     (jobs.check_unique, quality.CHECK_UNIQUE_SQL),
     (jobs.check_relationship, quality.CHECK_RELATIONSHIP_SQL),
