@@ -72,7 +72,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, sequence_tokens
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_all = encoder(tokenizer).encode_all
+        encode_column = encoder(tokenizer).encode_column
         sequence = TaskContext.get().partitionId() << 33
         docs: dict[int, tuple[int | None, np.ndarray]] = {}
         waiting: list[Piece] = []
@@ -90,13 +90,15 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, sequence_tokens
             return pa.record_batch([*columns, pa.array(ids, pa.binary())], ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "token_ids"])
 
         for batch in batches:
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode_all(text.as_py() for text in batch.column("text"))):
-                ids = np.append(ids, np.uint32(end_id))
-                docs[seen] = doc_id, ids
-                waiting += [(seen, start, min(sequence_tokens, len(ids) - start)) for start in range(0, len(ids), sequence_tokens)]
-                tokens, seen = tokens + len(ids), seen + 1
-                if tokens >= GROUP_SEQUENCES * sequence_tokens:
-                    yield filled([sequence_tokens] * (tokens // sequence_tokens), waiting)
+            doc_ids = batch.column("doc_id").to_pylist()
+            for first, last, all_ids, edges in encode_column(batch.column("text"), end_id):
+                for doc_id, low, high in zip(doc_ids[first:last], edges, edges[1:]):
+                    ids = all_ids[low:high].copy()
+                    docs[seen] = doc_id, ids
+                    waiting += [(seen, start, min(sequence_tokens, len(ids) - start)) for start in range(0, len(ids), sequence_tokens)]
+                    tokens, seen = tokens + len(ids), seen + 1
+                    if tokens >= GROUP_SEQUENCES * sequence_tokens:
+                        yield filled([sequence_tokens] * (tokens // sequence_tokens), waiting)
         if tokens:
             yield filled([sequence_tokens] * (tokens // sequence_tokens) + powers_of_two(tokens % sequence_tokens), waiting)
 

@@ -21,8 +21,6 @@ from seatlens.llm.tokens import encoder, vocabulary
 from seatlens.session import fresh_folder
 
 SCHEMA = "doc_id long, shard int, shard_start long, n_tokens long, ids array<int>"
-#: Documents that are encoded before they are passed on.
-BATCH_DOCUMENTS = 200
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> None:
@@ -33,18 +31,16 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, path: str) -
     """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_all, shard, start = encoder(tokenizer).encode_all, TaskContext.get().partitionId(), 0
-        for whole in batches:
-            for first in range(0, len(whole), BATCH_DOCUMENTS):
-                batch = whole.slice(first, BATCH_DOCUMENTS)
-                ids = [np.append(tokens, np.uint32(end_id)) for tokens in encode_all(text.as_py() for text in batch.column("text"))]
-                ends = np.cumsum([0, *map(len, ids)])
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids).view(np.int32)))
+        encode_column, shard, start = encoder(tokenizer).encode_column, TaskContext.get().partitionId(), 0
+        for batch in batches:
+            for first, last, ids, edges in encode_column(batch.column("text"), end_id):
+                lists = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids.view(np.int32)))
+                doc_ids = batch.column("doc_id").slice(first, last - first)
                 yield pa.record_batch(
-                    [batch.column("doc_id"), pa.array([shard] * len(ids), pa.int32()), pa.array(start + ends[:-1]), pa.array(np.diff(ends)), lists],
+                    [doc_ids, pa.array([shard] * len(doc_ids), pa.int32()), pa.array(start + edges[:-1]), pa.array(np.diff(edges)), lists],
                     ["doc_id", "shard", "shard_start", "n_tokens", "ids"],
                 )
-                start += int(ends[-1])
+                start += int(edges[-1])
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     rows = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(encoded, SCHEMA)

@@ -88,10 +88,16 @@ def word_bounds(inside: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np
     return np.flatnonzero(begins), np.flatnonzero(ends) + 1
 
 
+def hashed_ranges(text: np.ndarray, begin: np.ndarray, end: np.ndarray, caseless: bool = False) -> np.ndarray:
+    """Hash of each range of bytes. caseless: A-Z count as a-z."""
+    sums = np.zeros(len(text) + 1, np.uint64)
+    np.cumsum((_CASELESS_VALUES if caseless else _BYTE_VALUES)[text] * powers(_BASE, len(text))[: len(text)], out=sums[1:])
+    return mixed((sums[end] - sums[begin]) * powers(_BASE_INVERSE, len(text))[begin])
+
+
 def hashed_words(column: pa.Array, caseless: bool = False) -> Iterator[Words]:
     """Words of a string column, piece by piece. caseless: A-Z count as a-z."""
     data, edges = text_bytes(column)
-    table = _CASELESS_VALUES if caseless else _BYTE_VALUES
     for first, last in pieces(edges):
         low, high = int(edges[first]), int(edges[last])
         text = data[low:high]
@@ -99,9 +105,7 @@ def hashed_words(column: pa.Array, caseless: bool = False) -> Iterator[Words]:
             yield Words(np.zeros(0, np.uint64), np.zeros(0, np.int64), first, last)
             continue
         begin, end = word_bounds(~SPACE[text], edges[first + 1 : last] - low)
-        sums = np.zeros(len(text) + 1, np.uint64)
-        np.cumsum(table[text] * powers(_BASE, len(text))[: len(text)], out=sums[1:])
-        hashes = mixed((sums[end] - sums[begin]) * powers(_BASE_INVERSE, len(text))[begin])
+        hashes = hashed_ranges(text, begin, end, caseless)
         rows = np.searchsorted(edges[first : last + 1], begin + low, "right") - 1 + first
         yield Words(hashes, rows, first, last)
 

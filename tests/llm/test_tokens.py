@@ -13,14 +13,14 @@ from seatlens.llm.tokens import encoder, vocabulary
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 #: Made-up bits of text around which tokenizers cut.
-BITS = ["a", "The", "été", "É", "́", " ", "  ", "\n", "\t", " ", "\x1c", ".", ",", "'s", "'", "1", "²", "_", "<|endoftext|>", "<|", "😀", "字", "Σ", "İ", "don't", "!!", "‍"]
+BITS = ["a", "The", "été", "É", "́", " ", "  ", "\n", "\t", " ", "\x1c", ".", ",", "'s", "'", "1", "²", "_", "<|endoftext|>", "<|", "😀", "字", "Σ", "İ", "don't", "!!", "‍", "\u00a0", "\u2003", "\u3000", "(", "b2", "-", "’", "\r", "\x85"]
 
 
 @pytest.mark.parametrize("name", FILES)
 def test_pieces_give_the_ids_of_the_whole_text(name):
     plain = Tokenizer.from_file(vocabulary(name))
 
-    @settings(max_examples=1500, deadline=None)
+    @settings(max_examples=4000, deadline=None)
     @given(st.lists(st.sampled_from(BITS), max_size=12).map("".join) | st.text(max_size=20))
     def check(text):
         assert encoder(vocabulary(name)).encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
