@@ -130,6 +130,10 @@ class Encoder:
         """Ids of a text without cutting it."""
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
+    def encode_whole(self, text: str) -> np.ndarray:
+        """Ids of a text that can't be cut into pieces."""
+        return self.plain(text)
+
     def encode_pieces(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces, one behind the other, and how many each has."""
         ids = self.plain(self.separator.join(parts))
@@ -184,7 +188,7 @@ class Encoder:
             return ids, ends
         parts = [ids[a:b] for a, b in zip(ends, ends[1:])]
         for row in whole:
-            parts[row] = self.plain(data[edges[row] : edges[row + 1]].tobytes().decode())
+            parts[row] = self.encode_whole(data[edges[row] : edges[row + 1]].tobytes().decode())
         return np.concatenate(parts), np.append(0, np.cumsum([len(part) for part in parts]))
 
     def _numbered(self, data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:

@@ -1,4 +1,6 @@
+import hashlib
 import os
+import random
 import zlib
 
 import numpy as np
@@ -9,6 +11,7 @@ from tokenizers import Tokenizer
 
 from corpora import documents, odd_texts, sentences
 from seatlens.llm import packing, token_files
+from seatlens.llm.byte_pairs import decode_documents, encode_documents, encoded_documents, trie_encoder
 from seatlens.llm.tokens import encoder, vocabulary
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
@@ -16,8 +19,9 @@ FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 BITS = ["a", "The", "été", "É", "́", " ", "  ", "\n", "\t", " ", "\x1c", ".", ",", "'s", "'", "1", "²", "_", "<|endoftext|>", "<|", "😀", "字", "Σ", "İ", "don't", "!!", "‍", "\u00a0", "\u2003", "\u3000", "(", "b2", "-", "’", "\r", "\x85"]
 
 
+@pytest.mark.parametrize("encoder", [encoder, trie_encoder])
 @pytest.mark.parametrize("name", FILES)
-def test_pieces_give_the_ids_of_the_whole_text(name):
+def test_pieces_give_the_ids_of_the_whole_text(name, encoder):
     plain = Tokenizer.from_file(vocabulary(name))
 
     @settings(max_examples=4000, deadline=None)
@@ -74,3 +78,37 @@ def test_token_files_round_trip(spark, tmp_path):
     assert [r.ids_crc32 for r in sums] == [zlib.crc32(np.array(x, "<u4").tobytes()) for x in ids]
     token_files.write_token_files(documents(spark, rows).limit(0), path, 2, folder + "-none")
     assert token_files.read_token_files(spark, folder + "-none").count() == 0
+
+
+@pytest.mark.parametrize("name", FILES)
+def test_every_token_and_made_up_words_are_merged_alike(name):
+    """The tokens themselves, and words put together from letters that often merge, runs of one letter included."""
+    plain, rng = Tokenizer.from_file(vocabulary(name)), random.Random(3)
+    words = [text.replace("</w>", "") for text in plain.get_vocab() if text.replace("</w>", "").isascii() and text.isalpha()]
+    words += ["".join(rng.choices("aabeeinorstth", k=rng.randint(1, 25))) for _ in range(20_000)] + ["a" * n for n in range(1, 60)]
+    ids, lengths = trie_encoder(vocabulary(name)).encode_pieces(words)
+    found = np.split(ids, np.cumsum(lengths)[:-1])
+    expected = plain.encode_batch(words, add_special_tokens=False)
+    assert [word for word, row, whole in zip(words, found, expected) if row.tolist() != whole.ids] == []
+
+
+@pytest.mark.parametrize("name", FILES)
+def test_encoding_and_decoding(spark, name):
+    path, rows = vocabulary(name), texts() + ["<|startoftext|> a<|endoftext|>", "x"]
+    plain = Tokenizer.from_file(path)
+    docs = documents(spark, rows)
+    found = {row.doc_id: row for row in decode_documents(encode_documents(docs.unionAll(docs), path), path).collect()}
+    for number, text in enumerate(rows):
+        ids = plain.encode(text or "", add_special_tokens=False).ids
+        assert (found[number].ids, found[number].text) == (ids, plain.decode(ids, skip_special_tokens=False))
+    assert encode_documents(docs.limit(0), path).count() == 0
+
+
+def test_digests_of_encoded_documents(spark, tmp_path):
+    rows = ["Made up text, twice.", None, ""]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    plain = Tokenizer.from_file(vocabulary(FILES[1]))
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    for row in encoded_documents(spark, str(tmp_path)).collect():
+        ids = plain.encode(rows[row.doc_id] or "", add_special_tokens=False).ids
+        assert tuple(row)[1:] == (len(ids), digest(" ".join(map(str, ids))), digest(plain.decode(ids, skip_special_tokens=False)))
