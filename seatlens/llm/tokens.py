@@ -119,6 +119,8 @@ class Encoder:
     separator: a special token of the vocabulary; it parts pieces that are encoded in one call.
     """
 
+    kinds = KINDS
+
     def __init__(self, path: str, separator: str = "<|endoftext|>"):
         self.tokenizer = Tokenizer.from_file(path)
         self.separator, self.separator_id = separator, self.tokenizer.token_to_id(separator)
@@ -158,17 +160,18 @@ class Encoder:
         """Ids of a column of texts, some rows at a time; NULL counts as empty. end_id follows each text."""
         data, edges = text_bytes(texts)
         for first, last in pieces(edges):
-            ids, ends = self._encode(data[edges[first] : edges[last]], edges[first : last + 1] - edges[first])
+            ids, ends = self.encode_rows(data[edges[first] : edges[last]], edges[first : last + 1] - edges[first])
             if end_id is not None:
                 ids, ends = np.insert(ids, ends[1:], end_id), ends + np.arange(len(ends))
             yield Encoded(first, last, ids, ends)
 
-    def _encode(self, data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def encode_rows(self, data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the texts that lie between the edges, and where each text's ids begin, with the end appended."""
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(edges), np.int64)
         if self.numbers.count > MOST_PIECES or self.known.ends[self.known.count] > MOST_IDS:
             self.numbers, self.known = Numbers(), Lists()
-        kinds = KINDS[data]
+        kinds = self.kinds[data]
         begins = np.append(True, self.starts(kinds))
         begins[edges[:-1][edges[:-1] < len(data)]] = True
         begin = np.flatnonzero(begins)

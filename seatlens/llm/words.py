@@ -88,11 +88,16 @@ def word_bounds(inside: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np
     return np.flatnonzero(begins), np.flatnonzero(ends) + 1
 
 
+def range_hashes(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of each range of 64-bit values."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers(_BASE, len(values))[: len(values)], out=sums[1:])
+    return mixed((sums[end] - sums[begin]) * powers(_BASE_INVERSE, len(values) + 1)[begin])
+
+
 def hashed_ranges(text: np.ndarray, begin: np.ndarray, end: np.ndarray, caseless: bool = False) -> np.ndarray:
     """Hash of each range of bytes. caseless: A-Z count as a-z."""
-    sums = np.zeros(len(text) + 1, np.uint64)
-    np.cumsum((_CASELESS_VALUES if caseless else _BYTE_VALUES)[text] * powers(_BASE, len(text))[: len(text)], out=sums[1:])
-    return mixed((sums[end] - sums[begin]) * powers(_BASE_INVERSE, len(text))[begin])
+    return range_hashes((_CASELESS_VALUES if caseless else _BYTE_VALUES)[text], begin, end)
 
 
 def hashed_words(column: pa.Array, caseless: bool = False) -> Iterator[Words]:
