@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from seatlens.llm.tokens import MOST_PIECES, OTHER, SPACE, Encoder, Lists, Numbers, vocabulary
+from seatlens.llm.tokens import GROUP_BYTES, OTHER, SPACE, Encoder, Lists, Numbers, vocabulary
 from seatlens.llm.words import mixed, pieces, range_hashes, text_bytes
 from seatlens.session import written
 
 #: A pair of tokens is one number: the first id times this plus the second.
 PAIR = 1 << 21
+#: A worker forgets its windows beyond this number, which bounds its memory.
+MOST_WINDOWS = 1 << 18
 #: Links of documents that are turned round together.
 BLOCK_LINKS = 1 << 21
 
@@ -156,7 +158,7 @@ class Aligner:
 
     def _numbered(self, ids: list[np.ndarray], cuts: list[np.ndarray]) -> np.ndarray:
         """Numbers of the windows between the cuts; those that are new are aligned."""
-        if self.windows.count > MOST_PIECES:
+        if self.windows.count > MOST_WINDOWS:
             self.forget()
         first, second = [range_hashes(mixed(row.astype(np.uint64) + np.uint64(1)), cut[:-1], cut[1:]) for row, cut in zip(ids, cuts)]
         keys = mixed(first + mixed(second))
@@ -194,10 +196,10 @@ def align_documents(docs: DataFrame, tokenizer: str, model: str) -> DataFrame:
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").fill_null("")
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(" ", texts, ""))
-            data, edges = text_bytes(texts.cast(pa.large_string()))
-            for first, last in pieces(edges):
-                found = aligner(tokenizer, model).align(data[edges[first] : edges[last]], edges[first : last + 1] - edges[first])
+            for first, last in pieces(text_bytes(texts)[1], GROUP_BYTES):
+                part = texts.slice(first, last - first)
+                data, edges = text_bytes(pc.if_else(pc.equal(part, ""), part, pc.binary_join_element_wise(" ", part, "")))
+                found = aligner(tokenizer, model).align(data[edges[0] : edges[-1]], edges - edges[0])
                 letters, ends = found["groups"]
                 pairs, pair_edges = (found["pairs"][0], pa.array(found["pairs"][1], pa.int32()))
                 groups = pa.LargeStringArray.from_buffers(last - first, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(letters))

@@ -19,7 +19,9 @@ from tokenizers import Tokenizer
 from seatlens.llm.words import hashed_ranges, pieces, text_bytes
 
 #: A worker forgets its pieces beyond this number of them or of ids, which bounds its memory.
-MOST_PIECES, MOST_IDS = 1 << 20, 1 << 23
+MOST_PIECES, MOST_IDS = 1 << 19, 1 << 22
+#: Texts are encoded in groups of about so many bytes.
+GROUP_BYTES = 1 << 18
 
 #: Kinds of bytes. Between two of LETTER, DIGIT and MARK a word ends; apostrophes and other letters can go on with it.
 OTHER, SPACE, LETTER, DIGIT, MARK = range(5)
@@ -66,10 +68,10 @@ class Numbers:
         """Number new, distinct keys."""
         values = np.arange(self.count, self.count + len(keys), dtype=np.int32)
         self.count += len(keys)
-        if 2 * self.count > len(self.keys):
+        if 3 * self.count > 2 * len(self.keys):
             full = self.keys != 0
             keys, values = np.append(self.keys[full], keys), np.append(self.values[full], values)
-            size = 1 << (4 * self.count).bit_length()
+            size = 1 << (2 * self.count - 1).bit_length()
             self.keys, self.values = np.zeros(size, np.uint64), np.zeros(size, np.int32)
         slots, todo = self._slots(keys), np.arange(len(keys))
         while len(todo):
@@ -159,7 +161,7 @@ class Encoder:
     def encode_column(self, texts: pa.Array, end_id: int | None = None) -> Iterator[Encoded]:
         """Ids of a column of texts, some rows at a time; NULL counts as empty. end_id follows each text."""
         data, edges = text_bytes(texts)
-        for first, last in pieces(edges):
+        for first, last in pieces(edges, GROUP_BYTES):
             ids, ends = self.encode_rows(data[edges[first] : edges[last]], edges[first : last + 1] - edges[first])
             if end_id is not None:
                 ids, ends = np.insert(ids, ends[1:], end_id), ends + np.arange(len(ends))

@@ -68,11 +68,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8), edges.astype(np.int64)
 
 
-def pieces(edges: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Row ranges of about PIECE_BYTES each."""
+def pieces(edges: np.ndarray, size: int = PIECE_BYTES) -> Iterator[tuple[int, int]]:
+    """Row ranges of about `size` bytes each."""
     row = 0
     while row < len(edges) - 1:
-        after = max(row + 1, int(np.searchsorted(edges, edges[row] + PIECE_BYTES, "right")) - 1)
+        after = max(row + 1, int(np.searchsorted(edges, edges[row] + size, "right")) - 1)
         yield row, after
         row = after
 
