@@ -34,7 +34,9 @@ def _fingerprints(docs: DataFrame, run_lines: int, long_line_chars: int, passage
         run = lambda start: F.slice(lines, start, run_lines)
         smallest = lambda start: F.array_min(F.transform(run(start), lambda x, i: F.struct(x["h"].alias("h"), x["g"].alias("g"), (i + start).alias("at"))))
         around = lambda at: F.transform(F.sequence(F.greatest(F.lit(1), at - (run_lines - 1)), F.least(at, last)), lambda start: content(run(start)))
-        selected = F.array_distinct(F.transform(F.filter(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), lambda start: start <= last), smallest))
+        minima = F.transform(F.filter(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), lambda start: start <= last), smallest)
+        # Windows with the same smallest line follow each other.
+        selected = let(minima, lambda all: F.filter(all, lambda x, i: (i == 0) | (F.get(all, i - 1)["at"] != x["at"])))
         in_runs = F.transform(selected, lambda x: F.struct(x["h"].alias("h"), x["g"].alias("g"), around(x["at"]).alias("runs")))
         alone = F.transform(F.filter(lines, lambda x: x["long"] | (x["words"] >= passage_words)), lambda x: F.struct(x["h"].alias("h"), x["g"].alias("g"), F.array(content(F.array(x))).alias("runs")))
         wordy = F.filter(F.sequence(F.lit(1), F.greatest(F.size(lines), F.lit(1))), lambda start: F.get(lines, start - 1)["words"] + F.get(lines, start)["words"] >= passage_words)
@@ -50,7 +52,7 @@ def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line_chars:
     marks = written(_fingerprints(docs, run_lines, long_line_chars, passage_words), "line-marks")
     shared = marks.groupBy("h", "g").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     runs = marks.join(shared, ["h", "g"]).select("doc_id", "text_key", F.explode("runs").alias("run")).select("doc_id", "text_key", "run.*")
-    place = F.struct("doc_id", F.get("lines", F.lit(0)).alias("line"))
+    place = F.struct("doc_id", "text_key", F.get("lines", F.lit(0)).alias("line"))
     first = runs.groupBy("h", "g").agg(F.min(place).alias("first"))
     later = runs.join(first, ["h", "g"]).where(place > F.col("first"))
     return later.groupBy("doc_id", "text_key").agg(F.array_distinct(F.flatten(F.collect_set("lines"))).alias("repeated"))
@@ -62,7 +64,7 @@ def drop_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line_c
     docs: doc_id, text and any other columns, which stay as they are. A run is `run_lines` or more consecutive
     lines, one line of `long_line_chars` or more characters, or one or two consecutive lines that hold `passage_words`
     or more words together; lines are compared without blanks at their ends, and blank lines are skipped over and kept. Of equal runs, the one with the smallest doc_id and line stays (a NULL
-    doc_id comes first). Adds n_lines and n_removed (both 0 for a NULL text, which stays NULL), in place of columns of
+    doc_id comes first; of different texts with one doc_id, one is picked by a hash). Adds n_lines and n_removed (both 0 for a NULL text, which stays NULL), in place of columns of
     these names. Rows that repeat a doc_id with the same text are one document and are all treated alike.
     """
     gone = repeated_lines(docs, run_lines, long_line_chars, passage_words).select(F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key"), F.col("repeated").alias("_repeated"))

@@ -33,8 +33,9 @@ SENSITIVE = {
 SENSITIVE_NAME = re.compile("|".join(name.replace("_", "[_-]?") for name in SENSITIVE), re.I | re.A)
 #: Values that stand in for a secret.
 PLACEHOLDER = re.compile(r"(?i)change_?me|example|placeholder|your[_-]|<.*>|\$\{|\{\{|x{4,}|\*{3,}|(none|null|true|false|todo)$")
-_VALUE = r"""(?:"[^"\n]*"|'[^'\n]*'|[A-Za-z0-9_./-][A-Za-z0-9_.+/=-]*)"""
-ASSIGNMENT = re.compile(rf"""([A-Za-z_][\w.-]*)["']?[ \t]*(?::=|=>|[:=])[ \t]*({_VALUE}(?:[ \t]*\+[ \t]*{_VALUE})*)""", re.A)
+_VALUE = r"""(?:"(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+'|[A-Za-z0-9_./-][A-Za-z0-9_.+/=-]*)"""
+#: A name is read from its beginning only and never given back, so a long text without breaks is passed once.
+ASSIGNMENT = re.compile(rf"""(?<![\w.-])[0-9.-]*+([A-Za-z_][\w.-]*+)["']?[ \t]*(?::=|=>|[:=])[ \t]*({_VALUE}(?:[ \t]*\+[ \t]*{_VALUE})*)""", re.A)
 VALUE = re.compile(_VALUE)
 #: A literal is reported from this score on, which is 0 to 1.
 LEAST_SCORE = 0.5

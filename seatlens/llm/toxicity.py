@@ -22,7 +22,9 @@ from seatlens.llm.words import pieces, text_bytes, word_bounds
 #: The lexicon and the weights are learned from at most so many labelled documents.
 LABELLED_DOCUMENTS = 10_000
 STEM_CHARS = (4, 10)
-MOST_STEMS = 300
+#: Size of the model: the lexicon has at most so many stems, those with the most evidence.
+MOST_STEMS = 1000
+COPY_WORDS = 8
 #: Evidence (half the likelihood-ratio statistic) that a stem must have, given the number of stems tried.
 EVIDENCE = 14.0
 LEAST_TOXIC_SHARE = 0.8
@@ -140,10 +142,14 @@ def with_matches(docs: DataFrame, stems: list[str], *keep: str) -> DataFrame:
 
 
 def learn_stems(labelled: DataFrame) -> list[str]:
-    """Beginnings of words that speak for toxic = 1. Near copies of a document, told by their smallest word hash, count once."""
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
-    texts = labelled.select("toxic", words.alias("words")).withColumn("signature", F.array_min(F.transform("words", lambda w: F.xxhash64(w))))
-    texts = texts.dropDuplicates(["signature"])
+    """Beginnings of words that speak for toxic = 1.
+
+    Near copies of a document count once: texts with one label whose COPY_WORDS smallest word hashes are the same.
+    """
+    words = F.filter(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")), lambda word: word != "")
+    signature = F.slice(F.array_sort(F.transform("words", lambda word: F.xxhash64(word))), 1, COPY_WORDS)
+    texts = labelled.where("text is not null").select("toxic", words.alias("words"))
+    texts = texts.groupBy("toxic", signature.alias("signature")).agg(F.min("words").alias("words"))
     stems = F.array_distinct(F.flatten(F.transform("words", lambda word: F.transform(
         F.filter(F.sequence(F.lit(STEM_CHARS[0]), F.lit(STEM_CHARS[1])), lambda n: n <= F.length(word)), lambda n: F.substring(word, F.lit(1), n)
     ))))
@@ -153,15 +159,15 @@ def learn_stems(labelled: DataFrame) -> list[str]:
     uses = texts.select("toxic", F.explode(stems).alias("stem")).groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
     share, rate = F.col("toxic") / F.col("n"), totals.toxic / totals.n
     surprise = F.col("toxic") * F.log(share / rate) + F.when(share < 1, (F.col("n") - F.col("toxic")) * F.log((1 - share) / (1 - rate))).otherwise(0)
-    best = uses.where((share >= LEAST_TOXIC_SHARE) & (surprise >= EVIDENCE)).orderBy(surprise.desc(), "stem").limit(MOST_STEMS).collect()
-    toxic = {row.stem: row.toxic for row in best}
+    best = uses.where((share >= LEAST_TOXIC_SHARE) & (surprise >= EVIDENCE)).select("stem", "toxic", surprise.alias("surprise")).collect()
+    toxic, surprises = {row.stem: row.toxic for row in best}, {row.stem: row.surprise for row in best}
     chosen: dict[str, int] = {}
-    for stem in sorted(toxic, key=len):  # the longest beginning that still covers nearly all uses
+    for stem in sorted(toxic, key=lambda stem: (len(stem), stem)):  # the longest beginning that still covers nearly all uses
         shorter = next((known for known in chosen if stem.startswith(known)), None)
         if shorter is None or toxic[stem] >= 0.9 * chosen[shorter]:
             chosen.pop(shorter, None)
             chosen[stem] = toxic[stem]
-    return sorted(chosen)
+    return sorted(sorted(chosen, key=lambda stem: (-surprises[stem], stem))[:MOST_STEMS])
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -196,15 +202,15 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The rows of docs, with all their columns, whose text scores below one half. Nothing is shuffled."""
+    """The rows of docs, with all their columns, whose text scores below one half. Only the texts go through Python."""
     table, near, reach = automaton(list(model.stems))
 
-    def passed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = np.log1p(count_matches(batch.column("text"), table, near, reach))
-            yield batch.filter(pa.array(model.bias + counts @ np.array(model.weights) < 0))
+    def passes(texts: pa.Array) -> pa.Array:
+        counts = np.log1p(count_matches(texts, table, near, reach))
+        return pa.array(model.bias + counts @ np.array(model.weights) < 0)
 
-    return docs.mapInArrow(passed, docs.schema)
+    passes.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    return docs.where(F.arrow_udf(passes, "boolean")("text"))
 
 
 def is_held_out(doc_id: Column) -> Column:

@@ -1,3 +1,5 @@
+import time
+
 from corpora import documents, odd_texts, sentences
 from seatlens.llm.line_dedup import drop_repeated_lines
 
@@ -45,3 +47,19 @@ def test_repeated_rows_clashing_columns_and_empty_table(spark):
     rows = drop_repeated_lines(docs.unionAll(docs)).orderBy("doc_id").collect()
     assert [r.text for r in rows] == ["a\nb\nc"] * 2 + [""] * 2 + [None] * 2
     assert drop_repeated_lines(docs.limit(0)).collect() == []
+
+
+def test_different_texts_with_one_id_leave_one_copy(spark):
+    """Also where the id is missing, and where the passage begins at the same line in both."""
+    passage = "one line\nand another\nand a third"
+    for doc_id in (7, None):
+        docs = spark.createDataFrame([(doc_id, f"{passage}\nfirst"), (doc_id, f"{passage}\nsecond")], "doc_id long, text string")
+        texts = [row.text for row in drop_repeated_lines(docs).collect()]
+        assert sum(passage in text for text in texts) == 1 and sum(text in ("first", "second") for text in texts) == 1
+
+
+def test_many_lines_take_little_time(spark):
+    docs = documents(spark, ["\n".join(f"line {i % 90_000}" for i in range(100_000))])
+    begin = time.time()
+    (row,) = drop_repeated_lines(docs).collect()
+    assert row.n_removed == 10_000 and time.time() - begin < 60
