@@ -2,20 +2,56 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatlens.session import written
 
+#: Nodes that a task holds before it passes their stars on.
+HELD_NODES = 1 << 18
+
+
+def as_stars(edges: DataFrame) -> DataFrame:
+    """The same components from fewer edges: each task hangs its nodes from the smallest one that its own edges lead to."""
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        above: dict = {}
+
+        def top(node):
+            while (higher := above.setdefault(node, node)) != node:
+                above[node] = node = above[higher]
+            return node
+
+        def stars() -> pa.RecordBatch:
+            pairs = [(node, top(node)) for node in list(above)]
+            columns = zip(*[pair for pair in pairs if pair[0] != pair[1]])
+            return pa.record_batch([pa.array(column, kind) for column, kind in zip(columns, kinds)], ["a", "b"])
+
+        for batch in batches:
+            kinds = [column.type for column in batch.columns]
+            for a, b in zip(*[column.to_pylist() for column in batch.columns]):
+                a, b = top(a), top(b)
+                above[max(a, b)] = min(a, b)
+            if len(above) > HELD_NODES:
+                yield stars()
+                above.clear()
+        if above:
+            yield stars()
+
+    return edges.select("a", "b").mapInArrow(joined, edges.select("a", "b").schema)
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node of edges (columns a and b, of one sortable type); root is the component's smallest node.
 
     Alternating large-star and small-star steps: each joins the neighbours of a node to their smallest one, until
-    every node hangs from its root. The number of rounds grows with the logarithm of the longest path. Each round is
-    written to the shared folder, so a lost executor repeats part of one round.
+    every node hangs from its root. Each task first joins up the edges it has, so few rounds are left for what lies
+    in several tasks. Each round is written to the shared folder, so a lost executor repeats part of one round.
     """
-    edges = written(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
+    edges = written(as_stars(edges.where("a <> b")), "edges")
     state = None
     while True:
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -26,8 +62,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         below = large.join(least, "a")
         small = below.select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b").unionAll(least.select("a", F.col("least").alias("b")))
-        edges = written(small.distinct(), "edges")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        edges = written(as_stars(small.distinct()), "edges")
+        now = edges.agg(F.count_distinct("a", "b"), F.sum_distinct(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state or not now[0]:
+            edges = edges.distinct()
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionAll(edges.select("b", "b").distinct())
         state = now
