@@ -4,10 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """body(value) with value computed once for each row, however often body uses it, inside lambdas too."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Let texts pass to Python workers in batches of at most 16 MB.
+
+    Several copies of a batch exist at once on both sides, so with Spark's default of 64 MB two tasks of long texts take
+    hundreds of megabytes beside the heap. A value that the session sets itself stays.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(key) == "67108864b":
+        spark.conf.set(key, "16m")

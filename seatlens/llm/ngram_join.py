@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seatlens.llm.columns import small_batches
 from seatlens.llm.components import connected_components
 from seatlens.llm.words import Words, hashed_words, mixed, shingle_hashes
 from seatlens.session import written
@@ -163,6 +164,7 @@ def grouped_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     component_key, the smallest text_key that a text of the component has with this doc_id. Without words a document is
     linked with nothing. A NULL doc_id counts only where a component has no other.
     """
+    small_batches(docs.sparkSession)
     nameless = 2**63 - 1
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(nameless)).alias("doc"), F.xxhash64("text").alias("text_key"), F.col("text").cast("string"))
     rows = written(described_sets(texts, size, percent), "shingle-sets")

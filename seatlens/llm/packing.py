@@ -16,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatlens.llm.columns import small_batches
 from seatlens.llm.tokens import encoder, vocabulary
 
 SEQUENCE_TOKENS = 2048
@@ -102,6 +103,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, sequence_tokens
         if tokens:
             yield filled([sequence_tokens] * (tokens // sequence_tokens) + powers_of_two(tokens % sequence_tokens), waiting)
 
+    small_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(pack, SCHEMA)
 
 

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatlens.llm.columns import small_batches
 from seatlens.llm.words import pieces, text_bytes, word_bounds
 
 #: The lexicon and the weights are learned from at most so many labelled documents.
@@ -32,6 +33,8 @@ LEAST_TOXIC_SHARE = 0.8
 FUZZY_BYTES = 5
 #: Bytes on either side of a match in which quotation marks make it a quotation.
 CONTEXT_BYTES = 60
+#: Texts are searched in groups of about so many bytes.
+GROUP_BYTES = 1 << 18
 FEATURES = ("n_exact", "n_exact_quoted", "n_near", "n_near_quoted")
 
 _LETTER = np.zeros(256, bool)
@@ -95,7 +98,7 @@ def count_matches(column: pa.Array, table: np.ndarray, near: np.ndarray, reach:
     """FEATURES of each text."""
     data, edges = text_bytes(column)
     counts = np.zeros((len(column), len(FEATURES)), np.int64)
-    for first, last in pieces(edges):
+    for first, last in pieces(edges, GROUP_BYTES):
         low = int(edges[first])
         text = _LOWER[data[low : int(edges[last])]]
         begin, end = word_bounds(_LETTER[text], edges[first + 1 : last] - low)
@@ -203,6 +206,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows of docs, with all their columns, whose text scores below one half. Only the texts go through Python."""
+    small_batches(docs.sparkSession)
     table, near, reach = automaton(list(model.stems))
 
     def passes(texts: pa.Array) -> pa.Array:
