@@ -60,7 +60,7 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
         for batch in batches:
             for words in hashed_words(batch.column("text"), caseless=True):
                 cells = (shingle_sets(words, size)[1] & np.uint64(CELLS - 1)).astype(np.int64)
-                counts += np.bincount(cells, minlength=CELLS).astype(np.uint32)
+                np.add.at(counts, cells, np.uint32(1))
                 held += len(cells)
             if held >= HELD_SHINGLES:
                 yield sent()

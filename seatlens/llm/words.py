@@ -16,7 +16,7 @@ import pyarrow as pa
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 #: A column is hashed in pieces of about so many bytes (a longer text is one piece), which bounds the memory.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 
 _RANDOM = np.random.Generator(np.random.PCG64(20240229))
 _BYTE_VALUES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
