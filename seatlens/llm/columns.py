@@ -14,11 +14,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def small_batches(spark: SparkSession) -> None:
-    """Let texts pass to Python workers in batches of at most 8 MB.
+    """Let texts pass to Python workers in batches of at most 2 MB.
 
     Several copies of a batch exist at once on both sides, so with Spark's default of 64 MB two tasks of long texts take
     hundreds of megabytes beside the heap. A value that the session sets itself stays.
     """
     key = "spark.sql.execution.arrow.maxBytesPerBatch"
     if spark.conf.get(key) == "67108864b":
-        spark.conf.set(key, "8m")
+        spark.conf.set(key, "2m")

@@ -22,6 +22,8 @@ from seatlens.llm.words import hashed_ranges, pieces, text_bytes
 MOST_PIECES, MOST_IDS = 1 << 19, 1 << 22
 #: Texts are encoded in groups of about so many bytes.
 GROUP_BYTES = 1 << 18
+#: New pieces are encoded so many at a time: the tokenizer holds a few hundred bytes for each until it is done.
+NEW_PIECES = 1 << 12
 
 #: Kinds of bytes. Between two of LETTER, DIGIT and MARK a word ends; apostrophes and other letters can go on with it.
 OTHER, SPACE, LETTER, DIGIT, MARK = range(5)
@@ -202,8 +204,9 @@ class Encoder:
         found = self.numbers.find(keys)
         if len(missing := np.flatnonzero(found < 0)):
             new, shown = np.unique(keys[missing], return_index=True)
-            places = missing[shown]
-            self.known.extend(*self.encode_pieces([data[a:b].tobytes().decode() for a, b in zip(begin[places], end[places])]))
+            for start in range(0, len(new), NEW_PIECES):
+                places = missing[shown[start : start + NEW_PIECES]]
+                self.known.extend(*self.encode_pieces([data[a:b].tobytes().decode() for a, b in zip(begin[places], end[places])]))
             self.numbers.add(new)
             found[missing] = self.numbers.find(keys[missing])
         return found
