@@ -1,7 +1,8 @@
 """Documents whose sets of word shingles are alike, joined exactly by T-occurrence search.
 
-Two sets can be alike only if they share one of the rarest shingles of each (the prefix filter). Sets that share one, in
-order of size, form candidate groups, most of them tiny. Within a group, an inverted index lists the sets that hold each
+A set is cut into more parts than two similar sets can have differences, so such sets agree in a whole part. Sets that do
+form candidate groups, most of them tiny. Large ones are cut again in other ways, which parts sets that agreed by chance.
+Within a group, an inverted index lists the sets that hold each
 shingle. A similar set must occur in at least T of a query's lists; DivideSkip merges only the short lists, where few sets
 reach what T leaves for them, and looks these up in the long lists by binary search. Large groups are cut by size into blocks, and pairs
 of blocks are searched by separate tasks. Equal sets are joined beforehand, and once two sets are linked by a chain of
@@ -18,15 +19,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seatlens.llm.columns import small_batches
+from seatlens.llm.columns import small_batches, with_possible_match
 from seatlens.llm.components import connected_components
 from seatlens.llm.words import Words, hashed_words, mixed, shingle_hashes
 from seatlens.session import written
 
-#: Cells in which shingles are counted, to order them by rarity. The order may be rough; any order gives the same result.
-CELLS, PARTS = 1 << 22, 16
-#: Shingles that a task counts before it passes the counts on.
-HELD_SHINGLES = 1 << 24
+#: Largest set of each size class. Each class has its own number of parts.
+CLASS_SIZES = [1]
+while CLASS_SIZES[-1] < 1 << 40:
+    CLASS_SIZES.append(max(CLASS_SIZES[-1] + 1, CLASS_SIZES[-1] * 17 // 10))
+CLASS_SIZES = np.array(CLASS_SIZES)
+#: Shares by hash in which equal parts are looked for, and parts that a task holds before it passes them on.
+BINS, HELD_PARTS = 512, 1 << 20
+#: How often large groups are cut anew at most.
+MOST_CUTS = 6
 #: Documents in a block of a large group.
 BLOCK_DOCUMENTS = 512
 #: Weight of a merged entry against a binary search, for the number of long lists.
@@ -50,61 +56,152 @@ def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.searchsorted(rows[new], np.arange(words.first, words.last + 1)), hashes[new]
 
 
-def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
-    """How often the shingles of each cell occur, over all documents."""
-    width = CELLS // PARTS
+def set_keys(edges: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    """128 bits of each set's content, as two columns."""
+    sums = [np.insert(np.cumsum(mixed(shingles ^ np.uint64(salt))), 0, 0)[edges] for salt in (0, 0x5851F42D4C957F2D)]
+    return np.column_stack([np.diff(x) for x in sums])
+
+
+def short_keys(keys: np.ndarray) -> np.ndarray:
+    """40 bits of each set's content. Where two sets share them, both are candidates."""
+    return keys[:, 0] & np.uint64((1 << 40) - 1)
+
+
+def part_hashes(edges: np.ndarray, hashes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Set and content of parts, such that two different sets that are `percent` % alike have an equal one.
+
+    hashes: those of each set's shingles, ascending. Sets of a and b shingles that are alike differ in at most (a + b) * (100 - percent) /
+    (100 + percent) shingles, and each spoils one part. Parts of one shingle are left out if there are more larger ones than
+    differences, and empty parts if there are more filled ones: an equal part is then among the others.
+    """
+    sizes = np.diff(edges)
+    values, sets = mixed(hashes), np.repeat(np.arange(len(sizes)), sizes)
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+    kind = np.searchsorted(CLASS_SIZES, sizes)  # the size class of the larger set of a pair: a set's own, then those above it
+    used = sizes > 0
+    while used.any():
+        most = CLASS_SIZES[kind]
+        differences = lambda total: total * (100 - percent) // (100 + percent)
+        parts = differences(2 * most) * 6 // 5 + 4
+        own_differences = differences(sizes + np.minimum(most, sizes * 100 // percent))
+        cut = used & (differences(2 * most) > 0)
+        inside = cut[sets]
+        owner = sets[inside]
+        part = ((hashes[inside] >> np.uint64(32)) * parts[owner].astype(np.uint64)) >> np.uint64(32)
+        if len(owner):
+            begin = np.flatnonzero(np.insert((owner[1:] != owner[:-1]) | (part[1:] != part[:-1]), 0, True))
+            large = np.diff(np.append(begin, len(owner))) > 1
+            first, salt = owner[begin], mixed(kind.astype(np.uint64))
+            filled = np.bincount(first, minlength=len(sizes))
+            kept = large | (np.bincount(first[large], minlength=len(sizes)) <= own_differences)[first]
+            found.append((first[kept], mixed(np.add.reduceat(values[inside], begin) ^ salt[first])[kept]))
+            for one in np.flatnonzero(cut & (filled <= own_differences)):
+                empty = np.setdiff1d(np.arange(parts[one], dtype=np.uint64), part[begin][first == one])
+                found.append((np.full(len(empty), one), mixed(empty + salt[one])))
+        kind = kind + 1
+        used = used & ((most + 1) * percent <= 100 * sizes)
+    return tuple(np.concatenate(column) for column in zip(*found))
+
+
+def packed_parts(found: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """(bin, entries) of (short keys of sets, hashes of their parts): ten bytes an entry, each entry once."""
+    held, count = [], 0
+
+    def packed() -> pa.RecordBatch:
+        keys, parts = (np.concatenate(column) for column in zip(*held))
+        order = np.lexsort((keys, parts))
+        keys, parts = keys[order], parts[order]
+        new = np.insert((keys[1:] != keys[:-1]) | (parts[1:] != parts[:-1]), 0, True)
+        keys, parts = keys[new], parts[new]
+        entries = np.hstack([x.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5] for x in (parts, keys)])
+        bins = (parts >> np.uint64(40)) % np.uint64(BINS)
+        order = np.argsort(bins, kind="stable")
+        entries, (names, begin) = entries[order], np.unique(bins[order], return_index=True)
+        return pa.record_batch([pa.array(names.astype(np.int32)), pa.array([x.tobytes() for x in np.split(entries, begin[1:])], pa.binary())], ["bin", "entries"])
+
+    for keys, parts in found:
+        if len(keys):
+            held.append((keys, parts))
+            count += len(keys)
+        if count >= HELD_PARTS:
+            yield packed()
+            held, count = [], 0
+    if held:
+        yield packed()
+
+
+def agreeing_sets(table: pa.Table) -> pa.Table:
+    """Links (a, b) that join the short keys of all sets with an equal part."""
+    entries = np.concatenate([np.frombuffer(x.as_buffer(), np.uint8) for x in table.column("entries")]).reshape(-1, 10)
+    wide = np.zeros((2, len(entries), 8), np.uint8)
+    wide[0, :, :5], wide[1, :, :5] = entries[:, :5], entries[:, 5:]
+    parts, keys = wide.view("<u8")[:, :, 0]
+    order = np.lexsort((keys, parts))
+    parts, keys = parts[order], keys[order].astype(np.int64)
+    links = np.flatnonzero((parts[1:] == parts[:-1]) & (keys[1:] != keys[:-1]))
+    return pa.table({"a": keys[links], "b": keys[links + 1]})
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, held = np.zeros(CELLS, np.uint32), 0
-        sent = lambda: pa.record_batch([pa.array(range(PARTS), pa.int32()), pa.array([part.tobytes() for part in counts.reshape(PARTS, -1)], pa.binary())], ["part", "counts"])
-        for batch in batches:
-            for words in hashed_words(batch.column("text"), caseless=True):
-                cells = (shingle_sets(words, size)[1] & np.uint64(CELLS - 1)).astype(np.int64)
-                np.add.at(counts, cells, np.uint32(1))
-                held += len(cells)
-            if held >= HELD_SHINGLES:
-                yield sent()
-                counts[:], held = 0, 0
-        if held:
-            yield sent()
-
-    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts")):
-                totals.setdefault(part, np.zeros(width, np.uint64))[:] += np.frombuffer(counts.as_buffer(), np.uint32)
-        if totals:
-            yield pa.record_batch([pa.array(totals, pa.int32()), pa.array([x.tobytes() for x in totals.values()], pa.binary())], ["part", "counts"])
 
-    kind = "part int, counts binary"
-    totals = np.zeros((PARTS, width), np.uint64)
-    for row in docs.select("text").mapInArrow(counted, kind).repartition("part").mapInArrow(added, kind).toLocalIterator():
-        totals[row.part] = np.frombuffer(row.counts, np.uint64)
-    return np.minimum(totals.ravel(), 2**32 - 1).astype(np.uint32)
+def candidate_groups(parts: DataFrame) -> DataFrame:
+    """(short_key, group) of the sets that agree in a part (bin, entries) with another, directly or by others."""
+    links = parts.groupBy("bin").applyInArrow(agreeing_sets, "a long, b long")
+    return written(connected_components(links).withColumnsRenamed({"node": "short_key", "root": "group"}), "candidate-groups")
 
 
-def described_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """For each row (doc, text_key, text): doc, text_key, n_shingles, set_id (128 bits of the set's content) and prefix (the rarest shingles)."""
-    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, size))
+def described_sets(docs: DataFrame, size: int) -> DataFrame:
+    """For each row (doc, text_key, text): doc, text_key, n_shingles, set_id (128 bits of the set's content) and short_key."""
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in hashed_words(batch.column("text"), caseless=True):
                 edges, shingles = shingle_sets(words, size)
-                rarity = counts.value[(shingles & np.uint64(CELLS - 1)).astype(np.int64)]
-                sums = [np.insert(np.cumsum(mixed(shingles ^ np.uint64(salt))), 0, 0)[edges] for salt in (0, 0x5851F42D4C957F2D)]
-                keys = np.column_stack([np.diff(x) for x in sums])
-                rows = []
-                for key, a, b in zip(keys, edges, edges[1:]):
-                    least = -(-(b - a) * percent // 100)  # shingles that a similar set shares at least
-                    order = np.lexsort((shingles[a:b], rarity[a:b]))[: b - a - least + 1]
-                    rows.append((int(b - a), key.tobytes(), shingles[a:b][order].view(np.int64) if b > a else []))
-                kinds = (pa.int64(), pa.binary(), pa.list_(pa.int64()))
-                columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)]
+                keys = set_keys(edges, shingles)
+                columns = [pa.array(np.diff(edges).astype(np.int64)), pa.array([key.tobytes() for key in keys], pa.binary()), pa.array(short_keys(keys).astype(np.int64))]
                 ids = [batch.column(name).slice(words.first, words.last - words.first) for name in ("doc", "text_key")]
-                yield pa.record_batch([*ids, *columns], ["doc", "text_key", "n_shingles", "set_id", "prefix"])
+                yield pa.record_batch([*ids, *columns], ["doc", "text_key", "n_shingles", "set_id", "short_key"])
 
-    return docs.mapInArrow(described, "doc long, text_key long, n_shingles long, set_id binary, prefix array<long>")
+    return docs.mapInArrow(described, "doc long, text_key long, n_shingles long, set_id binary, short_key long")
+
+
+def text_parts(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Packed parts of the shingle sets of all texts."""
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in batches:
+            for words in hashed_words(batch.column("text"), caseless=True):
+                edges, shingles = shingle_sets(words, size)
+                sets, parts = part_hashes(edges, shingles, percent)
+                yield short_keys(set_keys(edges, shingles))[sets], parts
+
+    return docs.select("text").mapInArrow(lambda batches: packed_parts(found(batches)), "bin int, entries binary")
+
+
+def other_parts(sets: DataFrame, percent: int, cut: int) -> DataFrame:
+    """Packed parts of sets (short_key, group, shingles) that are cut in another way, equal only within a group."""
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in batches:
+            for key, group, shingles in zip(*(batch.column(name) for name in ("short_key", "group", "shingles"))):
+                hashes = np.sort(mixed(np.frombuffer(shingles.as_buffer(), np.uint64) + mixed(np.array([cut], np.uint64))))
+                parts = part_hashes(np.array([0, len(hashes)]), hashes, percent)[1]
+                yield np.full(len(parts), key.as_py(), np.uint64), mixed(parts ^ mixed(np.array([group.as_py()], np.uint64)))
+
+    return sets.select("short_key", "group", "shingles").mapInArrow(lambda batches: packed_parts(found(batches)), "bin int, entries binary")
+
+
+def without_chance(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """The groups, the large ones cut anew as long as that makes them smaller by a tenth. sets: short_key and shingles."""
+    before = math.inf
+    for cut in range(1, MOST_CUTS + 1):
+        large = groups.groupBy("group").count().where(F.col("count") > BLOCK_DOCUMENTS).select("group")
+        inside = written(groups.join(large, "group"), "large-groups")
+        now = inside.count()
+        if not now or now > 0.9 * before:
+            break
+        before = now
+        smaller = candidate_groups(other_parts(sets.join(inside, "short_key"), percent, cut))
+        groups = written(groups.join(large, "group", "left_anti").select("short_key", "group").unionByName(smaller), "candidate-groups")
+    return groups
 
 
 def similar_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -135,14 +232,9 @@ def similar_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def group_tasks(sets: DataFrame, percent: int) -> DataFrame:
-    """Which sets to compare: set_id, doc and text_key (a text that has the set) and task, once for each pair of blocks that needs the set."""
-    shared = sets.select("set_id", "n_shingles", F.explode("prefix").alias("shingle"))
-    by_size = Window.partitionBy("shingle").orderBy("n_shingles", "set_id")
-    steps = shared.select("set_id", "n_shingles", F.lag("set_id").over(by_size).alias("other"), F.lag("n_shingles").over(by_size).alias("smaller"))
-    near = steps.where(F.col("smaller") * 100 >= F.col("n_shingles") * percent).select(F.col("set_id").alias("a"), F.col("other").alias("b"))
-    groups = connected_components(near).withColumnsRenamed({"node": "set_id", "root": "group"})
-    ranked = sets.select("set_id", "doc", "text_key", "n_shingles").join(groups, "set_id").withColumn(
+def group_tasks(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Which sets to compare: set_id and task, once for each pair of blocks that needs the set."""
+    ranked = sets.select("set_id", "short_key", "n_shingles").join(groups, "short_key").withColumn(
         "block", F.floor((F.row_number().over(Window.partitionBy("group").orderBy("n_shingles", "set_id")) - 1) / BLOCK_DOCUMENTS)
     )
     members = written(ranked, "set-groups")
@@ -151,7 +243,7 @@ def group_tasks(sets: DataFrame, percent: int) -> DataFrame:
     pairs = blocks.join(upper, "group").where((F.col("upper") >= F.col("block")) & (F.col("most") * 100 >= F.col("upper_least") * percent))
     task = F.struct("group", F.col("block").alias("low"), F.col("upper").alias("high"))
     wanted = pairs.select("group", F.explode(F.array_distinct(F.array("block", "upper"))).alias("member"), task.alias("task"))
-    return members.withColumnRenamed("block", "member").join(wanted, ["group", "member"]).select("set_id", "doc", "text_key", "task")
+    return members.withColumnRenamed("block", "member").join(wanted, ["group", "member"]).select("set_id", "task")
 
 
 def grouped_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -167,26 +259,30 @@ def grouped_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     small_batches(docs.sparkSession)
     nameless = 2**63 - 1
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(nameless)).alias("doc"), F.xxhash64("text").alias("text_key"), F.col("text").cast("string"))
-    rows = written(described_sets(texts, size, percent), "shingle-sets")
-    sets = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min(F.struct("doc", "text_key")).alias("first"), F.max("n_shingles").alias("n_shingles"), F.min("prefix").alias("prefix"))
-    sets = written(sets.select("set_id", "first.*", "n_shingles", "prefix"), "distinct-sets")
-    tasks = group_tasks(sets, percent).groupBy("set_id", "doc", "text_key").agg(F.collect_list("task").alias("tasks"))
+    rows = written(described_sets(texts, size), "shingle-sets")
+    sets = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min(F.struct("doc", "text_key")).alias("first"), F.max("n_shingles").alias("n_shingles"), F.min("short_key").alias("short_key"))
+    sets = written(sets.select("set_id", "first.*", "n_shingles", "short_key"), "distinct-sets")
+    groups = candidate_groups(text_parts(texts, size, percent))
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in hashed_words(batch.column("text"), caseless=True):
                 edges, shingles = shingle_sets(words, size)
-                kept = [batch.column(name).slice(words.first, words.last - words.first) for name in ("set_id", "tasks")]
-                yield pa.record_batch([*kept, pa.array([shingles[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())], ["set_id", "tasks", "shingles"])
+                kept = [batch.column(name).slice(words.first, words.last - words.first) for name in ("set_id", "short_key")]
+                yield pa.record_batch([*kept, pa.array([shingles[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())], ["set_id", "short_key", "shingles"])
+
+    wanted = written(sets.join(groups, "short_key").select("set_id", "short_key", "doc", "text_key"), "candidates")
+    possible = with_possible_match(texts, wanted, "text_key").where("possible_match").drop("possible_match")
+    candidates = possible.join(wanted, ["doc", "text_key"]).select("set_id", "short_key", "text")
+    candidates = written(candidates.mapInArrow(to_sets, "set_id binary, short_key long, shingles binary"), "candidate-sets")
+    tasks = group_tasks(sets, without_chance(candidates, groups, percent), percent)
 
     def linked(table: pa.Table) -> pa.Table:
         ids = table.column("set_id").to_pylist()
         links = similar_sets([np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("shingles")], percent)
         return pa.table({"a": pa.array([ids[i] for i, _ in links], pa.binary()), "b": pa.array([ids[j] for _, j in links], pa.binary())})
 
-    task_type = tasks.schema["tasks"].dataType.simpleString()
-    compared = texts.join(tasks, ["doc", "text_key"]).select("set_id", "tasks", "text").mapInArrow(to_sets, f"set_id binary, tasks {task_type}, shingles binary")
-    links = compared.select("set_id", "shingles", F.explode("tasks").alias("task")).groupBy("task").applyInArrow(linked, "a binary, b binary")
+    links = candidates.select("set_id", "shingles").join(tasks, "set_id").groupBy("task").applyInArrow(linked, "a binary, b binary")
     roots = connected_components(links).withColumnsRenamed({"node": "set_id"})
     placed = sets.select("set_id", "doc", "text_key").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     components = placed.groupBy("root").agg(F.min(F.struct("doc", "text_key")).alias("component"))

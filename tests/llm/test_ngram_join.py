@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from corpora import documents, odd_texts, sentences
@@ -44,6 +45,30 @@ def test_components_are_those_of_all_pairs(spark, monkeypatch, block):
         assert [tuple(r) for r in rows] == [(i, len(x), root) for i, (x, root) in enumerate(zip(sets, roots(len(texts), pairs)))]
 
 
+def test_unlike_texts_with_a_shared_passage_are_not_compared(spark):
+    """Made-up texts of random words, a tenth of each the same; and two that are alike."""
+    rng = random.Random(4)
+    passage = " ".join(f"common{i}" for i in range(30))
+    texts = [" ".join([passage, *(f"w{rng.randrange(10**6)}" for _ in range(270))]) for _ in range(200)]
+    texts.append(texts[0] + " end")
+    groups = ngram_join.candidate_groups(ngram_join.text_parts(documents(spark, texts), 3, 90))
+    assert groups.count() == 2
+
+
+@pytest.mark.parametrize("percent", [60, 80, 90])
+def test_sets_that_are_alike_agree_in_a_part(percent):
+    rng = np.random.default_rng(percent)
+    for _ in range(2000):
+        size = int(rng.integers(2, 150))
+        changed = size * (100 - percent) // (100 + percent)
+        hashes = rng.integers(0, 2**64, size + changed + 1, dtype=np.uint64)
+        one, other = np.sort(hashes[:size]), np.sort(hashes[changed : size + rng.integers(0, changed + 2)])
+        shared = len(np.intersect1d(one, other))
+        if 100 * shared >= percent * (len(one) + len(other) - shared) and shared < max(len(one), len(other)):
+            sets, parts = ngram_join.part_hashes(np.array([0, len(one), len(one) + len(other)]), np.append(one, other), percent)
+            assert np.intersect1d(parts[sets == 0], parts[sets == 1]).size
+
+
 def test_repeated_rows_missing_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(5, "a b c d"), (5, "e f g h"), (5, "a b c d"), (None, "A b c d"), (None, "x"), (9, "E f g h"), (7, None)], "doc_id long, text string")
     rows = sorted((tuple(r) for r in ngram_join.similar_documents(docs).collect()), key=str)
