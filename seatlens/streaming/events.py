@@ -174,7 +174,7 @@ class DailyActiveUsersSink:
                 F.count_distinct(F.when(F.col("kind") == "usage", F.col("event_id"))).alias("usage_events"),
             )
             (
-                daily.write.mode("overwrite")
+                daily.repartition(DAY).write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(DAY)
                 .parquet(self.results_dir)
