@@ -291,7 +291,8 @@ class ActivityMerge:
                         BUCKET,
                     )
                 (
-                    merged.withColumn(BATCH, F.lit(batch_id).cast("long"))
+                    merged.repartition(BUCKET)
+                    .withColumn(BATCH, F.lit(batch_id).cast("long"))
                     .write.mode("overwrite")
                     .option("partitionOverwriteMode", "dynamic")
                     .partitionBy(BUCKET, BATCH)
