@@ -62,8 +62,10 @@ def _earlier(spark: SparkSession, path: str, batch_id: int, days: list) -> DataF
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a batch's partitions, each day by one task: otherwise every task leaves a file for every day."""
     (
-        df.withColumn(BATCH, F.lit(batch_id).cast("long"))
+        df.repartition(DAY)
+        .withColumn(BATCH, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DAY, BATCH)
