@@ -126,3 +126,9 @@ def test_replayed_merge_batch_does_not_double_count(spark, dirs):
     u1 = merged.where((F.col("user_id") == "u1") & (F.col("app_id") == "a1")).first()
     assert u1["login_events"] == 3 and u1["usage_events"] == 1 and u1["usage_minutes"] == 30
     assert merged.count() == 5
+
+
+def test_a_batch_leaves_one_file_for_each_day(spark, tmp_path):
+    rows = spark.range(300).selectExpr("id", "date_add(date'2026-01-01', cast(id % 3 as int)) AS event_day").repartition(5)
+    streaming._write_batch(rows, str(tmp_path / "table"), 0)
+    assert len(list((tmp_path / "table").rglob("*.parquet"))) == 3
