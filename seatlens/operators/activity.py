@@ -83,10 +83,17 @@ def inactivity_days(last_activity_at: Column, settings: Settings) -> Column:
     return F.datediff(F.lit(settings.as_of_date), day_of(last_activity_at)).cast("long")
 
 
-def _activity_totals(distinct: DataFrame) -> DataFrame:
+def user_months(logins: DataFrame, usage: DataFrame) -> DataFrame:
+    """Per (org, app, user, UTC month) with any event: last times, distinct counts, minutes.
+
+    Each log is shuffled once, by these keys: repeated deliveries of an event meet in the same task, which removes
+    them and sums up the rest. Totals for users and for months follow from this much shorter table.
+    """
     is_login = F.col("kind") == "login"
     is_usage = F.col("kind") == "usage"
-    return distinct.groupBy(*OAU).agg(
+    keys = [*OAU, "month"]
+    once = events(logins, usage).withColumn("month", month_of(F.col("ts"))).repartition(*keys).distinct()
+    return once.groupBy(*keys).agg(
         F.max(F.when(is_login, F.col("ts"))).alias("last_login_at"),
         F.max(F.when(is_usage, F.col("ts"))).alias("last_usage_at"),
         F.count_if(is_login).alias("login_events"),
@@ -98,12 +105,16 @@ def _activity_totals(distinct: DataFrame) -> DataFrame:
 def user_app_activity(
     logins: DataFrame, usage: DataFrame, users: DataFrame, settings: Settings
 ) -> DataFrame:
-    """Per (org, app, user) with any event: last times, distinct counts, minutes, status.
+    """Per (org, app, user) with any event: last times, distinct counts, minutes, status."""
+    return activity_of_users(user_months(logins, usage), users, settings)
 
-    One tagged union and one aggregation replace the per-log aggregates and
-    full outer join; directory attributes are a left join on (org, user).
-    """
-    totals = _activity_totals(distinct_events(logins, usage))
+
+def activity_of_users(months: DataFrame, users: DataFrame, settings: Settings) -> DataFrame:
+    """user_app_activity from a user_months table; directory attributes are a left join on (org, user)."""
+    totals = months.groupBy(*OAU).agg(
+        F.max("last_login_at").alias("last_login_at"), F.max("last_usage_at").alias("last_usage_at"),
+        *[F.sum(name).alias(name) for name in ("login_events", "usage_events", "usage_minutes")],
+    )
     directory = users.select(
         "org_id", "user_id", "status", "department",
         F.col("last_login_at").alias("user_last_login_at"),
@@ -210,25 +221,24 @@ def seats_beside_activity(seats: DataFrame, user_activity: DataFrame) -> DataFra
 
 def app_monthly_activity(logins: DataFrame, usage: DataFrame) -> DataFrame:
     """Per (org, app, UTC month): distinct active users, distinct events, minutes."""
-    return _period_activity(distinct_events(logins, usage), month_of(F.col("ts")), "month", with_minutes=True)
+    return activity_of_months(user_months(logins, usage))
 
 
-def daily_active_users(logins: DataFrame, usage: DataFrame) -> DataFrame:
-    """Per (org, app, UTC day): distinct users with any event, distinct events of each kind."""
-    return _period_activity(distinct_events(logins, usage), day_of(F.col("ts")), "day", with_minutes=False)
+def activity_of_months(months: DataFrame) -> DataFrame:
+    """app_monthly_activity from a user_months table, which has one row for each user of a month."""
+    return months.groupBy(*OA, "month").agg(
+        F.count("user_id").alias("active_users"),
+        *[F.sum(name).alias(name) for name in ("login_events", "usage_events", "usage_minutes")],
+    )
 
 
-def _period_activity(distinct: DataFrame, period: Column, name: str, with_minutes: bool) -> DataFrame:
-    is_login = F.col("kind") == "login"
-    is_usage = F.col("kind") == "usage"
-    aggs = [
+def daily_active_users(logins: DataFrame, usage: DataFrame) -> DataFrame:
+    """Per (org, app, UTC day): distinct users with any event, distinct events of each kind."""
+    return distinct_events(logins, usage).withColumn("day", day_of(F.col("ts"))).groupBy(*OA, "day").agg(
         F.count_distinct("user_id").alias("active_users"),
-        F.count_if(is_login).alias("login_events"),
-        F.count_if(is_usage).alias("usage_events"),
-    ]
-    if with_minutes:
-        aggs.append(F.coalesce(F.sum(F.when(is_usage, F.col("minutes"))), F.lit(0)).cast("long").alias("usage_minutes"))
-    return distinct.withColumn(name, period).groupBy(*OA, name).agg(*aggs)
+        F.count_if(F.col("kind") == "login").alias("login_events"),
+        F.count_if(F.col("kind") == "usage").alias("usage_events"),
+    )
 
 
 def _period_activity_sql(period_name: str, period_sql) -> str:

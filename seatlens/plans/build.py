@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from seatlens.operators import quality, recommendations, reports
 from seatlens.plans.model import SeatModel
+from seatlens.session import written
 from seatlens.settings import Settings
 from seatlens.sources.csv import ingest_directory
 from seatlens.sources.raw import RawTables, from_catalog
@@ -60,6 +61,8 @@ def write_layers(
         for name, df in staged.items():
             df.createOrReplaceTempView(name)
     model = SeatModel.from_staged(staged, settings)
+    # Two tables follow from it; so the event logs are shuffled once for both.
+    model.__dict__["user_months"] = written(model.user_months, "user-months")
     intermediate_dir = os.path.join(folder, "intermediate")
     first = {name: df for name, df in model.intermediates().items() if name != "int_app_metrics"}
     intermediates = _write_all(spark, first, intermediate_dir, threads)

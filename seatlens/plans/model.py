@@ -132,13 +132,18 @@ class SeatModel:
         """Seats with is_active and inactivity_days as of the run."""
         return self._shared("seats", activity.seats_with_activity(self.seat_activity, self.settings))
 
+    @cached_property
+    def user_months(self) -> DataFrame:
+        """Activity per (org, app, user, month), from which both totals below follow."""
+        return activity.user_months(self.logins, self.usage)
+
     @cached_property
     def user_app_activity(self) -> DataFrame:
-        return activity.user_app_activity(self.logins, self.usage, self.users, self.settings)
+        return activity.activity_of_users(self.user_months, self.users, self.settings)
 
     @cached_property
     def app_monthly_activity(self) -> DataFrame:
-        return activity.app_monthly_activity(self.logins, self.usage)
+        return activity.activity_of_months(self.user_months)
 
     @cached_property
     def seat_counts(self) -> DataFrame:

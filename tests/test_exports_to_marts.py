@@ -56,6 +56,20 @@ def test_marts_from_exports_equal_those_from_the_source_tables(spark, exports, t
     assert _mart_rows(run()) == _mart_rows(totals)
 
 
+def test_only_one_table_is_built_from_the_event_logs(spark, tmp_path, monkeypatch):
+    """Users' and months' activity follow from a shorter table instead of shuffling all events each."""
+    sources, write_all = {}, build._write_all
+
+    def spy(session, relations, folder, threads):
+        sources.update({name: df.inputFiles() for name, df in relations.items()})
+        return write_all(session, relations, folder, threads)
+
+    monkeypatch.setattr(build, "_write_all", spy)
+    build.write_layers(spark, raw_tables(spark), str(tmp_path / "warehouse"), SETTINGS)
+    assert sources["int_user_app_activity"] and sources["int_app_monthly_activity"]
+    assert not [name for name, files in sources.items() if any("stg_logins" in file or "stg_usage" in file for file in files)]
+
+
 @pytest.mark.parametrize("broken", ["org_id,org_name\no2\n", "org_id,created_at\no2,yesterday\n", ""])
 def test_an_unreadable_export_leaves_its_table_and_the_marts(spark, exports, tmp_path, broken):
     """A row with a missing field, a value of the wrong type, an empty file."""
