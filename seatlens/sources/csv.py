@@ -110,16 +110,17 @@ def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     return read_csv(spark, path, RAW_SCHEMAS[table])
 
 
-def write_csv(df: DataFrame, path: str, rows_per_file: int = 0) -> None:
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 0, compression: str = "none") -> None:
     """Write one table as a folder of CSV part files with a header, replacing the folder.
 
-    rows_per_file bounds the length of each part file; 0 means one file for each task.
+    rows_per_file bounds the length of each part file; 0 means one file for each task. compression: none or gzip.
     """
     (
         df.write.mode("overwrite")
         .options(**CSV_OPTIONS)
         .option("quoteAll", "false")
         .option("maxRecordsPerFile", rows_per_file)
+        .option("compression", compression)
         .csv(path)
     )
 
@@ -139,6 +140,10 @@ def export_tables_csv(spark: SparkSession, tables: dict[str, DataFrame], out_dir
 
 # --- loading a folder of exports as tables ---------------------------------------
 
+#: Names of export files; Spark unpacks those that end in .gz.
+EXPORT_FILES = "*.{csv,csv.gz}"
+
+
 class UnreadableExports(Exception):
     """Exports that could not be loaded: ``errors`` maps each table to its error. Their earlier tables are unchanged."""
 
@@ -148,7 +153,7 @@ class UnreadableExports(Exception):
 
 
 def list_exports(spark: SparkSession, folder: str) -> dict[str, list[SourceFile]]:
-    """The exports in a folder, by table name: ``orgs.csv`` and a folder ``orgs`` of part files are both table ``orgs``.
+    """The exports in a folder, by table name: ``orgs.csv``, ``orgs.csv.gz`` and a folder ``orgs`` of part files are all table ``orgs``.
 
     A missing folder or one without CSV files raises FileNotFoundError.
     """
@@ -159,12 +164,12 @@ def list_exports(spark: SparkSession, folder: str) -> dict[str, list[SourceFile]
     sources: dict[str, set[str]] = {}
     for status in file_system.listStatus(path):
         name = status.getPath().getName()
-        files = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "*.csv") if status.isDirectory() else status.getPath()
-        if files.getName().endswith(".csv") and len(file_system.globStatus(files)):
-            sources.setdefault(name.removesuffix(".csv"), set()).add(f"{folder}/{name}")
+        files = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), EXPORT_FILES) if status.isDirectory() else status.getPath()
+        if (status.isDirectory() or name.endswith((".csv", ".csv.gz"))) and len(file_system.globStatus(files)):
+            sources.setdefault(name.removesuffix(".gz").removesuffix(".csv"), set()).add(f"{folder}/{name}")
     if not sources:
         raise FileNotFoundError(f"no CSV files in {folder}")
-    return {name: [file for path in sorted(sources[name]) for file in list_files(spark, path, "*.csv")] for name in sorted(sources)}
+    return {name: [file for path in sorted(sources[name]) for file in list_files(spark, path, EXPORT_FILES)] for name in sorted(sources)}
 
 
 def replace_table(df: DataFrame, table: str, location: str | None = None) -> None:

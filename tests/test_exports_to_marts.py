@@ -56,6 +56,20 @@ def test_marts_from_exports_equal_those_from_the_source_tables(spark, exports, t
     assert _mart_rows(run()) == _mart_rows(totals)
 
 
+def test_compressed_exports_are_loaded(spark, tmp_path):
+    """A folder of part files and a single file, with a line break in a field."""
+    rows = [(f"o{i}", f'Name "{i}",\nLtd') for i in range(20)]
+    df = spark.createDataFrame(rows, "org_id string, org_name string").coalesce(1)
+    csv.write_csv(df, str(tmp_path / "in" / "parts"), rows_per_file=7, compression="gzip")
+    csv.write_csv(df, str(tmp_path / "one"), compression="gzip")
+    (part,) = (tmp_path / "one").glob("*.csv.gz")
+    (tmp_path / "in" / "single.csv.gz").write_bytes(part.read_bytes())
+    counts = csv.ingest_directory(spark, str(tmp_path / "in"), "packed", str(tmp_path / "tables"))
+    assert sorted(tuple(row) for row in counts.collect()) == [("parts", 20), ("single", 20)]
+    for name in ("parts", "single"):
+        assert sorted(tuple(row) for row in spark.table(f"packed.{name}").collect()) == sorted(rows)
+
+
 def test_only_one_table_is_built_from_the_event_logs(spark, tmp_path, monkeypatch):
     """Users' and months' activity follow from a shorter table instead of shuffling all events each."""
     sources, write_all = {}, build._write_all
