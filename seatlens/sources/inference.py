@@ -7,6 +7,7 @@ values share, so summaries of parts merge in any order, and one misfit anywhere
 from __future__ import annotations
 
 from collections.abc import Iterable
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -27,7 +28,13 @@ def fitting_types(value: Column) -> Column:
     A whole number fits double only if a double holds all its digits, so long numeric ids stay whole.
     """
     as_double = value.try_cast("double")
-    double_bit = F.when(as_double.try_cast("decimal(38,0)") == value.try_cast("decimal(38,0)"), 4).otherwise(0)
+    size, digits = F.abs(as_double), F.abs(value.try_cast("decimal(38,0)"))
+    # From 2**63 on a double is a multiple of 2**11. Its two halves are compared, since casts to decimal keep 17 digits only.
+    high = F.floor(size / 2.0**64)
+    low = F.floor((size - high * 2.0**64) / 2.0**11).cast("decimal(20,0)") * 2**11
+    half = F.lit(Decimal(2**64))
+    large = (F.call_function("div", digits, half) == high) & (digits % half == low)
+    double_bit = F.when(F.when(size < 2.0**63, as_double.try_cast("bigint") == value.try_cast("bigint")).otherwise(large), 4).otherwise(0)
     return (
         F.when(value.isNull(), F.lit(None).cast("int"))
         .when(~value.rlike(r"\A[-.0-9]"), F.when(F.lower(value).isin("true", "false"), 1).otherwise(0))
