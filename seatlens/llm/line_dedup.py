@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatlens.llm.columns import let
+from seatlens.llm.columns import let, with_possible_match
 from seatlens.session import written
 
 RUN_LINES = 3
@@ -67,15 +67,20 @@ def drop_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line_c
     doc_id comes first; of different texts with one doc_id, one is picked by a hash). Adds n_lines and n_removed (both 0 for a NULL text, which stays NULL), in place of columns of
     these names. Rows that repeat a doc_id with the same text are one document and are all treated alike.
     """
-    gone = repeated_lines(docs, run_lines, long_line_chars, passage_words).select(F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key"), F.col("repeated").alias("_repeated"))
+    found = repeated_lines(docs, run_lines, long_line_chars, passage_words)
+    gone = written(found.select(F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_gone_key"), F.col("repeated").alias("_repeated")), "repeated-lines")
+    # Most texts have no repeated line; they stay where they are instead of going through the join.
+    keyed = with_possible_match(docs.withColumn("_text_key", F.xxhash64("text")), gone.select(F.col("_gone_key").alias("_text_key")), "_text_key")
+    possible, whole = keyed.where("possible_match"), keyed.where("not possible_match")
+    joined = possible.join(gone, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("_text_key") == F.col("_gone_key")), "left").drop("_doc_id", "_gone_key")
+    marked = joined.unionByName(whole.withColumn("_repeated", F.lit(None).cast("array<int>")))
     kept = lambda lines: F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_repeated"))
     shorter = let(F.split("text", "\n"), lambda lines: F.array_join(F.transform(kept(lines), lambda i: F.get(lines, i)), "\n"))
     return (
-        docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text_key")), "left")
-        .withColumn("n_lines", F.when(F.col("text").isNull(), 0).otherwise(F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1).cast("long"))
+        marked.withColumn("n_lines", F.when(F.col("text").isNull(), 0).otherwise(F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1).cast("long"))
         .withColumn("n_removed", F.coalesce(F.size("_repeated"), F.lit(0)).cast("long"))
         .withColumn("text", F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(shorter))
-        .drop("_doc_id", "_text_key", "_repeated")
+        .drop("_text_key", "_repeated", "possible_match")
     )
 
 

@@ -1,6 +1,9 @@
 import time
 
+from pyspark.sql import functions as F
+
 from corpora import documents, odd_texts, sentences
+from seatlens.llm import line_dedup
 from seatlens.llm.line_dedup import drop_repeated_lines
 
 
@@ -63,3 +66,11 @@ def test_many_lines_take_little_time(spark):
     begin = time.time()
     (row,) = drop_repeated_lines(docs).collect()
     assert row.n_removed == 10_000 and time.time() - begin < 60
+
+
+def test_texts_without_repeated_lines_are_not_shuffled(spark, monkeypatch):
+    docs = documents(spark, [f"only {i}\nhere {i}\nand {i}\n" + "x" * 500 for i in range(400)] + ["one\ntwo\nthree", "one\ntwo\nthree"])
+    monkeypatch.setattr(line_dedup, "repeated_lines", lambda docs, *_: docs.where("doc_id = 401").select("doc_id", F.xxhash64("text").alias("text_key"), F.array(F.lit(0)).alias("repeated")))
+    rows = drop_repeated_lines(docs)
+    joined = rows._jdf.queryExecution().optimizedPlan().toString().split("Join LeftOuter, ((doc_id")[1]
+    assert "getbit" in joined and {row.doc_id: row.text for row in rows.where("n_removed > 0").collect()} == {401: "two\nthree"}
