@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from seatlens.session import written
 
-#: Nodes that a task holds before it passes their stars on.
-HELD_NODES = 1 << 18
+#: Nodes that a task holds before it passes their stars on, and edges that are few enough for one task.
+HELD_NODES, FEW_EDGES = 1 << 18, 1 << 18
 
 
-def as_stars(edges: DataFrame) -> DataFrame:
+def as_stars(edges: DataFrame, held_nodes: int | None = HELD_NODES) -> DataFrame:
     """The same components from fewer edges: each task hangs its nodes from the smallest one that its own edges lead to."""
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,7 +35,7 @@ def as_stars(edges: DataFrame) -> DataFrame:
             for a, b in zip(*[column.to_pylist() for column in batch.columns]):
                 a, b = top(a), top(b)
                 above[max(a, b)] = min(a, b)
-            if len(above) > HELD_NODES:
+            if held_nodes is not None and len(above) > held_nodes:
                 yield stars()
                 above.clear()
         if above:
@@ -47,13 +47,13 @@ def as_stars(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node of edges (columns a and b, of one sortable type); root is the component's smallest node.
 
-    Alternating large-star and small-star steps: each joins the neighbours of a node to their smallest one, until
-    every node hangs from its root. Each task first joins up the edges it has, so few rounds are left for what lies
-    in several tasks. Each round is written to the shared folder, so a lost executor repeats part of one round.
+    Each task first joins up the edges it has. Where few are left, one task joins these. Otherwise large-star and small-star
+    steps alternate: each joins the neighbours of a node to their smallest one, until every node hangs from its root, or
+    few edges are left. Each round is written to the shared folder, so a lost executor repeats part of one round.
     """
     edges = written(as_stars(edges.where("a <> b")), "edges")
-    state = None
-    while True:
+    left, state = edges.count(), None
+    while left > FEW_EDGES:
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
         # Large star: neighbours above a node go to the smallest of its neighbourhood.
@@ -64,7 +64,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = below.select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b").unionAll(least.select("a", F.col("least").alias("b")))
         edges = written(as_stars(small.distinct()), "edges")
         now = edges.agg(F.count_distinct("a", "b"), F.sum_distinct(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state or not now[0]:
+        if now == state:
             edges = edges.distinct()
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionAll(edges.select("b", "b").distinct())
-        state = now
+            break
+        left, state = now[0], now
+    else:
+        edges = written(as_stars(edges.coalesce(1), None), "edges")
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionAll(edges.select("b", "b").distinct())

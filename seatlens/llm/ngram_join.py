@@ -4,8 +4,9 @@ A set is cut into more parts than two similar sets can have differences, so such
 form candidate groups, most of them tiny. Large ones are cut again in other ways, which parts sets that agreed by chance.
 Within a group, an inverted index lists the sets that hold each
 shingle. A similar set must occur in at least T of a query's lists; DivideSkip merges only the short lists, where few sets
-reach what T leaves for them, and looks these up in the long lists by binary search. Large groups are cut by size into blocks, and pairs
-of blocks are searched by separate tasks. Equal sets are joined beforehand, and once two sets are linked by a chain of
+reach what T leaves for them, and looks these up in the long lists by binary search. Large groups are dealt into blocks. Sets are first
+compared within their blocks, twice with other blocks, which joins most of a group of near copies. Then separate tasks search pairs of blocks,
+save those that are joined already. Equal sets are joined beforehand, and once two sets are linked by a chain of
 others, they aren't compared again: components, not all pairs, are the result.
 """
 
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatlens.llm.columns import small_batches, with_possible_match
@@ -30,11 +31,11 @@ while CLASS_SIZES[-1] < 1 << 40:
     CLASS_SIZES.append(max(CLASS_SIZES[-1] + 1, CLASS_SIZES[-1] * 17 // 10))
 CLASS_SIZES = np.array(CLASS_SIZES)
 #: Shares by hash in which equal parts are looked for, and parts that a task holds before it passes them on.
-BINS, HELD_PARTS = 512, 1 << 20
+BINS, HELD_PARTS = 512, 1 << 19
 #: How often large groups are cut anew at most.
 MOST_CUTS = 6
-#: Documents in a block of a large group.
-BLOCK_DOCUMENTS = 512
+#: Documents in a block of a large group, and shingles from which on a document counts for several.
+BLOCK_DOCUMENTS, USUAL_SHINGLES = 512, 2048
 #: Weight of a merged entry against a binary search, for the number of long lists.
 MERGE_COST = 0.01
 
@@ -71,8 +72,9 @@ def part_hashes(edges: np.ndarray, hashes: np.ndarray, percent: int) -> tuple[np
     """Set and content of parts, such that two different sets that are `percent` % alike have an equal one.
 
     hashes: those of each set's shingles, ascending. Sets of a and b shingles that are alike differ in at most (a + b) * (100 - percent) /
-    (100 + percent) shingles, and each spoils one part. Parts of one shingle are left out if there are more larger ones than
-    differences, and empty parts if there are more filled ones: an equal part is then among the others.
+    (100 + percent) shingles, and each spoils one part. Of each set only the largest parts are kept, down to a size that more
+    of them reach than there can be differences. Of two sets that are alike, take the one with the larger least size: one of its
+    parts is equal in the other set, which keeps it too. Small parts would often agree by chance.
     """
     sizes = np.diff(edges)
     values, sets = mixed(hashes), np.repeat(np.arange(len(sizes)), sizes)
@@ -90,10 +92,13 @@ def part_hashes(edges: np.ndarray, hashes: np.ndarray, percent: int) -> tuple[np
         part = ((hashes[inside] >> np.uint64(32)) * parts[owner].astype(np.uint64)) >> np.uint64(32)
         if len(owner):
             begin = np.flatnonzero(np.insert((owner[1:] != owner[:-1]) | (part[1:] != part[:-1]), 0, True))
-            large = np.diff(np.append(begin, len(owner))) > 1
+            length = np.diff(np.append(begin, len(owner)))
             first, salt = owner[begin], mixed(kind.astype(np.uint64))
             filled = np.bincount(first, minlength=len(sizes))
-            kept = large | (np.bincount(first[large], minlength=len(sizes)) <= own_differences)[first]
+            enough = np.flatnonzero(filled > own_differences)
+            least = np.zeros(len(sizes), np.int64)
+            least[enough] = length[np.lexsort((-length, first))][(np.cumsum(filled) - filled + own_differences)[enough]]
+            kept = length >= least[first]
             found.append((first[kept], mixed(np.add.reduceat(values[inside], begin) ^ salt[first])[kept]))
             for one in np.flatnonzero(cut & (filled <= own_differences)):
                 empty = np.setdiff1d(np.arange(parts[one], dtype=np.uint64), part[begin][first == one])
@@ -204,14 +209,20 @@ def without_chance(sets: DataFrame, groups: DataFrame, percent: int) -> DataFram
     return groups
 
 
-def similar_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links (places in the list) that join all sets that are alike, directly or by others."""
+def similar_sets(sets: list[np.ndarray], percent: int, group: np.ndarray, upper: np.ndarray) -> list[tuple[int, int]]:
+    """Links (places in the list) that join all sets that are alike, directly or by others.
+
+    group: equal numbers for sets that are joined already. upper: where some sets are marked, only the others are compared with these.
+    """
     sizes = np.array([len(x) for x in sets])
     tokens, docs = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
     order = np.argsort(tokens, kind="stable")
     tokens, docs = tokens[order], docs[order]
-    group, links = np.arange(len(sets)), []
+    group, links = group.copy(), []
+    others = upper if upper.any() else ~upper
     for query in np.argsort(sizes, kind="stable"):
+        if upper[query] or not (others & (group != group[query])).any():
+            continue
         own = sets[query]
         least = -(-len(own) * percent // 100)
         begin, end = np.searchsorted(tokens, own), np.searchsorted(tokens, own, "right")
@@ -220,7 +231,7 @@ def similar_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
         long_lists = min(least - 1, int(least / (MERGE_COST * math.log(lengths.max()) + 1)))
         short, long = by_length[: len(own) - long_lists], by_length[len(own) - long_lists :]
         merged = np.bincount(np.concatenate([docs[begin[i] : end[i]] for i in short]), minlength=len(sets))
-        candidates = np.flatnonzero((merged >= least - long_lists) & (sizes >= least) & (sizes * percent <= 100 * len(own)) & (group != group[query]))
+        candidates = np.flatnonzero(others & (merged >= least - long_lists) & (sizes >= least) & (sizes * percent <= 100 * len(own)) & (group != group[query]))
         for other in candidates:
             if group[other] == group[query]:
                 continue
@@ -232,18 +243,63 @@ def similar_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def group_tasks(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Which sets to compare: set_id and task, once for each pair of blocks that needs the set."""
-    ranked = sets.select("set_id", "short_key", "n_shingles").join(groups, "short_key").withColumn(
-        "block", F.floor((F.row_number().over(Window.partitionBy("group").orderBy("n_shingles", "set_id")) - 1) / BLOCK_DOCUMENTS)
+def compared(sets: DataFrame, tasks: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join the sets (set_id, shingles) of each task that are alike.
+
+    tasks: set_id, task, root (equal for sets that are joined already) and upper (see similar_sets).
+    """
+
+    def linked(table: pa.Table) -> pa.Table:
+        ids, upper = table.column("set_id").to_pylist(), table.column("upper").to_numpy()
+        joined = np.unique(np.array(table.column("root").to_pylist(), object), return_inverse=True)[1]
+        links = similar_sets([np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("shingles")], percent, joined, upper)
+        return pa.table({"a": pa.array([ids[i] for i, _ in links], pa.binary()), "b": pa.array([ids[j] for _, j in links], pa.binary())})
+
+    found = sets.select("set_id", "shingles").join(tasks, "set_id").groupBy("task").applyInArrow(linked, "a binary, b binary")
+    return written(found, "links")
+
+
+def dealt(members: DataFrame, within: list[str], salt: int) -> DataFrame:
+    """members with block: a number by hash, such that the blocks of equal columns `within` have about BLOCK_DOCUMENTS documents."""
+    weight = F.greatest(F.lit(1.0), F.col("n_shingles") / USUAL_SHINGLES)
+    blocks = members.groupBy(*within).agg(F.ceil(F.sum(weight) / BLOCK_DOCUMENTS).alias("blocks"))
+    return members.join(blocks, within).withColumn("block", F.when(F.col("blocks") > 1, F.pmod(F.xxhash64("set_id", F.lit(salt)), "blocks")).otherwise(0))
+
+
+def block_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Tasks for compared() that bring together all sets of a group that may be alike and aren't joined yet.
+
+    members: set_id, n_shingles, group and root. Sets of a large component have blocks of their own, so that pairs of these are left out.
+    """
+    sizes = members.groupBy("root").agg((F.count("*") > BLOCK_DOCUMENTS).alias("is_large"))
+    kinds = members.join(sizes, "root").withColumn("component", F.when(F.col("is_large"), F.col("root")).otherwise(F.lit(b"")))
+    kinds = kinds.withColumn("size_class", F.floor(F.log("n_shingles") / math.log(100 / min(percent, 99))))
+    kind = ["group", "component", "size_class"]
+    placed = written(dealt(kinds, kind, 2).select("set_id", "root", "n_shingles", "group", F.struct("component", "size_class", "block").alias("block")), "blocks")
+    lower = placed.groupBy("group", F.col("block").alias("low")).agg(F.min("n_shingles").alias("low_least"), F.max("n_shingles").alias("low_most"))
+    upper = lower.toDF("group", "high", "high_least", "high_most")
+    near = (F.col("low_most") * 100 >= F.col("high_least") * percent) & (F.col("high_most") * 100 >= F.col("low_least") * percent)
+    open_pair = (F.col("low.component") != F.col("high.component")) | (F.col("low.component") == F.lit(b""))
+    pairs = lower.join(upper, "group").where((F.col("low") <= F.col("high")) & near & open_pair)
+    sides = F.when(F.col("low") == F.col("high"), F.array(F.struct(F.col("low").alias("block"), F.lit(False).alias("upper")))).otherwise(
+        F.array(F.struct(F.col("low").alias("block"), F.lit(False).alias("upper")), F.struct(F.col("high").alias("block"), F.lit(True).alias("upper")))
     )
-    members = written(ranked, "set-groups")
-    blocks = members.groupBy("group", "block").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
-    upper = blocks.select("group", F.col("block").alias("upper"), F.col("least").alias("upper_least"))
-    pairs = blocks.join(upper, "group").where((F.col("upper") >= F.col("block")) & (F.col("most") * 100 >= F.col("upper_least") * percent))
-    task = F.struct("group", F.col("block").alias("low"), F.col("upper").alias("high"))
-    wanted = pairs.select("group", F.explode(F.array_distinct(F.array("block", "upper"))).alias("member"), task.alias("task"))
-    return members.withColumnRenamed("block", "member").join(wanted, ["group", "member"]).select("set_id", "task")
+    wanted = pairs.select("group", F.struct("group", "low", "high").alias("task"), F.inline(sides))
+    return placed.join(wanted, ["group", "block"]).select("set_id", "task", "root", "upper")
+
+
+def similar_links(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join all sets (set_id, short_key, n_shingles, shingles) that are alike, directly or by others. groups: short_key and group."""
+    members = written(sets.select("set_id", "short_key", "n_shingles").join(groups, "short_key"), "set-groups")
+    within = lambda rows, salt: dealt(rows, ["group"], salt).select("set_id", F.struct("group", "block").alias("task"), F.col("set_id").alias("root"), F.lit(False).alias("upper"))
+    links = compared(sets, within(members, 0), percent)
+    large = written(dealt(members, ["group"], 0).where("blocks > 1").select("set_id", "n_shingles", "group"), "large-groups")
+    if large.isEmpty():
+        return links
+    links = links.unionAll(compared(sets, within(large, 1), percent))
+    roots = connected_components(links).withColumnRenamed("node", "set_id")
+    joined = large.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    return links.unionAll(compared(sets, block_pairs(joined, percent), percent))
 
 
 def grouped_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -269,20 +325,14 @@ def grouped_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
             for words in hashed_words(batch.column("text"), caseless=True):
                 edges, shingles = shingle_sets(words, size)
                 kept = [batch.column(name).slice(words.first, words.last - words.first) for name in ("set_id", "short_key")]
-                yield pa.record_batch([*kept, pa.array([shingles[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())], ["set_id", "short_key", "shingles"])
+                contents = pa.array([shingles[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())
+                yield pa.record_batch([*kept, pa.array(np.diff(edges).astype(np.int64)), contents], ["set_id", "short_key", "n_shingles", "shingles"])
 
     wanted = written(sets.join(groups, "short_key").select("set_id", "short_key", "doc", "text_key"), "candidates")
     possible = with_possible_match(texts, wanted, "text_key").where("possible_match").drop("possible_match")
     candidates = possible.join(wanted, ["doc", "text_key"]).select("set_id", "short_key", "text")
-    candidates = written(candidates.mapInArrow(to_sets, "set_id binary, short_key long, shingles binary"), "candidate-sets")
-    tasks = group_tasks(sets, without_chance(candidates, groups, percent), percent)
-
-    def linked(table: pa.Table) -> pa.Table:
-        ids = table.column("set_id").to_pylist()
-        links = similar_sets([np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("shingles")], percent)
-        return pa.table({"a": pa.array([ids[i] for i, _ in links], pa.binary()), "b": pa.array([ids[j] for _, j in links], pa.binary())})
-
-    links = candidates.select("set_id", "shingles").join(tasks, "set_id").groupBy("task").applyInArrow(linked, "a binary, b binary")
+    candidates = written(candidates.mapInArrow(to_sets, "set_id binary, short_key long, n_shingles long, shingles binary"), "candidate-sets")
+    links = similar_links(candidates, without_chance(candidates, groups, percent), percent)
     roots = connected_components(links).withColumnsRenamed({"node": "set_id"})
     placed = sets.select("set_id", "doc", "text_key").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     components = placed.groupBy("root").agg(F.min(F.struct("doc", "text_key")).alias("component"))

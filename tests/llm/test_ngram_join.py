@@ -55,6 +55,17 @@ def test_unlike_texts_with_a_shared_passage_are_not_compared(spark):
     assert groups.count() == 2
 
 
+def test_links_of_a_large_group_grow_with_its_size_only(spark, monkeypatch):
+    """Sets that are all alike, in blocks of about ten: every pair of blocks would find links."""
+    monkeypatch.setattr(ngram_join, "BLOCK_DOCUMENTS", 10)
+    shared = np.arange(100, dtype=np.uint64)
+    rows = [(bytes([i]), i, 101, np.append(shared, np.uint64(1000 + i)).tobytes(), 7) for i in range(200)]
+    sets = spark.createDataFrame(rows, "set_id binary, short_key long, n_shingles long, shingles binary, group long")
+    links = ngram_join.similar_links(sets.drop("group"), sets.select("short_key", "group"), 90)
+    assert links.count() < 2 * len(rows)
+    assert {r.root for r in connected_components(links).collect()} == {bytes([0])}
+
+
 @pytest.mark.parametrize("percent", [60, 80, 90])
 def test_sets_that_are_alike_agree_in_a_part(percent):
     rng = np.random.default_rng(percent)
