@@ -63,9 +63,13 @@ def _earlier(spark: SparkSession, path: str, batch_id: int, days: list) -> DataF
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write a batch's partitions, each day by one task: otherwise every task leaves a file for every day."""
+    _write_days(df.repartition(DAY), path, batch_id)
+
+
+def _write_days(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a batch whose rows are partitioned by day already."""
     (
-        df.repartition(DAY)
-        .withColumn(BATCH, F.lit(batch_id).cast("long"))
+        df.withColumn(BATCH, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DAY, BATCH)
@@ -102,16 +106,15 @@ class DeduplicatingAppend:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        arrived = batch.distinct().withColumn(DAY, day_of(F.col(self.log.ts_col))).persist()
-        rows = arrived
-        try:
-            days = _touched_days(rows)
-            earlier = _earlier(spark, self.table_dir, batch_id, days)
-            if earlier is not None:
-                rows = rows.join(earlier.select(self.log.id_col, DAY), [self.log.id_col, DAY], "left_anti")
-            _write_batch(rows, self.table_dir, batch_id)
-        finally:
-            arrived.unpersist()
+        # Rows are shuffled once, by day: copies, the search in earlier batches and the files all keep to one day.
+        spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
+        arrived = batch.withColumn(DAY, day_of(F.col(self.log.ts_col)))
+        rows = arrived.repartition(DAY).distinct()
+        earlier = _earlier(spark, self.table_dir, batch_id, _touched_days(arrived))
+        if earlier is not None:
+            known = earlier.select(self.log.id_col, DAY).repartition(DAY)
+            rows = rows.join(known, [self.log.id_col, DAY], "left_anti")
+        _write_days(rows, self.table_dir, batch_id)
 
 
 def ingest_event_stream(

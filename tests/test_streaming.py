@@ -132,3 +132,21 @@ def test_a_batch_leaves_one_file_for_each_day(spark, tmp_path):
     rows = spark.range(300).selectExpr("id", "date_add(date'2026-01-01', cast(id % 3 as int)) AS event_day").repartition(5)
     streaming._write_batch(rows, str(tmp_path / "table"), 0)
     assert len(list((tmp_path / "table").rglob("*.parquet"))) == 3
+
+
+def test_a_batch_shuffles_its_rows_once(spark, dirs, monkeypatch):
+    """Copies and earlier events are looked for within the days by which the rows are written."""
+    use_utc(spark)
+    plans, write = [], streaming._write_days
+
+    def planned(df, path, batch_id):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, path, batch_id)
+
+    monkeypatch.setattr(streaming, "_write_days", planned)
+    sink = streaming.DeduplicatingAppend(streaming.LOGINS, dirs["table"])
+    for index, rows in enumerate(LOGIN_FILES):
+        sink(spark.createDataFrame(rows, RAW_SCHEMAS["login_events"]), index)
+    # From the second batch on, the ids of earlier batches are shuffled too.
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1, 2, 2]
+    assert streaming.read_event_table(spark, streaming.LOGINS, dirs["table"]).count() == 5
