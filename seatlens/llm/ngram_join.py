@@ -31,7 +31,7 @@ while CLASS_SIZES[-1] < 1 << 40:
     CLASS_SIZES.append(max(CLASS_SIZES[-1] + 1, CLASS_SIZES[-1] * 17 // 10))
 CLASS_SIZES = np.array(CLASS_SIZES)
 #: Shares by hash in which equal parts are looked for, and parts that a task holds before it passes them on.
-BINS, HELD_PARTS = 512, 1 << 19
+BINS, HELD_PARTS = 512, 1 << 16
 #: How often large groups are cut anew at most.
 MOST_CUTS = 6
 #: Documents in a block of a large group, and shingles from which on a document counts for several.
