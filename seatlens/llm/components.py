@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from seatlens.session import written
 
-#: Nodes that a task holds before it passes their stars on, and edges that are few enough for one task.
+#: Nodes that a task holds before it passes their stars on, and edges that one task joins up.
 HELD_NODES, FEW_EDGES = 1 << 18, 1 << 18
 
 
@@ -47,12 +48,16 @@ def as_stars(edges: DataFrame, held_nodes: int | None = HELD_NODES) -> DataFrame
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node of edges (columns a and b, of one sortable type); root is the component's smallest node.
 
-    Each task first joins up the edges it has. Where few are left, one task joins these. Otherwise large-star and small-star
+    Where there are few edges, one task joins them up. Otherwise as few tasks as can hold them do so first: each hangs all nodes
+    that it meets, so a densely linked group spread over many tasks would hardly shrink. Then large-star and small-star
     steps alternate: each joins the neighbours of a node to their smallest one, until every node hangs from its root, or
     few edges are left. Each round is written to the shared folder, so a lost executor repeats part of one round.
     """
-    edges = written(as_stars(edges.where("a <> b")), "edges")
+    edges = written(edges.select("a", "b").where("a <> b"), "edges")
     left, state = edges.count(), None
+    if left > FEW_EDGES:
+        edges = written(as_stars(edges.coalesce(math.ceil(left / FEW_EDGES))), "edges")
+        left = edges.count()
     while left > FEW_EDGES:
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from corpora import documents, odd_texts, sentences
-from seatlens.llm import ngram_join
+from seatlens.llm import components, ngram_join
 from seatlens.llm.components import connected_components
 
 
@@ -94,3 +94,16 @@ def test_components_of_long_chains(spark):
     got = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
     assert {r.node: r.root for r in got} == {n: expected[n] for a, b in edges for n in (a, b) if a != b}
     assert len(got) == len({r.node for r in got})
+
+
+@pytest.mark.parametrize("few", [2000, 1 << 18])
+def test_a_dense_group_shrinks_to_few_edges_however_it_is_spread(spark, monkeypatch, few):
+    """300 nodes, linked in twenty random orders, in fifty partitions."""
+    original, made = components.as_stars, []
+    monkeypatch.setattr(components, "FEW_EDGES", few)
+    monkeypatch.setattr(components, "as_stars", lambda *args: made.append(original(*args)) or made[-1])
+    orders = [random.Random(i).sample(range(300), 300) for i in range(20)]
+    edges = [pair for order in orders for pair in zip(order, order[1:])]
+    got = components.connected_components(spark.createDataFrame(edges, "a long, b long").repartition(50)).collect()
+    assert sorted(tuple(r) for r in got) == [(i, 0) for i in range(300)]
+    assert sum(stars.count() for stars in made) < 5 * 300
