stream_daily_active_users: count each day's events after one shuffle

Symptom: Each batch copied its events into the cache and shuffled them five times, and tasks spilled when a batch met many stored events.
Evidence: On 3.9 million events with 550 MB for six tasks, 161 MB spilled, all of it where distinct ids were gathered; 1167 MB were shuffled, 291 s of CPU time, 108 MB in the largest task.
Fix: Events are stored without a cache, with large days split between tasks, then shuffled once by app and day and counted in sorted order by as many tasks as their number needs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1783 -> 1906 s, shuffle 13.49 -> 6.77 GB, spill 0.60 -> 0.00 GB, read 12.20 -> 7.00 GB, longest task 28 -> 12 s, peak JVM execution memory of a task 940 -> 470 MB; at 6 GB of input CPU 9061 -> 5192 s, shuffle 80.78 -> 40.80 GB, spill 13.06 -> 0.00 GB, read 76.38 -> 43.12 GB, longest task 42 -> 31 s, peak JVM execution memory of a task 872 -> 705 MB; with hot keys, at 1 GB of input CPU 1820 -> 1292 s, shuffle 13.60 -> 6.95 GB, spill 0.79 -> 0.00 GB, read 11.98 -> 6.88 GB, longest task 32 -> 10 s, peak JVM execution memory of a task 973 -> 503 MB.

@@ -20,7 +20,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatlens.functions import day_of
@@ -62,8 +62,11 @@ def _earlier(spark: SparkSession, path: str, batch_id: int, days: list) -> DataF
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write a batch's partitions, each day by one task: otherwise every task leaves a file for every day."""
-    _write_days(df.repartition(DAY), path, batch_id)
+    """Write a batch's partitions, each day by one task: otherwise every task leaves a file for every day.
+
+    Only a day too large for one task is split, so that no task has to sort more rows as the table grows.
+    """
+    _write_days(df.hint("rebalance", DAY), path, batch_id)
 
 
 def _write_days(df: DataFrame, path: str, batch_id: int) -> None:
@@ -154,8 +157,36 @@ def _tagged_events(logins: DataFrame, usage: DataFrame) -> DataFrame:
     ))
 
 
+#: Events that one task sorts to count a day; more events are dealt to more tasks, so their memory stays the same.
+EVENTS_PER_TASK = 50_000
+
+
+def _daily_counts(events: DataFrame) -> DataFrame:
+    """Distinct users, sign-ins and usage events per app and day, from one shuffle.
+
+    Each event gives two rows, one for its user and one for its own id. They are sorted within the partition of their
+    app and day, and the first of equal rows counts. Distinct aggregates would shuffle every id, then the counts, and keep
+    all ids of a task in memory.
+    """
+    app_day = ["org_id", "app_id", DAY]
+    tasks = events.count() // EVENTS_PER_TASK + 1
+    seen = events.repartition(tasks, *app_day).select(*app_day, F.inline(F.array(
+        F.struct(F.lit("user").alias("what"), F.col("user_id").alias("id")),
+        F.struct(F.col("kind").alias("what"), F.col("event_id").alias("id")),
+    )))
+    copies = Window.partitionBy(*app_day, "what", "id").orderBy("id")
+    first = seen.withColumn("copy", F.row_number().over(copies)).where("copy = 1")
+    return first.groupBy(*app_day).agg(*[
+        F.count(F.when(F.col("what") == what, F.col("id"))).alias(name)
+        for what, name in (("user", "active_users"), ("login", "login_events"), ("usage", "usage_events"))
+    ])
+
+
 class DailyActiveUsersSink:
-    """foreachBatch sink: store the batch's events, then recompute the days it touched."""
+    """foreachBatch sink: store the batch's events, then recompute the days it touched.
+
+    Repeated deliveries are stored as they arrive; they count once when their day is counted.
+    """
 
     def __init__(self, events_dir: str, results_dir: str):
         self.events_dir = events_dir
@@ -163,29 +194,18 @@ class DailyActiveUsersSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.distinct().withColumn(DAY, day_of(F.col("ts")))
-        rows = rows.select("kind", "event_id", *OAU, DAY).persist()
-        try:
-            days = _touched_days(rows)
-            if not days:
-                return
-            _write_batch(rows, self.events_dir, batch_id)
-            stored = spark.read.parquet(self.events_dir).where(
-                (F.col(BATCH) <= batch_id) & F.col(DAY).isin(days)
-            )
-            daily = stored.groupBy("org_id", "app_id", DAY).agg(
-                F.count_distinct("user_id").alias("active_users"),
-                F.count_distinct(F.when(F.col("kind") == "login", F.col("event_id"))).alias("login_events"),
-                F.count_distinct(F.when(F.col("kind") == "usage", F.col("event_id"))).alias("usage_events"),
-            )
-            (
-                daily.repartition(DAY).write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(DAY)
-                .parquet(self.results_dir)
-            )
-        finally:
-            rows.unpersist()
+        _write_batch(batch.select("kind", "event_id", *OAU, day_of(F.col("ts")).alias(DAY)), self.events_dir, batch_id)
+        stored = _read_if_present(spark, self.events_dir)
+        days = _touched_days(stored.where(F.col(BATCH) == batch_id)) if stored is not None else []
+        if not days:
+            return
+        daily = _daily_counts(stored.where((F.col(BATCH) <= batch_id) & F.col(DAY).isin(days)))
+        (
+            daily.hint("rebalance", DAY).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(DAY)
+            .parquet(self.results_dir)
+        )
 
 
 def stream_daily_active_users(

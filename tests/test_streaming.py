@@ -88,6 +88,46 @@ def test_daily_active_users_stream_equals_batch(spark, dirs):
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.select(*streamed.columns).collect()))
 
 
+# Made-up events with missing values and an id that comes again with another user, app or time.
+ODD_EVENTS = [
+    [("login", "l1", "o1", "a1", "u1", t(1), None), ("login", "l1", "o1", "a1", "u1", t(1), None),
+     ("login", "l1", "o1", "a1", "u2", t(1, 12), None), ("login", None, "o1", "a1", "u3", t(1), None),
+     ("usage", "l1", "o1", "a1", None, t(1), 5), ("usage", "g1", None, None, "u1", t(1), 5),
+     ("login", "l9", "o1", "a1", "u1", None, None)],
+    [],
+    [("login", "l1", "o1", "a1", "u1", t(1), None), ("login", "l1", "o1", "a2", "u1", t(1), None),
+     ("usage", None, None, None, None, t(1), None), ("usage", "g2", "o1", "a1", "u4", t(2), 1)],
+]
+
+
+def _odd_batches(spark):
+    schema = "kind string, event_id string, org_id string, app_id string, user_id string, ts timestamp, minutes int"
+    return [spark.createDataFrame(rows, schema) for rows in ODD_EVENTS]
+
+
+def test_odd_events_count_as_distinct_values(spark, dirs):
+    use_utc(spark)
+    sink = streaming.DailyActiveUsersSink(os.path.join(dirs["work"], "events"), os.path.join(dirs["work"], "daily"))
+    for index, batch in enumerate(_odd_batches(spark)):
+        sink(batch, index)
+    rows = streaming.read_daily_active_users(spark, dirs["work"]).collect()
+    first, second = t(1).date(), t(2).date()
+    assert {tuple(row) for row in rows} == {
+        ("o1", "a1", first, 3, 1, 1), ("o1", "a2", first, 1, 1, 0), (None, None, first, 1, 0, 1), ("o1", "a1", second, 1, 0, 1),
+    }
+    assert len(rows) == 4
+
+
+def test_days_are_counted_after_one_shuffle_by_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(streaming, "EVENTS_PER_TASK", 10)
+    events = spark.range(45).selectExpr(
+        "'login' AS kind", "cast(id AS string) AS event_id", "cast(id % 2 AS string) AS org_id", "cast(id % 9 AS string) AS app_id",
+        "'u1' AS user_id", "date_add(date'2026-03-01', cast(id % 3 AS int)) AS event_day",
+    )
+    plan = streaming._daily_counts(events)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and ", 5), REPARTITION_BY_NUM" in plan
+
+
 def test_merged_activity_equals_batch(spark, dirs):
     use_utc(spark)
     settings = Settings(as_of=dt.datetime(2026, 4, 1, tzinfo=UTC))
