@@ -17,6 +17,7 @@ batch (it is bounded by the calendar).
 from __future__ import annotations
 
 import os
+import re
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -243,18 +244,19 @@ def _bucket_of(columns: list[str], buckets: int):
 
 
 def _latest_versions(table: DataFrame, below: int | None = None, buckets: list[int] | None = None) -> DataFrame:
-    """The newest version of each bucket (optionally of some buckets, written before a batch)."""
-    if below is not None:
-        table = table.where(F.col(BATCH) < below)
-    if buckets is not None:
-        table = table.where(F.col(BUCKET).isin(buckets))
-    versions = (
-        table.select(BUCKET, BATCH).distinct()
-        .groupBy(BUCKET).agg(F.max(BATCH).alias("_newest"))
-        .select(F.col(BUCKET).alias("_bucket"), "_newest")
-    )
-    newest = (F.col(BUCKET) == F.col("_bucket")) & (F.col(BATCH) == F.col("_newest"))
-    return table.join(versions, newest, "left_semi")
+    """The newest version of each bucket (optionally of some buckets, written before a batch).
+
+    The names of the table's files tell which versions there are, so that no rows of older ones are read.
+    """
+    newest: dict[int, int] = {}
+    for file in table.inputFiles():
+        bucket, version = map(int, re.search(rf"/{BUCKET}=(\d+)/{BATCH}=(\d+)/[^/]*$", file).groups())
+        if (below is None or version < below) and (buckets is None or bucket in buckets):
+            newest[bucket] = max(version, newest.get(bucket, version))
+    current = F.lit(False)
+    for version in sorted(set(newest.values())):
+        current |= (F.col(BATCH) == version) & F.col(BUCKET).isin([b for b, v in newest.items() if v == version])
+    return table.where(current)
 
 
 class ActivityMerge:
@@ -281,11 +283,15 @@ class ActivityMerge:
             earlier = _earlier(spark, self.events_dir, batch_id, days)
             fresh = rows
             if earlier is not None:
-                fresh = rows.join(earlier.select("kind", "event_id", DAY), ["kind", "event_id", DAY], "left_anti")
-            _write_batch(fresh, self.events_dir, batch_id)
-            new = spark.read.parquet(self.events_dir).where(F.col(BATCH) == batch_id)
+                # Shuffled once more, so that no task sums up events while it still holds the sorted ids; by event, since
+                # one user can have a large share of them.
+                fresh = rows.join(earlier.select("kind", "event_id", DAY), ["kind", "event_id", DAY], "left_anti").repartition(
+                    *OAU, "event_id"
+                )
+            # Only ids are stored, since later batches look for nothing else.
+            _write_batch(rows.select("kind", "event_id", DAY), self.events_dir, batch_id)
             is_login, is_usage = F.col("kind") == "login", F.col("kind") == "usage"
-            delta = new.groupBy(*OAU).agg(
+            delta = fresh.groupBy(*OAU).agg(
                 F.max(F.when(is_login, F.col("ts"))).alias("d_login"),
                 F.max(F.when(is_usage, F.col("ts"))).alias("d_usage"),
                 F.count_if(is_login).alias("d_logins"),

@@ -168,6 +168,37 @@ def test_replayed_merge_batch_does_not_double_count(spark, dirs):
     assert merged.count() == 5
 
 
+def test_odd_events_are_merged_once(spark, dirs):
+    use_utc(spark)
+    sink = streaming.ActivityMerge(os.path.join(dirs["work"], "events"), os.path.join(dirs["work"], "activity"), buckets=4)
+    for index, batch in enumerate(_odd_batches(spark)):
+        sink(batch, index)
+    users = spark.createDataFrame([], RAW_SCHEMAS["dir_users"])
+    merged = streaming.read_merged_activity(spark, dirs["work"], users, Settings())
+    rows = merged.select("org_id", "app_id", "user_id", "login_events", "usage_events", "usage_minutes").collect()
+    assert sorted(map(tuple, rows), key=str) == [
+        ("o1", "a1", "u1", 2, 0, 0), ("o1", "a1", "u2", 1, 0, 0), ("o1", "a1", "u3", 1, 0, 0), ("o1", "a1", "u4", 0, 1, 1),
+        ("o1", "a1", None, 0, 1, 5), (None, None, "u1", 0, 1, 5), (None, None, None, 0, 1, 0),
+    ]
+
+
+def test_only_the_newest_versions_are_read(spark, tmp_path):
+    path = str(tmp_path / "bucket=7" / "table")
+    for version, buckets in enumerate([[0, 1, 2], [1, 2], [2]]):
+        rows = spark.createDataFrame([(f"v{version}", bucket, version) for bucket in buckets], "name string, bucket int, batch_id long")
+        rows.write.mode("append").partitionBy("bucket", "batch_id").parquet(path)
+    table = spark.read.parquet(path)
+
+    def names(df):
+        return {row["bucket"]: row["name"] for row in df.collect()}
+
+    newest = streaming._latest_versions(table)
+    assert names(newest) == {0: "v0", 1: "v1", 2: "v2"}
+    assert "Join" not in newest._jdf.queryExecution().executedPlan().toString()
+    assert names(streaming._latest_versions(table, below=2, buckets=[1, 2])) == {1: "v1", 2: "v1"}
+    assert names(streaming._latest_versions(table, below=0)) == {}
+
+
 def test_a_batch_leaves_one_file_for_each_day(spark, tmp_path):
     rows = spark.range(300).selectExpr("id", "date_add(date'2026-01-01', cast(id % 3 as int)) AS event_day").repartition(5)
     streaming._write_batch(rows, str(tmp_path / "table"), 0)
