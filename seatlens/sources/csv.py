@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -216,17 +216,20 @@ def ingest_directory(
     An export that can't be read leaves its earlier table as it was; the others are loaded, and UnreadableExports is
     raised at the end. Returns (table_name, row_count).
     """
-    names = []
+    counts: dict[str, Observation] = {}
 
     def load(name: str, files: list[SourceFile]) -> DataFrame:
-        names.append(name)
         if name in schemas:
-            return read_files(spark, files, schemas[name])
-        text = read_files(spark, files)
-        return typed(text, column_types(text).collect())
+            table = read_files(spark, files, schemas[name])
+        else:
+            text = read_files(spark, files)
+            table = typed(text, column_types(text).collect())
+        # Rows are counted while they are written, so no table is read again for it.
+        counts[name] = Observation()
+        return table.observe(counts[name], F.count(F.lit(1)).alias("rows"))
 
     _load_exports(spark, folder, namespace, location, load)
-    rows = [(name, spark.table(f"{namespace}.`{name}`").count()) for name in names]
+    rows = [(name, count.get["rows"]) for name, count in counts.items()]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 

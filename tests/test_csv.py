@@ -51,6 +51,21 @@ def test_columns_bind_by_header_name(spark, tmp_path):
     assert rows["l10"]["ip_address"] is None and rows["l10"]["device"] is None
 
 
+def test_rows_are_counted_while_tables_are_written(spark, tmp_path, monkeypatch):
+    (tmp_path / "empty.csv").write_text("a,b\n")
+    (tmp_path / "things.csv").write_text("a,b\n1,x\n2,\n2,\n")
+    (tmp_path / "dir_groups.csv").write_text("org_id,group_id\no1,g1\n,\n")
+
+    def read_again(*_):
+        raise AssertionError("a loaded table is read again")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(spark), "table", read_again)
+        counts = ingest_directory(spark, str(tmp_path), "raw_counted", str(tmp_path / "tables"))
+    assert {tuple(row) for row in counts.collect()} == {("empty", 0), ("things", 3), ("dir_groups", 2)}
+    assert spark.table("raw_counted.things").count() == 3
+
+
 def test_ingest_directory_loads_each_file_and_reruns_the_same(spark, tmp_path):
     use_utc(spark)
     folder = tmp_path / "exports"
